@@ -11,14 +11,11 @@ it at each new key; memory stays bounded by the batch size.
 from __future__ import annotations
 
 import hashlib
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def chain_hash(previous_hash: str | None, payload: str) -> str:

@@ -18,18 +18,13 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import DECODED_OBJECT
 
-# Worker-side functions travel by value, so executors need pyarrow and the
-# standard library but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENCODE = json.JSONEncoder(
     sort_keys=True, separators=(",", ":"), ensure_ascii=True, allow_nan=True

@@ -19,21 +19,7 @@ from tallyspark.operators import reconciliation as RC
 from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, chunk_width
 from tallyspark.sources.ledger_store import LedgerStore
 
-ROUTED_COLUMNS = [
-    "seq",
-    "topic",
-    "kafka_partition",
-    "kafka_offset",
-    "broker_ts",
-    "msg_key",
-    "msg_value",
-    "reason",
-    "route_key",
-    "event_id",
-    "trade_id",
-    "payload",
-    "route",
-]
+ROUTED_COLUMNS = S.ROUTED_ORDERS.fieldNames()
 
 
 def write_routed_orders(messages: DataFrame, out_path: str, allowed=S.ALLOWED_ASSETS) -> None:

@@ -203,3 +203,16 @@ DECODED_OBJECT = StructType(
         StructField("members", ArrayType(JSON_MEMBER, False), True),
     ]
 )
+
+# The validator's routed output: the message, its route and what each route needs.
+ROUTED_ORDERS = StructType(
+    list(ORDER_MESSAGES.fields)
+    + [
+        StructField("reason", StringType(), True),
+        StructField("route_key", StringType(), True),
+        StructField("event_id", StringType(), True),
+        StructField("trade_id", StringType(), True),
+        StructField("payload", StringType(), True),
+        StructField("route", StringType(), False),
+    ]
+)
