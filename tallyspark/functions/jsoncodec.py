@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.schemas import DECODED_OBJECT
+from pyspark.sql.types import StructField, StructType
+
+from tallyspark.schemas import DECODED_OBJECT, JSON_MEMBER
 
 
 _ENCODE = json.JSONEncoder(
@@ -133,23 +135,14 @@ def decode_object_text(text):
     return True, finite, members
 
 
-def _decode_batch(texts: pa.Array) -> pa.Array:
-    readable, finite, mask = [], [], []
-    offsets = [0]
+def _member_array(rows: list) -> pa.StructArray:
     keys, kinds, scalars, fragments = [], [], [], []
-    for text in texts.to_pylist():
-        ok, fin, members = decode_object_text(text)
-        readable.append(ok)
-        finite.append(fin)
-        mask.append(not ok)
-        if ok:
-            for key, kind, scalar, fragment in members:
-                keys.append(key)
-                kinds.append(kind)
-                scalars.append(scalar)
-                fragments.append(fragment)
-        offsets.append(len(keys))
-    values = pa.StructArray.from_arrays(
+    for key, kind, scalar, fragment in rows:
+        keys.append(key)
+        kinds.append(kind)
+        scalars.append(scalar)
+        fragments.append(fragment)
+    return pa.StructArray.from_arrays(
         [
             pa.array(keys, pa.string()),
             pa.array(kinds, pa.string()),
@@ -158,21 +151,72 @@ def _decode_batch(texts: pa.Array) -> pa.Array:
         ],
         fields=list(_MEMBER_TYPE),
     )
-    member_lists = pa.ListArray.from_arrays(
-        pa.array(offsets, pa.int32()), values, mask=pa.array(mask, pa.bool_())
-    )
-    return pa.StructArray.from_arrays(
-        [pa.array(readable, pa.bool_()), pa.array(finite, pa.bool_()), member_lists],
-        names=["readable", "finite", "members"],
-    )
 
 
-_decode_udf = F.arrow_udf(_decode_batch, DECODED_OBJECT)
-
-
-def decode_json_object(text: Column) -> Column:
-    """Column of ``struct<readable, finite, members>`` decoded from JSON text."""
-    return _decode_udf(text)
+def _make_batch_decoder(pick: tuple[str, ...]):
+    def decode_batch(texts: pa.Array) -> pa.Array:
+        readable, finite, unreadable = [], [], []
+        offsets = [0]
+        flat = []
+        picked = {key: [] for key in pick}
+        for text in texts.to_pylist():
+            ok, fin, members = decode_object_text(text)
+            readable.append(ok)
+            finite.append(fin)
+            unreadable.append(not ok)
+            if ok:
+                flat.extend(members)
+                if pick:
+                    by_key = {m[0]: m for m in members}
+                    for key in pick:
+                        picked[key].append(by_key.get(key))
+            elif pick:
+                for key in pick:
+                    picked[key].append(None)
+            offsets.append(len(flat))
+        mask = pa.array(unreadable, pa.bool_())
+        member_lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _member_array(flat), mask=mask)
+        arrays = [pa.array(readable, pa.bool_()), pa.array(finite, pa.bool_()), member_lists]
+        names = ["readable", "finite", "members"]
+        if pick:
+            columns = []
+            for key in pick:
+                values = picked[key]
+                present = pa.array([v is None for v in values], pa.bool_())
+                filled = [v if v is not None else ("", "", None, "") for v in values]
+                columns.append(pa.StructArray.from_arrays(
+                    _member_array(filled).flatten(), fields=list(_MEMBER_TYPE), mask=present
+                ))
+            arrays.append(pa.StructArray.from_arrays(columns, names=list(pick), mask=mask))
+            names.append("picked")
+        return pa.StructArray.from_arrays(arrays, names=names)
+
+    return decode_batch
+
+
+def _decoded_type(pick: tuple[str, ...]) -> StructType:
+    if not pick:
+        return DECODED_OBJECT
+    picked = StructType([StructField(key, JSON_MEMBER, True) for key in pick])
+    return StructType(list(DECODED_OBJECT.fields) + [StructField("picked", picked, True)])
+
+
+_DECODERS: dict[tuple[str, ...], object] = {}
+
+
+def decode_json_object(text: Column, pick: tuple[str, ...] = ()) -> Column:
+    """Column of ``struct<readable, finite, members[, picked]>`` decoded from JSON text.
+
+    ``picked`` holds the member of each requested top-level key (null when
+    absent), so later expressions read fields instead of searching the
+    member list. The function is flagged non-deterministic only to keep the
+    optimizer from copying the decode into filters it pushes below a
+    repartition; its results are deterministic.
+    """
+    pick = tuple(pick)
+    if pick not in _DECODERS:
+        _DECODERS[pick] = F.arrow_udf(_make_batch_decoder(pick), _decoded_type(pick)).asNondeterministic()
+    return _DECODERS[pick](text)
 
 
 def member(members: Column, key: str) -> Column:
@@ -182,7 +226,11 @@ def member(members: Column, key: str) -> Column:
 
 def string_member(members: Column, key: str) -> Column:
     """The value of ``key`` when it is a JSON string, else null."""
-    m = member(members, key)
+    return string_value(member(members, key))
+
+
+def string_value(m: Column) -> Column:
+    """The scalar of a member when it is a JSON string, else null."""
     return F.when(m["kind"] == "string", m["scalar"])
 
 

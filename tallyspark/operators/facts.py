@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
-from tallyspark.functions.jsoncodec import string_member
 from tallyspark.functions.times import parse_instant, utc_day
-from tallyspark.operators.orders import coerced_price, coerced_quantity
+from tallyspark.operators.orders import coerced_price, coerced_quantity, field_string
 
 
 def trade_facts(approved_full: DataFrame) -> DataFrame:
     """The nine columns of approved_trade_events, one row per approved message."""
-    members, fields = F.col("members"), F.col("f")
+    fields = F.col("f")
     return approved_full.select(
-        string_member(members, "event_id").alias("event_id"),
-        string_member(members, "trade_id").alias("trade_id"),
-        string_member(members, "customer_id").alias("customer_id"),
-        string_member(members, "asset").alias("asset"),
-        string_member(members, "side").alias("side"),
+        field_string("event_id").alias("event_id"),
+        field_string("trade_id").alias("trade_id"),
+        field_string("customer_id").alias("customer_id"),
+        field_string("asset").alias("asset"),
+        field_string("side").alias("side"),
         coerced_quantity(fields["quantity"]).alias("quantity"),
         coerced_price(fields["price"]).alias("price"),
-        string_member(members, "source_network").alias("source_network"),
-        parse_instant(string_member(members, "event_timestamp")).alias("event_timestamp"),
+        field_string("source_network").alias("source_network"),
+        parse_instant(field_string("event_timestamp")).alias("event_timestamp"),
     )
 
 

@@ -30,7 +30,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark import schemas as S
 from tallyspark.functions.hashchain import make_folder
-from tallyspark.functions.jsoncodec import canonical_object, decode_json_object, string_member
+from tallyspark.functions.jsoncodec import canonical_object, decode_json_object
+from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
     DEFAULT_CHUNK_ROWS,
     chunk_of,
@@ -77,20 +78,19 @@ def ledger_candidates(approved_full: DataFrame) -> DataFrame:
 
     ``approved_full`` is the output of ``orders.approved_orders_full``.
     """
-    members = F.col("members")
     eligible = (
-        string_member(members, "event_id").isNotNull()
-        & string_member(members, "event_type").isNotNull()
-        & string_member(members, "source_network").isNotNull()
+        field_string("event_id").isNotNull()
+        & field_string("event_type").isNotNull()
+        & field_string("source_network").isNotNull()
         & F.coalesce(F.col("finite"), F.lit(False))
     )
     return approved_full.select(
         "seq",
-        string_member(members, "event_id").alias("event_id"),
-        string_member(members, "event_type").alias("event_type"),
-        string_member(members, "source_network").alias("source_network"),
-        string_member(members, "customer_id").alias("customer_id"),
-        string_member(members, "rejection_reason").alias("rejection_reason"),
+        field_string("event_id").alias("event_id"),
+        field_string("event_type").alias("event_type"),
+        field_string("source_network").alias("source_network"),
+        field_string("customer_id").alias("customer_id"),
+        field_string("rejection_reason").alias("rejection_reason"),
         "payload",
         eligible.alias("eligible"),
     )

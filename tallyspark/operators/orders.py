@@ -26,7 +26,7 @@ from tallyspark.functions.jsoncodec import (
     canonical_object,
     decode_json_object,
     member,
-    string_member,
+    string_value,
     with_string_members,
 )
 from tallyspark.functions.times import iso_utc_text
@@ -45,6 +45,9 @@ ORDER_FIELDS = (
     "currency",
     "event_timestamp",
 )
+# Keys the decoder picks out of every order: the model's fields plus the
+# stray keys the ledger copies.
+ORDER_PICK = ORDER_FIELDS + ("rejection_reason",)
 REQUIRED_STRINGS = ("trade_id", "customer_id", "asset")
 OPTIONAL_STRINGS = ("event_id", "event_type", "source_network", "currency", "event_timestamp")
 
@@ -54,23 +57,31 @@ _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)[+-]?
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``readable``, ``finite`` and the sorted canonical ``members`` of the body."""
-    decoded = spread_for_python(messages).withColumn("_decoded", decode_json_object(F.col("msg_value")))
+    decoded = spread_for_python(messages).withColumn("_decoded", decode_json_object(F.col("msg_value"), ORDER_PICK))
     return decoded.select(
         *messages.columns,
         F.col("_decoded.readable").alias("readable"),
         F.col("_decoded.finite").alias("finite"),
         F.col("_decoded.members").alias("members"),
+        F.col("_decoded.picked").alias("f"),
     )
 
 
+def field_string(name: str) -> Column:
+    """An order field's value when it is a JSON string, else null."""
+    return string_value(F.col("f")[name])
+
+
 def order_fields(members: Column | None = None) -> Column:
     """Struct holding the member (kind, scalar, text) of each order-model field, null if absent."""
-    members = F.col("members") if members is None else members
-    return F.struct(*[member(members, name).alias(name) for name in ORDER_FIELDS])
+    if members is None:
+        return F.col("f")
+    return F.struct(*[member(members, name).alias(name) for name in ORDER_PICK])
 
 
 def with_order_fields(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("f", order_fields())
+    """Decoded messages already carry their fields in ``f``."""
+    return decoded
 
 
 def coerced_quantity(field: Column) -> Column:
@@ -158,8 +169,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return d.select(
         "seq",
         "readable",
-        string_member(F.col("members"), "event_id").alias("event_id"),
-        string_member(F.col("members"), "trade_id").alias("trade_id"),
+        field_string("event_id").alias("event_id"),
+        field_string("trade_id").alias("trade_id"),
         F.col("msg_value").alias("payload"),
     )
 
@@ -211,8 +222,8 @@ def validate_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSE
     d = readable_orders(messages, allowed)
     return d.select(
         "seq",
-        string_member(F.col("members"), "event_id").alias("event_id"),
-        string_member(F.col("members"), "trade_id").alias("trade_id"),
+        field_string("event_id").alias("event_id"),
+        field_string("trade_id").alias("trade_id"),
         F.when(F.col("reason").isNull(), F.lit(S.APPROVED)).otherwise(F.lit(S.REJECTED)).alias("validation_status"),
         "reason",
     )
@@ -253,8 +264,8 @@ def approved_orders_full(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED
     """Approved orders with the decoded members and fields kept for later stages."""
     d = readable_orders(messages, allowed).filter(F.col("reason").isNull())
     return d.withColumn("payload", approved_payload()).withColumn(
-        "event_id", string_member(F.col("members"), "event_id")
-    ).withColumn("trade_id", string_member(F.col("members"), "trade_id"))
+        "event_id", field_string("event_id")
+    ).withColumn("trade_id", field_string("trade_id"))
 
 
 def approved_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS) -> DataFrame:
@@ -328,7 +339,6 @@ def routed_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS
     validation status for readable messages, null for quarantined ones).
     """
     d = decode_messages(messages)
-    d = d.withColumn("f", F.when(F.col("readable"), order_fields()))
     d = d.withColumn("failed_fields", F.when(F.col("readable"), schema_failures()))
     d = d.withColumn("reason", F.when(F.col("readable"), rejection_reason(F.col("failed_fields"), F.col("f"), allowed)))
     route = (
@@ -346,8 +356,8 @@ def routed_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS
         route.alias("route"),
         "reason",
         F.when(F.col("reason").isNotNull(), route_key()).alias("route_key"),
-        string_member(F.col("members"), "event_id").alias("event_id"),
-        string_member(F.col("members"), "trade_id").alias("trade_id"),
+        field_string("event_id").alias("event_id"),
+        field_string("trade_id").alias("trade_id"),
         payload.alias("payload"),
     )
 
