@@ -19,6 +19,7 @@ from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators import reports as RP
+from tallyspark.operators import search as SR
 from tallyspark.plans import jobs as JB
 from tallyspark.session import new_work_dir
 from tallyspark.sources.ledger_store import LedgerStore
@@ -387,3 +388,22 @@ def keyed_chain_tips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("chain_position").alias("chain_length"),
         F.max_by("event_hash", "chain_position").alias("tip_hash"),
     )
+
+
+# ------------------------------------------------------------------ search
+
+
+def _documents(t: Tables) -> DataFrame:
+    return SR.event_documents(t.ledger_events, t.order_messages, t.executions, t.settlements, t.custody_movements)
+
+
+def investigation_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword posting list over every ledger row, order message and feed event."""
+    return SR.posting_index(_documents(Tables(spark, data_dir)))
+
+
+def search_events(spark: SparkSession, data_dir: str, query: str, top_k: int = 20) -> DataFrame:
+    """The events that best match a free-text query (ids, statuses, reasons, assets)."""
+    t = Tables(spark, data_dir)
+    documents = _documents(t)
+    return SR.search(SR.posting_index(documents), documents, query, top_k)
