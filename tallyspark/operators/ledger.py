@@ -299,3 +299,25 @@ def verify_ledger(audit: DataFrame) -> DataFrame:
         .otherwise(F.col("_first.verdict"))
     )
     return summary.select(verdict.alias("verdict"), F.col("_first.ledger_id").alias("ledger_id"), F.col("rows").cast("bigint").alias("rows"))
+
+
+# Reference SQL (DuckDB dialect) for the ledger reads and the link check, used by the tests.
+READ_LEDGER_SQL = """
+SELECT ledger_id, event_id, payload, previous_hash, event_hash FROM ledger_events
+"""
+
+ORDERED_LEDGER_SQL = """
+SELECT row_number() OVER (ORDER BY ledger_id) AS position, ledger_id, event_id, previous_hash, event_hash
+FROM ledger_events
+"""
+
+LEDGER_TIP_SQL = """
+SELECT ledger_id, event_hash FROM ledger_events ORDER BY ledger_id DESC LIMIT 1
+"""
+
+CHECK_LINKS_SQL = """
+SELECT ledger_id, expected_previous_hash, previous_hash FROM (
+  SELECT ledger_id, previous_hash, lag(event_hash) OVER (ORDER BY ledger_id) AS expected_previous_hash
+  FROM ledger_events
+) WHERE previous_hash IS DISTINCT FROM expected_previous_hash
+"""

@@ -87,3 +87,59 @@ def settlement_outcomes(settlements: DataFrame) -> DataFrame:
 
 def custody_outcomes(custody: DataFrame) -> DataFrame:
     return outcome_profile(custody)
+
+
+# Reference SQL (DuckDB dialect) for the feed jobs, used by the tests.
+SETTLEMENT_OUTCOMES_SQL = """
+SELECT status, reason, count(*) AS events, count(*) / sum(count(*)) OVER () AS share
+FROM settlements GROUP BY status, reason
+"""
+
+CUSTODY_OUTCOMES_SQL = """
+SELECT status, reason, count(*) AS events, count(*) / sum(count(*)) OVER () AS share
+FROM custody_movements GROUP BY status, reason
+"""
+
+CUSTODY_ELIGIBLE_SQL = """
+SELECT seq, settlement_id, execution_id, trade_id FROM settlements WHERE status = 'SETTLED'
+"""
+
+CHECK_LIFECYCLE_SCHEMA_SQL = """
+WITH checks AS (
+  SELECT seq, 'exchange.trade_executions' AS topic, [
+    CASE WHEN event_id IS NULL THEN 'event_id' END,
+    CASE WHEN event_type IS NULL THEN 'event_type' END,
+    CASE WHEN source_network IS NULL THEN 'source_network' END,
+    CASE WHEN execution_id IS NULL THEN 'execution_id' END,
+    CASE WHEN trade_id IS NULL THEN 'trade_id' END,
+    CASE WHEN asset IS NULL THEN 'asset' END,
+    CASE WHEN quantity IS NULL THEN 'quantity' END,
+    CASE WHEN execution_price IS NULL THEN 'execution_price' END,
+    CASE WHEN execution_timestamp IS NULL THEN 'execution_timestamp' END] AS f
+  FROM executions
+  UNION ALL
+  SELECT seq, 'settlement.events', [
+    CASE WHEN event_id IS NULL THEN 'event_id' END,
+    CASE WHEN event_type IS NULL THEN 'event_type' END,
+    CASE WHEN source_network IS NULL THEN 'source_network' END,
+    CASE WHEN settlement_id IS NULL THEN 'settlement_id' END,
+    CASE WHEN execution_id IS NULL THEN 'execution_id' END,
+    CASE WHEN trade_id IS NULL THEN 'trade_id' END,
+    CASE WHEN status IS NULL OR status NOT IN ('SETTLED', 'FAILED') THEN 'status' END,
+    CASE WHEN settlement_timestamp IS NULL THEN 'settlement_timestamp' END]
+  FROM settlements
+  UNION ALL
+  SELECT seq, 'custody.asset_movements', [
+    CASE WHEN event_id IS NULL THEN 'event_id' END,
+    CASE WHEN event_type IS NULL THEN 'event_type' END,
+    CASE WHEN source_network IS NULL THEN 'source_network' END,
+    CASE WHEN custody_event_id IS NULL THEN 'custody_event_id' END,
+    CASE WHEN settlement_id IS NULL THEN 'settlement_id' END,
+    CASE WHEN trade_id IS NULL THEN 'trade_id' END,
+    CASE WHEN status IS NULL OR status NOT IN ('DELIVERED', 'BLOCKED') THEN 'status' END,
+    CASE WHEN custody_timestamp IS NULL THEN 'custody_timestamp' END]
+  FROM custody_movements
+)
+SELECT seq, topic, list_sort(list_filter(f, lambda x: x IS NOT NULL)) AS failed_fields
+FROM checks WHERE len(list_filter(f, lambda x: x IS NOT NULL)) > 0
+"""

@@ -33,6 +33,12 @@ def _events(t: Tables) -> DataFrame:
 # ------------------------------------------------------------------ intake
 
 
+# Reference SQL (DuckDB dialect) for the raw topic read, used by the tests.
+READ_EVENTS_SQL = """
+SELECT seq, topic, kafka_partition, kafka_offset, broker_ts, msg_key, msg_value FROM order_messages
+"""
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order topic from its earliest offset, with the declared schema."""
     return Tables(spark, data_dir).order_messages
