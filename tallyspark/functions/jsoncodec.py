@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallyspark.schemas import DECODED_OBJECT, JSON_MEMBER
 
@@ -34,7 +34,6 @@ _ENCODE = json.JSONEncoder(
 
 _MEMBER_TYPE = pa.struct(
     [
-        ("key", pa.string()),
         ("kind", pa.string()),
         ("scalar", pa.string()),
         ("text", pa.string()),
@@ -135,98 +134,147 @@ def decode_object_text(text):
     return True, finite, members
 
 
-def _member_array(rows: list) -> pa.StructArray:
-    keys, kinds, scalars, fragments = [], [], [], []
-    for key, kind, scalar, fragment in rows:
-        keys.append(key)
-        kinds.append(kind)
-        scalars.append(scalar)
-        fragments.append(fragment)
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(keys, pa.string()),
-            pa.array(kinds, pa.string()),
-            pa.array(scalars, pa.string()),
-            pa.array(fragments, pa.string()),
-        ],
-        fields=list(_MEMBER_TYPE),
-    )
-
-
-def _make_batch_decoder(pick: tuple[str, ...]):
+def _value_text(value) -> str:
+    """Canonical text of one decoded value."""
+    t = type(value)
+    if t is str:
+        return _escape(value)
+    if t is int:
+        return int.__repr__(value)
+    if t is float:
+        return _float_text(value)
+    if t is bool:
+        return "true" if value else "false"
+    if value is None:
+        return "null"
+    return _ENCODE(value)
+
+
+def split_fragments(keys: list, fragments: list, split: tuple[str, ...]) -> list:
+    """Canonical text of the members between the split keys, in key order.
+
+    ``keys`` are sorted and ``fragments`` are their canonical ``"key":value``
+    texts. Returns ``len(split) + 1`` segments; segment ``i`` joins the
+    members whose key sorts after ``split[i-1]`` and before ``split[i]``,
+    ``None`` when empty. Members whose key is a split key are left out.
+    """
+    buckets = [[] for _ in range(len(split) + 1)]
+    position = 0
+    for key, fragment in zip(keys, fragments):
+        while position < len(split) and key > split[position]:
+            position += 1
+        if position < len(split) and key == split[position]:
+            continue
+        buckets[position].append(fragment)
+    return [",".join(b) if b else None for b in buckets]
+
+
+def _make_batch_decoder(pick: tuple[str, ...], split: tuple[str, ...]):
     def decode_batch(texts: pa.Array) -> pa.Array:
-        readable, finite, unreadable = [], [], []
-        offsets = [0]
-        flat = []
-        picked = {key: [] for key in pick}
+        readable, finite, canonical = [], [], []
+        picked = {key: ([], [], [], []) for key in pick}
+        segments, segment_offsets = [], [0]
+        loads = json.loads
         for text in texts.to_pylist():
-            ok, fin, members = decode_object_text(text)
-            readable.append(ok)
-            finite.append(fin)
-            unreadable.append(not ok)
-            if ok:
-                flat.extend(members)
-                if pick:
-                    by_key = {m[0]: m for m in members}
-                    for key in pick:
-                        picked[key].append(by_key.get(key))
-            elif pick:
-                for key in pick:
-                    picked[key].append(None)
-            offsets.append(len(flat))
-        mask = pa.array(unreadable, pa.bool_())
-        member_lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _member_array(flat), mask=mask)
-        arrays = [pa.array(readable, pa.bool_()), pa.array(finite, pa.bool_()), member_lists]
-        names = ["readable", "finite", "members"]
+            obj = None
+            if text is not None:
+                try:
+                    obj = loads(text)
+                except (ValueError, RecursionError):
+                    obj = None
+            if type(obj) is not dict:
+                readable.append(False)
+                finite.append(None)
+                canonical.append(None)
+                for kinds, scalars, fragments, absent in picked.values():
+                    kinds.append(None)
+                    scalars.append(None)
+                    fragments.append(None)
+                    absent.append(True)
+                segment_offsets.append(len(segments))
+                continue
+            keys = sorted(obj)
+            values = [_value_text(obj[k]) for k in keys]
+            fragments_all = [_escape(k) + ":" + v for k, v in zip(keys, values)]
+            ok_finite = True
+            for v, k in zip(values, keys):
+                if ("NaN" in v or "Infinity" in v) and not _all_finite(obj[k]):
+                    ok_finite = False
+                    break
+            readable.append(True)
+            finite.append(ok_finite)
+            canonical.append("{" + ",".join(fragments_all) + "}")
+            for key, (kinds, scalars, fragments, absent) in picked.items():
+                if key in obj:
+                    kind, scalar, value_text = _describe(obj[key])
+                    kinds.append(kind)
+                    scalars.append(scalar)
+                    fragments.append(_escape(key) + ":" + value_text)
+                    absent.append(False)
+                else:
+                    kinds.append(None)
+                    scalars.append(None)
+                    fragments.append(None)
+                    absent.append(True)
+            if split:
+                segments.extend(split_fragments(keys, fragments_all, split))
+            segment_offsets.append(len(segments))
+        unreadable = pa.array([not ok for ok in readable], pa.bool_())
+        arrays = [pa.array(readable, pa.bool_()), pa.array(finite, pa.bool_()), pa.array(canonical, pa.string())]
+        names = ["readable", "finite", "canonical"]
         if pick:
             columns = []
             for key in pick:
-                values = picked[key]
-                present = pa.array([v is None for v in values], pa.bool_())
-                filled = [v if v is not None else ("", "", None, "") for v in values]
-                columns.append(pa.StructArray.from_arrays(
-                    _member_array(filled).flatten(), fields=list(_MEMBER_TYPE), mask=present
-                ))
-            arrays.append(pa.StructArray.from_arrays(columns, names=list(pick), mask=mask))
+                kinds, scalars, fragments, absent = picked[key]
+                columns.append(
+                    pa.StructArray.from_arrays(
+                        [pa.array(kinds, pa.string()), pa.array(scalars, pa.string()), pa.array(fragments, pa.string())],
+                        fields=list(_MEMBER_TYPE),
+                        mask=pa.array(absent, pa.bool_()),
+                    )
+                )
+            arrays.append(pa.StructArray.from_arrays(columns, names=list(pick), mask=unreadable))
             names.append("picked")
+        if split:
+            arrays.append(
+                pa.ListArray.from_arrays(pa.array(segment_offsets, pa.int32()), pa.array(segments, pa.string()), mask=unreadable)
+            )
+            names.append("segments")
         return pa.StructArray.from_arrays(arrays, names=names)
 
     return decode_batch
 
 
-def _decoded_type(pick: tuple[str, ...]) -> StructType:
-    if not pick:
-        return DECODED_OBJECT
-    picked = StructType([StructField(key, JSON_MEMBER, True) for key in pick])
-    return StructType(list(DECODED_OBJECT.fields) + [StructField("picked", picked, True)])
-
-
-_DECODERS: dict[tuple[str, ...], object] = {}
+def _decoded_type(pick: tuple[str, ...], split: tuple[str, ...]) -> StructType:
+    fields = list(DECODED_OBJECT.fields)
+    if pick:
+        fields.append(StructField("picked", StructType([StructField(key, JSON_MEMBER, True) for key in pick]), True))
+    if split:
+        fields.append(StructField("segments", ArrayType(StringType(), True), True))
+    return StructType(fields)
 
 
-def decode_json_object(text: Column, pick: tuple[str, ...] = ()) -> Column:
-    """Column of ``struct<readable, finite, members[, picked]>`` decoded from JSON text.
-
-    ``picked`` holds the member of each requested top-level key (null when
-    absent), so later expressions read fields instead of searching the
-    member list. The function is flagged non-deterministic only to keep the
-    optimizer from copying the decode into filters it pushes below a
-    repartition; its results are deterministic.
-    """
-    pick = tuple(pick)
-    if pick not in _DECODERS:
-        _DECODERS[pick] = F.arrow_udf(_make_batch_decoder(pick), _decoded_type(pick)).asNondeterministic()
-    return _DECODERS[pick](text)
+_DECODERS: dict[tuple, object] = {}
 
 
-def member(members: Column, key: str) -> Column:
-    """The member struct for ``key``, or null when the key is absent."""
-    return F.try_element_at(F.filter(members, lambda m: m["key"] == F.lit(key)), F.lit(1))
+def decode_json_object(text: Column, pick: tuple[str, ...] = (), split: tuple[str, ...] = ()) -> Column:
+    """Column of ``struct<readable, finite, canonical[, picked][, segments]>`` decoded from JSON text.
 
+    ``canonical`` is the whole object in canonical form. ``picked`` holds the
+    member (kind, scalar, canonical ``"key":value`` text) of each requested
+    top-level key, null when absent. ``segments`` splits the canonical
+    members around the sorted ``split`` keys (see ``split_fragments``), so an
+    object with those keys replaced is one ``concat_ws`` away.
 
-def string_member(members: Column, key: str) -> Column:
-    """The value of ``key`` when it is a JSON string, else null."""
-    return string_value(member(members, key))
+    The function is flagged non-deterministic only to keep the optimizer from
+    copying the decode into filters it pushes below a repartition; its
+    results are deterministic.
+    """
+    key = (tuple(pick), tuple(sorted(split)))
+    if key not in _DECODERS:
+        udf = F.arrow_udf(_make_batch_decoder(*key), _decoded_type(*key))
+        _DECODERS[key] = udf.asNondeterministic()
+    return _DECODERS[key](text)
 
 
 def string_value(m: Column) -> Column:
@@ -234,28 +282,15 @@ def string_value(m: Column) -> Column:
     return F.when(m["kind"] == "string", m["scalar"])
 
 
-def canonical_object(members: Column) -> Column:
-    """Canonical JSON text of an object from its sorted members."""
-    return F.concat(F.lit("{"), F.array_join(F.transform(members, lambda m: m["text"]), ","), F.lit("}"))
-
-
 def string_fragment(key: str, value: Column) -> Column:
-    """A member ``"key":"value"`` for a plain ASCII key and a plain ASCII value column."""
-    return F.struct(
-        F.lit(key).alias("key"),
-        F.lit("string").alias("kind"),
-        value.alias("scalar"),
-        F.concat(F.lit(canonical_json(key) + ':"'), value, F.lit('"')).alias("text"),
-    )
+    """The canonical member text ``"key":"value"`` for plain ASCII text without quotes or backslashes."""
+    return F.concat(F.lit(canonical_json(key) + ':"'), value, F.lit('"'))
 
 
-def with_string_members(members: Column, values: dict[str, Column]) -> Column:
-    """Members with the given keys set to string values, added or overwritten, kept sorted.
-
-    The values must be plain ASCII without quotes or backslashes, as the
-    validator's statuses and reason codes are.
-    """
-    drop = list(values)
-    kept = F.filter(members, lambda m: ~m["key"].isin(drop))
-    added = F.array(*[string_fragment(k, v) for k, v in values.items()])
-    return F.array_sort(F.concat(kept, added))
+def object_with(segments: Column, fragments: list[Column]) -> Column:
+    """Canonical object text from split segments and one member fragment (or null) per split key."""
+    parts = []
+    for i, fragment in enumerate(fragments):
+        parts.extend([segments.getItem(i), fragment])
+    parts.append(segments.getItem(len(fragments)))
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark import schemas as S
 from tallyspark.functions.hashchain import make_folder
-from tallyspark.functions.jsoncodec import canonical_object, decode_json_object
+from tallyspark.functions.jsoncodec import decode_json_object
 from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
     DEFAULT_CHUNK_ROWS,
@@ -214,7 +214,7 @@ def canonical_payloads(ledger: DataFrame) -> DataFrame:
     """Ledger rows with ``canonical_payload``: the stored payload re-written canonically."""
     decoded = spread_for_python(ledger).withColumn("_d", decode_json_object(F.col("payload")))
     return decoded.withColumn(
-        "canonical_payload", F.when(F.col("_d.readable"), canonical_object(F.col("_d.members")))
+        "canonical_payload", F.col("_d.canonical")
     ).drop("_d")
 
 

@@ -55,7 +55,7 @@ def check_feed_schema(feed: DataFrame, topic: str) -> DataFrame:
     if topic in FEED_STATUSES:
         status_ok = F.col("status").isin(*FEED_STATUSES[topic])
         checks = [(n, c) if n != "status" else (n, c | ~status_ok) for n, c in checks]
-    failed = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks])))
+    failed = F.sort_array(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks])))
     return feed.select("seq", F.lit(topic).alias("topic"), failed.alias("failed_fields")).filter(
         F.size("failed_fields") > 0
     )

@@ -22,13 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
-from tallyspark.functions.jsoncodec import (
-    canonical_object,
-    decode_json_object,
-    member,
-    string_value,
-    with_string_members,
-)
+from tallyspark.functions.jsoncodec import decode_json_object, object_with, string_fragment, string_value
 from tallyspark.functions.times import iso_utc_text
 from tallyspark.operators.common import spread_for_python, with_share
 
@@ -48,6 +42,9 @@ ORDER_FIELDS = (
 # Keys the decoder picks out of every order: the model's fields plus the
 # stray keys the ledger copies.
 ORDER_PICK = ORDER_FIELDS + ("rejection_reason",)
+# Keys the validator sets on a forwarded order, in sorted order; the decoder
+# splits each body around them so annotated payloads are plain string joins.
+ANNOTATION_KEYS = ("rejection_reason", "validation_status")
 REQUIRED_STRINGS = ("trade_id", "customer_id", "asset")
 OPTIONAL_STRINGS = ("event_id", "event_type", "source_network", "currency", "event_timestamp")
 
@@ -56,14 +53,17 @@ _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)[+-]?
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``readable``, ``finite`` and the sorted canonical ``members`` of the body."""
-    decoded = spread_for_python(messages).withColumn("_decoded", decode_json_object(F.col("msg_value"), ORDER_PICK))
+    """Messages with ``readable``, ``finite``, the ``canonical`` body, its fields ``f`` and ``segments``."""
+    decoded = spread_for_python(messages).withColumn(
+        "_decoded", decode_json_object(F.col("msg_value"), ORDER_PICK, ANNOTATION_KEYS)
+    )
     return decoded.select(
         *messages.columns,
         F.col("_decoded.readable").alias("readable"),
         F.col("_decoded.finite").alias("finite"),
-        F.col("_decoded.members").alias("members"),
+        F.col("_decoded.canonical").alias("canonical"),
         F.col("_decoded.picked").alias("f"),
+        F.col("_decoded.segments").alias("segments"),
     )
 
 
@@ -72,11 +72,9 @@ def field_string(name: str) -> Column:
     return string_value(F.col("f")[name])
 
 
-def order_fields(members: Column | None = None) -> Column:
+def order_fields() -> Column:
     """Struct holding the member (kind, scalar, text) of each order-model field, null if absent."""
-    if members is None:
-        return F.col("f")
-    return F.struct(*[member(members, name).alias(name) for name in ORDER_PICK])
+    return F.col("f")
 
 
 def with_order_fields(decoded: DataFrame) -> DataFrame:
@@ -125,7 +123,7 @@ def schema_failures(fields: Column | None = None) -> Column:
     for name in OPTIONAL_STRINGS:
         checks.append((name, fields[name].isNotNull() & ~is_string(name)))
     failed = F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in checks])
-    return F.array_sort(F.array_compact(failed))
+    return F.sort_array(F.array_compact(failed))
 
 
 def rule_trade_id(fields: Column | None = None) -> Column:
@@ -229,10 +227,13 @@ def validate_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSE
     )
 
 
-def approved_payload(members: Column | None = None) -> Column:
-    """Canonical text of the original object with validation_status set to APPROVED."""
-    members = F.col("members") if members is None else members
-    return canonical_object(with_string_members(members, {"validation_status": F.lit(S.APPROVED)}))
+def approved_payload() -> Column:
+    """Canonical text of the original object with validation_status set to APPROVED.
+
+    A rejection_reason the producer already sent is kept as it was.
+    """
+    original_reason = F.col("f")["rejection_reason"]["text"]
+    return object_with(F.col("segments"), [original_reason, string_fragment("validation_status", F.lit(S.APPROVED))])
 
 
 def rejection_text(reason: Column, failed_fields: Column) -> Column:
@@ -243,13 +244,14 @@ def rejection_text(reason: Column, failed_fields: Column) -> Column:
     ).otherwise(reason)
 
 
-def rejected_payload(members: Column, reason: Column, failed_fields: Column) -> Column:
+def rejected_payload(reason: Column, failed_fields: Column) -> Column:
     """Canonical text of the original object with REJECTED status and its rejection_reason."""
-    return canonical_object(
-        with_string_members(
-            members,
-            {"rejection_reason": rejection_text(reason, failed_fields), "validation_status": F.lit(S.REJECTED)},
-        )
+    return object_with(
+        F.col("segments"),
+        [
+            string_fragment("rejection_reason", rejection_text(reason, failed_fields)),
+            string_fragment("validation_status", F.lit(S.REJECTED)),
+        ],
     )
 
 
@@ -261,7 +263,7 @@ def route_key(fields: Column | None = None) -> Column:
 
 
 def approved_orders_full(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS) -> DataFrame:
-    """Approved orders with the decoded members and fields kept for later stages."""
+    """Approved orders with the decoded body and fields kept for later stages."""
     d = readable_orders(messages, allowed).filter(F.col("reason").isNull())
     return d.withColumn("payload", approved_payload()).withColumn(
         "event_id", field_string("event_id")
@@ -280,7 +282,7 @@ def rejected_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSE
         "seq",
         route_key().alias("route_key"),
         "reason",
-        rejected_payload(F.col("members"), F.col("reason"), F.col("failed_fields")).alias("payload"),
+        rejected_payload(F.col("reason"), F.col("failed_fields")).alias("payload"),
     )
 
 
@@ -349,7 +351,7 @@ def routed_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS
     payload = (
         F.when(~F.col("readable"), F.lit(None).cast("string"))
         .when(F.col("reason").isNull(), approved_payload())
-        .otherwise(rejected_payload(F.col("members"), F.col("reason"), F.col("failed_fields")))
+        .otherwise(rejected_payload(F.col("reason"), F.col("failed_fields")))
     )
     return d.select(
         *messages.columns,

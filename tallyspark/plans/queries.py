@@ -141,12 +141,11 @@ def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time text of orders and the three feeds as instants, with a parsed flag."""
-    from tallyspark.functions.jsoncodec import member
     from tallyspark.functions.times import parse_instant
 
     t = Tables(spark, data_dir)
     decoded = OR.decode_messages(t.order_messages).filter(F.col("readable"))
-    ts_member = member(F.col("members"), "event_timestamp")
+    ts_member = F.col("f")["event_timestamp"]
     orders = decoded.select(
         F.lit("order").alias("source"),
         "seq",

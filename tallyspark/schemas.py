@@ -6,7 +6,6 @@ Every table and stream is read with one of these schemas; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -186,10 +185,10 @@ RECONCILIATION_RESULTS = StructType(
     ]
 )
 
-# One top-level member of a decoded JSON object.
+# One top-level member of a decoded JSON object: its JSON type, its value
+# as text (for strings, numbers and booleans) and its canonical "key":value text.
 JSON_MEMBER = StructType(
     [
-        StructField("key", StringType(), True),
         StructField("kind", StringType(), True),
         StructField("scalar", StringType(), True),
         StructField("text", StringType(), True),
@@ -200,7 +199,7 @@ DECODED_OBJECT = StructType(
     [
         StructField("readable", BooleanType(), False),
         StructField("finite", BooleanType(), True),
-        StructField("members", ArrayType(JSON_MEMBER, False), True),
+        StructField("canonical", StringType(), True),
     ]
 )
 
