@@ -20,7 +20,7 @@ import json
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -254,11 +254,10 @@ def _decoded_type(pick: tuple[str, ...], split: tuple[str, ...]) -> StructType:
     return StructType(fields)
 
 
-_DECODERS: dict[tuple, object] = {}
-
-
-def decode_json_object(text: Column, pick: tuple[str, ...] = (), split: tuple[str, ...] = ()) -> Column:
-    """Column of ``struct<readable, finite, canonical[, picked][, segments]>`` decoded from JSON text.
+def with_decoded_json(
+    df: DataFrame, text_col: str, out_col: str, pick: tuple[str, ...] = (), split: tuple[str, ...] = ()
+) -> DataFrame:
+    """``df`` plus ``out_col``: ``struct<readable, finite, canonical[, picked][, segments]>`` decoded from ``text_col``.
 
     ``canonical`` is the whole object in canonical form. ``picked`` holds the
     member (kind, scalar, canonical ``"key":value`` text) of each requested
@@ -266,15 +265,21 @@ def decode_json_object(text: Column, pick: tuple[str, ...] = (), split: tuple[st
     members around the sorted ``split`` keys (see ``split_fragments``), so an
     object with those keys replaced is one ``concat_ws`` away.
 
-    The function is flagged non-deterministic only to keep the optimizer from
-    copying the decode into filters it pushes below a repartition; its
-    results are deterministic.
+    Runs as one Arrow-batched ``mapInArrow`` step over the rows. The optimizer
+    treats it as opaque, so filters on the decoded fields stay above it and
+    each message is decoded exactly once, deterministically.
     """
-    key = (tuple(pick), tuple(sorted(split)))
-    if key not in _DECODERS:
-        udf = F.arrow_udf(_make_batch_decoder(*key), _decoded_type(*key))
-        _DECODERS[key] = udf.asNondeterministic()
-    return _DECODERS[key](text)
+    split = tuple(sorted(split))
+    decode = _make_batch_decoder(tuple(pick), split)
+    out_type = _decoded_type(tuple(pick), split)
+    schema = StructType(list(df.schema.fields) + [StructField(out_col, out_type, True)])
+
+    def run(batches):
+        for batch in batches:
+            decoded = decode(batch.column(text_col))
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [decoded], names=list(batch.schema.names) + [out_col])
+
+    return df.mapInArrow(run, schema)
 
 
 def string_value(m: Column) -> Column:

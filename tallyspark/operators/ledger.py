@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark import schemas as S
 from tallyspark.functions.hashchain import make_folder
-from tallyspark.functions.jsoncodec import decode_json_object
+from tallyspark.functions.jsoncodec import with_decoded_json
 from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
     DEFAULT_CHUNK_ROWS,
@@ -212,7 +212,7 @@ def ledger_rows(folded: DataFrame) -> DataFrame:
 
 def canonical_payloads(ledger: DataFrame) -> DataFrame:
     """Ledger rows with ``canonical_payload``: the stored payload re-written canonically."""
-    decoded = spread_for_python(ledger).withColumn("_d", decode_json_object(F.col("payload")))
+    decoded = with_decoded_json(spread_for_python(ledger), "payload", "_d")
     return decoded.withColumn(
         "canonical_payload", F.col("_d.canonical")
     ).drop("_d")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
-from tallyspark.functions.jsoncodec import decode_json_object, object_with, string_fragment, string_value
+from tallyspark.functions.jsoncodec import object_with, string_fragment, string_value, with_decoded_json
 from tallyspark.functions.times import iso_utc_text
 from tallyspark.operators.common import spread_for_python, with_share
 
@@ -54,9 +54,7 @@ _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)[+-]?
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``readable``, ``finite``, the ``canonical`` body, its fields ``f`` and ``segments``."""
-    decoded = spread_for_python(messages).withColumn(
-        "_decoded", decode_json_object(F.col("msg_value"), ORDER_PICK, ANNOTATION_KEYS)
-    )
+    decoded = with_decoded_json(spread_for_python(messages), "msg_value", "_decoded", ORDER_PICK, ANNOTATION_KEYS)
     return decoded.select(
         *messages.columns,
         F.col("_decoded.readable").alias("readable"),
