@@ -195,18 +195,25 @@ def trades_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.status_reversals(RC.reconciliation_history(_events(Tables(spark, data_dir))))
+    """Trades that left CONSISTENT. The history is written once and read by both passes."""
+    path = new_work_dir(spark, "status_reversals") + "/history"
+    RC.reconciliation_history(_events(Tables(spark, data_dir))).write.parquet(path)
+    return RC.status_reversals(spark.read.parquet(path))
 
 
 def merge_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental reconciliation: store the state up to the median seq, then upsert the rest twice.
 
-    The second upsert of the same batch shows that a rerun changes nothing.
+    The merged lifecycle events are written once, so the stored part and the
+    batch are read from that table rather than decoded again. The second
+    upsert of the same batch shows that a rerun changes nothing.
     """
-    events = _events(Tables(spark, data_dir))
+    work = new_work_dir(spark, "merge_trade_state")
+    _events(Tables(spark, data_dir)).write.parquet(f"{work}/events")
+    events = spark.read.parquet(f"{work}/events")
     cut = events.agg(F.percentile_approx("seq", 0.5).alias("s")).first()["s"]
     cut = 0 if cut is None else int(cut)
-    state_path = new_work_dir(spark, "merge_trade_state")
+    state_path = f"{work}/state"
     RC.trade_state_with_positions(events.filter(F.col("seq") <= cut)).write.parquet(f"{state_path}/version=0")
     batch = events.filter(F.col("seq") > cut)
     JB.upsert_trade_state(spark, state_path, 0, batch)
