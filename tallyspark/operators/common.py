@@ -30,12 +30,18 @@ def chunk_width(df: DataFrame, column: str, chunk_rows: int = DEFAULT_CHUNK_ROWS
 
     Runs one aggregate job; only min, max and count reach the driver. The
     column must be unique per row, which bounds a chunk to ``width`` rows.
+    Any plan gives exact results (chunks only spread the work), so callers
+    may size it from a cheap superset, such as the raw input's ``seq``.
     """
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return 0, 1, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    chunks = max(1, math.ceil(n / max(1, chunk_rows)))
+    return plan_from_bounds(int(row["lo"]), int(row["hi"]), int(row["n"]), chunk_rows)
+
+
+def plan_from_bounds(lo: int, hi: int, rows: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int, int]:
+    """``(origin, width, chunks)`` for ``rows`` values spread over ``[lo, hi]``."""
+    chunks = max(1, math.ceil(rows / max(1, chunk_rows)))
     width = max(1, math.ceil((hi - lo + 1) / chunks))
     return lo, width, chunks
 
@@ -45,7 +51,13 @@ def chunk_of(column: Column, origin: int, width: int) -> Column:
     return F.floor((column - F.lit(origin)) / F.lit(width)).cast("bigint")
 
 
-def dense_rank_by(df: DataFrame, order_col: str, rank_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def dense_rank_by(
+    df: DataFrame,
+    order_col: str,
+    rank_col: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    plan: tuple[int, int, int] | None = None,
+) -> DataFrame:
     """Add a dense 1-based rank over a unique ordering column, computed in parallel.
 
     Rows are ranked within value-range chunks; each chunk's offset is the
@@ -53,7 +65,7 @@ def dense_rank_by(df: DataFrame, order_col: str, rank_col: str, chunk_rows: int
     That table's size is bounded by the number of chunks, so broadcasting it
     is safe, and no global window moves all rows to one task.
     """
-    origin, width, _ = chunk_width(df, order_col, chunk_rows)
+    origin, width, _ = plan if plan is not None else chunk_width(df, order_col, chunk_rows)
     chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), origin, width))
     counts = chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -110,9 +110,14 @@ def new_ledger_events(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     return first_arrivals(candidates).join(ledger.select("event_id"), "event_id", "left_anti")
 
 
-def ledger_sequence(new_events: DataFrame, base_id: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def ledger_sequence(
+    new_events: DataFrame,
+    base_id: int,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    seq_plan: tuple[int, int, int] | None = None,
+) -> DataFrame:
     """New events numbered densely in seq order after ``base_id`` (the stored maximum)."""
-    ranked = dense_rank_by(new_events.select("seq", "event_id"), "seq", "_rank", chunk_rows)
+    ranked = dense_rank_by(new_events.select("seq", "event_id"), "seq", "_rank", chunk_rows, seq_plan)
     return ranked.select("seq", "event_id", (F.lit(base_id) + F.col("_rank")).cast("bigint").alias("ledger_id"))
 
 

@@ -176,15 +176,19 @@ def _history_result(df: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation_history(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def reconciliation_history(
+    events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, seq_plan: tuple[int, int, int] | None = None
+) -> DataFrame:
     """One result per event from the trade's state after that event, with its seq.
 
     With more than one chunk the scan is two-level: a running window within
     each (trade, chunk), plus the state of the trade's earlier chunks from a
     per-chunk summary. Results equal a single running window per trade.
+    ``seq_plan`` (from ``chunk_width``) may be sized from the raw topics so
+    that planning does not evaluate ``events`` an extra time.
     """
     ev = events.select("seq", "trade_id", "topic", "status", "reason")
-    origin, width, chunks = chunk_width(ev, "seq", chunk_rows)
+    origin, width, chunks = seq_plan if seq_plan is not None else chunk_width(ev, "seq", chunk_rows)
     upto = (Window.unboundedPreceding, Window.currentRow)
     if chunks == 1:
         w = Window.partitionBy("trade_id").orderBy("seq").rowsBetween(*upto)

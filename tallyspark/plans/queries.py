@@ -20,6 +20,8 @@ from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators import reports as RP
 from tallyspark.operators import search as SR
+from tallyspark.operators.common import chunk_width, plan_from_bounds
+from tallyspark.functions.times import parse_instant
 from tallyspark.plans import jobs as JB
 from tallyspark.session import new_work_dir
 from tallyspark.sources.ledger_store import LedgerStore
@@ -30,6 +32,20 @@ def _events(t: Tables) -> DataFrame:
     return LC.lifecycle_events(OR.approved_orders(t.order_messages), t.executions, t.settlements, t.custody_movements)
 
 
+def _seq_plan(t: Tables, *tables: str) -> tuple[int, int, int]:
+    """Chunk plan over ``seq`` sized from the raw tables, which only reads their ``seq`` columns."""
+    seqs = None
+    for name in tables:
+        part = t.read(name).select("seq")
+        seqs = part if seqs is None else seqs.unionByName(part)
+    return chunk_width(seqs, "seq")
+
+
+def _history(t: Tables) -> DataFrame:
+    plan = _seq_plan(t, "order_messages", "executions", "settlements", "custody_movements")
+    return RC.reconciliation_history(_events(t), seq_plan=plan)
+
+
 # ------------------------------------------------------------------ intake
 
 
@@ -183,7 +199,7 @@ def reconciliation_status_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reconciliation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.reconciliation_history(_events(Tables(spark, data_dir)))
+    return _history(Tables(spark, data_dir))
 
 
 def failed_trades_with_custody(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +213,7 @@ def trades_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that left CONSISTENT. The history is written once and read by both passes."""
     path = new_work_dir(spark, "status_reversals") + "/history"
-    RC.reconciliation_history(_events(Tables(spark, data_dir))).write.parquet(path)
+    _history(Tables(spark, data_dir)).write.parquet(path)
     return RC.status_reversals(spark.read.parquet(path))
 
 
@@ -223,7 +239,7 @@ def merge_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reconciliation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "publish_reconciliation_results")
-    JB.publish_reconciliation_results(RC.reconciliation_history(_events(Tables(spark, data_dir))), out)
+    JB.publish_reconciliation_results(_history(Tables(spark, data_dir)), out)
     return JB.read_messages(spark, out)
 
 
@@ -235,7 +251,7 @@ def trade_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FA.reconciliation_facts(RC.reconciliation_history(_events(Tables(spark, data_dir))))
+    return FA.reconciliation_facts(_history(Tables(spark, data_dir)))
 
 
 def write_trade_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +262,7 @@ def write_trade_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_reconciliation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "reconciliation_results")
-    JB.append_table(FA.reconciliation_facts(RC.reconciliation_history(_events(Tables(spark, data_dir)))), out)
+    JB.append_table(FA.reconciliation_facts(_history(Tables(spark, data_dir))), out)
     return spark.read.schema(S.RECONCILIATION_RESULTS).parquet(out)
 
 
@@ -263,15 +279,22 @@ def trade_volume_by_asset_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
+def _conformance(t: Tables) -> DataFrame:
+    """The as-of match, with its time chunks sized from the executions' own timestamps."""
+    micros = F.unix_micros(parse_instant(F.col("execution_timestamp")))
+    bounds = t.executions.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    rows = t.order_messages.count() + t.executions.count()
+    plan = (0, 1, 1) if bounds["lo"] is None else plan_from_bounds(int(bounds["lo"]), int(bounds["hi"]), rows)
+    return RP.execution_conformance(OR.approved_orders_full(t.order_messages), t.executions, time_plan=plan)
+
+
 def execution_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    rows = RP.execution_conformance(OR.approved_orders_full(t.order_messages), t.executions)
-    return rows.drop("asset")
+    return _conformance(t).drop("asset")
 
 
 def slippage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return RP.slippage_quantiles(RP.execution_conformance(OR.approved_orders_full(t.order_messages), t.executions))
+    return RP.slippage_quantiles(_conformance(Tables(spark, data_dir)))
 
 
 def trade_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +358,8 @@ def new_ledger_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     base = LG.max_ledger_id(t.ledger_events)
-    return LG.ledger_sequence(LG.new_ledger_events(_candidates(t), t.ledger_events), base)
+    plan = _seq_plan(t, "order_messages")
+    return LG.ledger_sequence(LG.new_ledger_events(_candidates(t), t.ledger_events), base, seq_plan=plan)
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str, job: str) -> tuple[LedgerStore, str]:
