@@ -359,7 +359,9 @@ def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     base = LG.max_ledger_id(t.ledger_events)
     plan = _seq_plan(t, "order_messages")
-    return LG.ledger_sequence(LG.new_ledger_events(_candidates(t), t.ledger_events), base, seq_plan=plan)
+    staged = new_work_dir(spark, "ledger_sequence") + "/candidates"
+    _candidates(t).write.parquet(staged)
+    return LG.ledger_sequence(LG.new_ledger_events(spark.read.parquet(staged), t.ledger_events), base, seq_plan=plan)
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str, job: str) -> tuple[LedgerStore, str]:
