@@ -85,9 +85,11 @@ def coerced_quantity(field: Column) -> Column:
     kind, text = field["kind"], field["scalar"]
     as_double = text.try_cast("double")
     truncated = as_double.try_cast("bigint")
+    # A double cast to bigint saturates at the limits, so check the range first.
+    in_long_range = (as_double >= F.lit(-(2.0**63))) & (as_double < F.lit(2.0**63))
     return (
         F.when(kind == "integer", text.try_cast("bigint"))
-        .when((kind == "float") & (truncated.cast("double") == as_double), truncated)
+        .when((kind == "float") & in_long_range & (truncated.cast("double") == as_double), truncated)
         .when((kind == "string") & text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
         .when(kind == "boolean", F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
     )
