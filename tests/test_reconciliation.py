@@ -126,3 +126,15 @@ def test_status_reversals_match_plain_python(spark, small_dir):
             expected[trade] = (first, after[0]["seq"], after[0]["reconciliation_status"], results[-1]["reconciliation_status"])
     got = {r["trade_id"]: (r["consistent_seq"], r["reversal_seq"], r["new_status"], r["final_status"]) for r in Q.status_reversals(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = Q.reconciliation_history(spark, small_dir).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = Q.reconciliation_history(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(few) == sorted(many)
