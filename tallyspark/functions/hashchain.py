@@ -13,19 +13,6 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-
-def chain_hash(previous_hash: str | None, payload: str) -> str:
-    """Hash of one chain row."""
-    return hashlib.sha256(((previous_hash or "") + payload).encode("utf-8")).hexdigest()
-
-
-def chain_hash_column(previous_hash: Column, payload: Column) -> Column:
-    """The same hash as a native Spark expression (for rows whose predecessor is known)."""
-    return F.sha2(F.concat(F.coalesce(previous_hash, F.lit("")), payload), 256)
 
 
 def make_folder(key_col: str, payload_col: str, start_hash_col: str, start_position_col: str):

@@ -80,11 +80,6 @@ def _describe(value):
     return "array", None, _ENCODE(value)
 
 
-def json_kind(value) -> str:
-    """The JSON type of a decoded value: string, integer, float, boolean, null, object or array."""
-    return _describe(value)[0]
-
-
 def _all_finite(value) -> bool:
     if isinstance(value, float):
         return math.isfinite(value)

@@ -30,11 +30,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_minute(ts: Column) -> Column:
-    """Instant truncated to the start of its UTC minute."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(60_000_000)) * F.lit(60_000_000))
-
-
 def iso_utc_text(ts: Column) -> Column:
     """ISO-8601 UTC text with microseconds and an explicit +00:00 offset."""
     wall_clock = F.convert_timezone(None, F.lit("UTC"), ts)

@@ -70,16 +70,6 @@ def field_string(name: str) -> Column:
     return string_value(F.col("f")[name])
 
 
-def order_fields() -> Column:
-    """Struct holding the member (kind, scalar, text) of each order-model field, null if absent."""
-    return F.col("f")
-
-
-def with_order_fields(decoded: DataFrame) -> DataFrame:
-    """Decoded messages already carry their fields in ``f``."""
-    return decoded
-
-
 def coerced_quantity(field: Column) -> Column:
     """Quantity as the order model accepts it: integers, integral numbers, digit strings, booleans."""
     kind, text = field["kind"], field["scalar"]
@@ -181,19 +171,19 @@ def quarantined_orders(messages: DataFrame) -> DataFrame:
 
 def readable_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS) -> DataFrame:
     """Readable messages with their fields, failed schema fields and rejection reason."""
-    d = with_order_fields(decode_messages(messages).filter(F.col("readable")))
+    d = decode_messages(messages).filter(F.col("readable"))
     d = d.withColumn("failed_fields", schema_failures())
     return d.withColumn("reason", rejection_reason(F.col("failed_fields"), F.col("f"), allowed))
 
 
 def check_schema(messages: DataFrame) -> DataFrame:
     """Rule 1: readable orders with at least one failing field."""
-    d = with_order_fields(decode_messages(messages).filter(F.col("readable")))
+    d = decode_messages(messages).filter(F.col("readable"))
     return d.select("seq", schema_failures().alias("failed_fields")).filter(F.size("failed_fields") > 0)
 
 
 def _schema_passing(messages: DataFrame) -> DataFrame:
-    d = with_order_fields(decode_messages(messages).filter(F.col("readable")))
+    d = decode_messages(messages).filter(F.col("readable"))
     return d.filter(F.size(schema_failures()) == 0)
 
 
@@ -312,7 +302,7 @@ def with_event_defaults(
     """
     event_id = event_id if event_id is not None else default_event_id(F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset"))
     now = now if now is not None else iso_utc_text(F.col("broker_ts"))
-    d = with_order_fields(decode_messages(messages).filter(F.col("readable")))
+    d = decode_messages(messages).filter(F.col("readable"))
 
     def filled(name: str, default: Column) -> Column:
         m = F.col("f")[name]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyspark import schemas as S
 
 TOKEN_PATTERN = r"[a-z0-9]+(?:[-_.][a-z0-9]+)*"
-DOCUMENT_COLUMNS = ["source", "doc_key", "trade_id", "event_id", "text"]
 
 
 def _doc(df: DataFrame, source: str, key, trade_id, event_id, text) -> DataFrame:

@@ -32,15 +32,21 @@ def write_routed_orders(messages: DataFrame, out_path: str, allowed=S.ALLOWED_AS
     routed.write.mode("append").partitionBy("route").parquet(out_path)
 
 
-def read_routed_orders(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def order_topic_messages(routed: DataFrame) -> DataFrame:
+    """Approved and rejected orders as (seq, topic, key, value) messages; quarantined ones are left out."""
+    kept = routed.filter(F.col("route") != OR.ROUTE_QUARANTINED)
+    approved = F.col("route") == OR.ROUTE_APPROVED
+    return kept.select(
+        "seq",
+        F.when(approved, F.lit(S.TOPIC_APPROVED)).otherwise(F.lit(S.TOPIC_REJECTED)).alias("topic"),
+        F.when(approved, F.col("trade_id")).otherwise(F.col("route_key")).alias("key"),
+        F.col("payload").alias("value"),
+    )
 
 
-def write_events(approved: DataFrame, rejected: DataFrame, out_path: str) -> None:
-    """Publish approved and rejected orders as (seq, topic, key, value) JSON lines."""
-    a = approved.select("seq", F.lit(S.TOPIC_APPROVED).alias("topic"), F.col("trade_id").alias("key"), F.col("payload").alias("value"))
-    r = rejected.select("seq", F.lit(S.TOPIC_REJECTED).alias("topic"), F.col("route_key").alias("key"), F.col("payload").alias("value"))
-    a.unionByName(r).write.mode("append").option("ignoreNullFields", "false").json(out_path)
+def write_events(routed: DataFrame, out_path: str) -> None:
+    """Publish validated orders to the approved and rejected topics as JSON lines, nulls kept."""
+    order_topic_messages(routed).write.mode("append").option("ignoreNullFields", "false").json(out_path)
 
 
 def reconciliation_messages(history: DataFrame) -> DataFrame:
@@ -162,10 +168,6 @@ def build_keyed_chains(
     LG.build_chains(spark, rows, key_col, write_round, plan, after_round=after_round, stage_dir=f"{work_dir}/chain_rounds")
 
 
-def lifecycle_from(messages: DataFrame, executions: DataFrame, settlements: DataFrame, custody: DataFrame) -> DataFrame:
-    return LC.lifecycle_events(OR.approved_orders(messages), executions, settlements, custody)
-
-
 def load_analytics(
     spark: SparkSession,
     messages: DataFrame,

@@ -120,14 +120,8 @@ def rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved and rejected orders published as JSON-lines messages, read back."""
-    messages = Tables(spark, data_dir).order_messages
     out = new_work_dir(spark, "write_events")
-    routed = OR.routed_orders(messages).filter(F.col("route") != OR.ROUTE_QUARANTINED)
-    topic = F.when(F.col("route") == OR.ROUTE_APPROVED, F.lit(S.TOPIC_APPROVED)).otherwise(F.lit(S.TOPIC_REJECTED))
-    key = F.when(F.col("route") == OR.ROUTE_APPROVED, F.col("trade_id")).otherwise(F.col("route_key"))
-    routed.select("seq", topic.alias("topic"), key.alias("key"), F.col("payload").alias("value")).write.option(
-        "ignoreNullFields", "false"
-    ).json(out)
+    JB.write_events(OR.routed_orders(Tables(spark, data_dir).order_messages), out)
     return JB.read_messages(spark, out)
 
 

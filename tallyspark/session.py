@@ -10,16 +10,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a job relies on: adaptive execution for runtime re-planning and
-# skew splitting, UTC for rendering instants, and Arrow batches for Python.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs.
@@ -43,14 +33,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tallyspark/{job}-{uuid.uuid4().hex}"
 
 
-def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through the cluster's file system client."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds at least one Parquet file."""
     jvm = spark.sparkContext._jvm
