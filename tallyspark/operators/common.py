@@ -121,3 +121,37 @@ def running_last(
     prior = summary.select(key, "_chunk", F.last("_v", ignorenulls=True).over(before).alias("_prior"))
     joined = running.join(prior, [key, "_chunk"], "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_prior"))).drop("_chunk", "_prior")
+
+
+def with_previous(
+    df: DataFrame,
+    order_col: str,
+    columns: list[str],
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    plan: tuple[int, int, int] | None = None,
+) -> DataFrame:
+    """Add ``prev_<col>`` for each column: its value on the row with the next lower ``order_col``.
+
+    ``order_col`` must be unique. Rows are lagged within value-range chunks; a
+    table of one row per chunk (bounded by the chunk count, so broadcast)
+    carries each chunk's last row into the next chunk's first row. The lowest
+    row gets nulls.
+    """
+    origin, width, _ = plan if plan is not None else chunk_width(df, order_col, chunk_rows)
+    chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), origin, width))
+    w = Window.partitionBy("_chunk").orderBy(order_col)
+    within = chunked.select(
+        "*",
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
+        (F.row_number().over(w) == 1).alias("_first"),
+    )
+    carry = (
+        chunked.groupBy("_chunk")
+        .agg(F.max_by(F.struct(*columns), F.col(order_col)).alias("_last"))
+        .select("_chunk", F.lag("_last").over(Window.orderBy("_chunk")).alias("_carry"))
+    )
+    joined = within.join(F.broadcast(carry), "_chunk")
+    previous = [
+        F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in columns
+    ]
+    return joined.select(*df.columns, *previous)

@@ -38,6 +38,7 @@ from tallyspark.operators.common import (
     chunk_width,
     dense_rank_by,
     spread_for_python,
+    with_previous,
 )
 
 LEDGER_KEY = "ledger"
@@ -266,6 +267,24 @@ def audit_rows(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataF
     )
 
 
+def ledger_gaps(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Ranges of ledger_id missing between stored rows, and whether the chain still links across.
+
+    A gap whose next row still holds the previous row's hash is a skipped id
+    (the store used up a value without writing a row); a gap where the link
+    fails points at a removed row.
+    """
+    rows = ledger.select("ledger_id", "previous_hash", "event_hash")
+    prev = with_previous(rows, "ledger_id", ["ledger_id", "event_hash"], chunk_rows)
+    gaps = prev.filter(F.col("prev_ledger_id").isNotNull() & (F.col("ledger_id") - F.col("prev_ledger_id") > 1))
+    return gaps.select(
+        F.col("prev_ledger_id").alias("after_ledger_id"),
+        F.col("ledger_id").alias("before_ledger_id"),
+        (F.col("ledger_id") - F.col("prev_ledger_id") - 1).alias("missing_ids"),
+        F.col("previous_hash").eqNullSafe(F.col("prev_event_hash")).alias("still_linked"),
+    )
+
+
 def check_links(audit: DataFrame) -> DataFrame:
     return audit.filter(~F.col("link_ok")).select("ledger_id", "expected_previous_hash", "previous_hash")
 

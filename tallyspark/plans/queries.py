@@ -296,6 +296,11 @@ def trade_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.trade_lineage(OR.approved_orders(t.order_messages), t.executions, t.settlements, t.custody_movements)
 
 
+def settlement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return RP.settlement_latency(t.executions, t.settlements, t.custody_movements)
+
+
 def reused_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.reused_trade_ids(OR.approved_orders(Tables(spark, data_dir).order_messages))
 
@@ -336,6 +341,10 @@ def first_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.first_violation(LG.audit_rows(Tables(spark, data_dir).ledger_events))
 
 
+def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LG.ledger_gaps(Tables(spark, data_dir).ledger_events)
+
+
 def verify_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.verify_ledger(LG.audit_rows(Tables(spark, data_dir).ledger_events))
 

@@ -179,3 +179,15 @@ def test_hash_chain_from_empty_ledger(spark, small_dir):
     expected = [(i + 1, a["obj"]["event_id"], a["payload"], prev, h) for i, (a, (prev, h)) in enumerate(zip(candidates, hashes))]
     got = sorted(tuple(r) for r in Q.hash_chain(spark, small_dir).collect())
     assert got == expected
+
+
+def test_ledger_gaps_match_plain_python(spark, odd_dir):
+    rows = sorted(_ledger_rows(odd_dir), key=lambda r: r["ledger_id"])
+    expected = {
+        (a["ledger_id"], b["ledger_id"], b["ledger_id"] - a["ledger_id"] - 1, b["previous_hash"] == a["event_hash"])
+        for a, b in zip(rows, rows[1:])
+        if b["ledger_id"] - a["ledger_id"] > 1
+    }
+    ledger = Tables(spark, odd_dir).ledger_events
+    assert {tuple(r) for r in LG.ledger_gaps(ledger).collect()} == expected
+    assert {tuple(r) for r in LG.ledger_gaps(ledger, chunk_rows=50).collect()} == expected

@@ -199,3 +199,28 @@ def test_trades_without_order_and_volume(spark, small_dir):
     facts = Q.trade_facts(spark, small_dir)
     volume = Q.trade_volume_by_asset_day(spark, small_dir)
     assert volume.agg(F.sum("orders")).first()[0] == facts.filter(F.col("event_timestamp").isNotNull()).count()
+
+
+def test_settlement_latency_matches_plain_python(spark, small_dir):
+    def latest(table, col, with_status=False):
+        out = {}
+        for r in sorted(P.rows(small_dir, table), key=lambda r: r["seq"]):
+            out[r["trade_id"]] = (py_instant(r[col]), r.get("status") if with_status else None)
+        return out
+
+    e = latest("executions", "execution_timestamp")
+    s = latest("settlements", "settlement_timestamp", True)
+    c = latest("custody_movements", "custody_timestamp")
+
+    def seconds(later, earlier):
+        return None if later is None or earlier is None else (later - earlier) / dt.timedelta(microseconds=1) / 1e6
+
+    expected = {}
+    for trade in set(e) & set(s):
+        custody_at = c.get(trade, (None, None))[0]
+        expected[trade] = (s[trade][1], seconds(s[trade][0], e[trade][0]), seconds(custody_at, s[trade][0]))
+    got = {
+        r["trade_id"]: (r["settlement_status"], r["settlement_seconds"], r["custody_seconds"])
+        for r in Q.settlement_latency(spark, small_dir).collect()
+    }
+    assert got == expected
