@@ -29,6 +29,7 @@ def test_canonical_form_and_hash_vectors(spark):
     ok, finite, members = decode_object_text(spaced)
     assert ok and finite
     assert "{" + ",".join(m[3] for m in members) + "}" == HASH_VECTORS[2][0]
+    # A one-row chain made up for the test.
     rows = [(1, "e1", p) for p, _ in HASH_VECTORS[:1]]
     df = spark.createDataFrame(rows, "seq BIGINT, event_id STRING, payload STRING").withColumn("_k", F.lit("k"))
     folded = LG.fold_round(df, "_k", None).first()
@@ -86,6 +87,8 @@ def test_tamper_cases(spark, small_dir):
     assert _tampered_verdict(spark, clean) == ("CHAIN_VALID", None, n)
     assert _tampered_verdict(spark, []) == ("EMPTY", None, 0)
 
+    # The ledgers below are deliberately corrupted copies, made up for the test.
+
     edited = [dict(r) for r in clean]
     edited[10]["payload"] = edited[10]["payload"].replace('"USD"', '"EUR"')
     assert _tampered_verdict(spark, edited) == ("HASH_MISMATCH", ids[10], n)

@@ -32,6 +32,7 @@ SEQUENCES = [
 
 
 def _events(spark):
+    """Lifecycle events for the edge-case trades above, made up for the test."""
     rows, expected = [], {}
     seq = 0
     for i, (events, statuses) in enumerate(SEQUENCES):
@@ -58,6 +59,7 @@ def test_failed_then_settled_clears_reason(spark):
 
 
 def test_classification_of_all_combinations(spark):
+    # Every combination of the four state fields, made up for the test.
     rows = []
     for o in (False, True):
         for e in (False, True):

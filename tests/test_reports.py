@@ -40,6 +40,7 @@ def py_instant(text):
 
 
 def test_parse_instant_shapes(spark):
+    # Timestamp texts in every accepted and rejected shape, made up for the test.
     texts = [
         "2026-03-02T00:21:33.907883+00:00",
         "2026-03-02T00:21:33Z",
