@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
-from tallyspark.functions.times import parse_instant, utc_day
-from tallyspark.operators.orders import coerced_price, coerced_quantity, field_string
+from tallyspark.functions.times import utc_day
+from tallyspark.operators.orders import trade_fact_fields
 
 
 def trade_facts(approved_full: DataFrame) -> DataFrame:
     """The nine columns of approved_trade_events, one row per approved message."""
-    fields = F.col("f")
-    return approved_full.select(
-        field_string("event_id").alias("event_id"),
-        field_string("trade_id").alias("trade_id"),
-        field_string("customer_id").alias("customer_id"),
-        field_string("asset").alias("asset"),
-        field_string("side").alias("side"),
-        coerced_quantity(fields["quantity"]).alias("quantity"),
-        coerced_price(fields["price"]).alias("price"),
-        field_string("source_network").alias("source_network"),
-        parse_instant(field_string("event_timestamp")).alias("event_timestamp"),
-    )
+    return approved_full.select(*[column.alias(name) for name, column in trade_fact_fields().items()])
+
+
+def trade_facts_from_routed(routed: DataFrame) -> DataFrame:
+    """The same facts read from the validator's routed output, which already carries them."""
+    approved = routed.filter(F.col("route") == "approved") if "route" in routed.columns else routed
+    return approved.select(*S.APPROVED_TRADE_EVENTS.fieldNames())
 
 
 def reconciliation_facts(history: DataFrame) -> DataFrame:

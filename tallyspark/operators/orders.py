@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
 from tallyspark.functions.jsoncodec import object_with, string_fragment, string_value, with_decoded_json
-from tallyspark.functions.times import iso_utc_text
+from tallyspark.functions.times import iso_utc_text, parse_instant
 from tallyspark.operators.common import spread_for_python, with_share
 
 ORDER_FIELDS = (
@@ -217,6 +217,26 @@ def validate_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSE
     )
 
 
+def trade_fact_fields() -> dict[str, Column]:
+    """The typed fields of an approved order, in approved_trade_events order.
+
+    Quantity and price are coerced as rules 3 and 4 take them; the time is
+    the parsed event_timestamp, null when it does not parse.
+    """
+    fields = F.col("f")
+    return {
+        "event_id": field_string("event_id"),
+        "trade_id": field_string("trade_id"),
+        "customer_id": field_string("customer_id"),
+        "asset": field_string("asset"),
+        "side": field_string("side"),
+        "quantity": coerced_quantity(fields["quantity"]),
+        "price": coerced_price(fields["price"]),
+        "source_network": field_string("source_network"),
+        "event_timestamp": parse_instant(field_string("event_timestamp")),
+    }
+
+
 def approved_payload() -> Column:
     """Canonical text of the original object with validation_status set to APPROVED.
 
@@ -343,14 +363,21 @@ def routed_orders(messages: DataFrame, allowed: Sequence[str] = S.ALLOWED_ASSETS
         .when(F.col("reason").isNull(), approved_payload())
         .otherwise(rejected_payload(F.col("reason"), F.col("failed_fields")))
     )
+    is_approved = F.col("readable") & F.col("reason").isNull()
+    typed = {
+        name: F.when(is_approved, column)
+        for name, column in trade_fact_fields().items()
+        if name not in ("event_id", "trade_id")
+    }
     return d.select(
         *messages.columns,
-        route.alias("route"),
         "reason",
         F.when(F.col("reason").isNotNull(), route_key()).alias("route_key"),
         field_string("event_id").alias("event_id"),
         field_string("trade_id").alias("trade_id"),
         payload.alias("payload"),
+        *[column.alias(name) for name, column in typed.items()],
+        route.alias("route"),
     )
 
 

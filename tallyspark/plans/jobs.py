@@ -180,15 +180,14 @@ def load_analytics(
     """Validate, reconcile and write both analytics tables; returns their row counts.
 
     Messages are routed once (quarantine included) and both tables are fed
-    from the routed output, so the decode runs a single time.
+    from the routed output, which carries the approved orders' typed fields,
+    so each message is decoded a single time.
     """
     routed_path = f"{out_dir}/routed_orders"
     write_routed_orders(messages, routed_path)
     routed = spark.read.parquet(routed_path)
-    approved_messages = routed.filter(F.col("route") == OR.ROUTE_APPROVED).select(*S.ORDER_MESSAGES.fieldNames())
-    approved_full = OR.approved_orders_full(approved_messages)
     trades_path = f"{out_dir}/approved_trade_events"
-    append_table(FA.trade_facts(approved_full), trades_path)
+    append_table(FA.trade_facts_from_routed(routed), trades_path)
     approved = routed.filter(F.col("route") == OR.ROUTE_APPROVED).select("seq", "trade_id", "event_id")
     events = LC.lifecycle_events(approved, executions, settlements, custody)
     results_path = f"{out_dir}/reconciliation_results"

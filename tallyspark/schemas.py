@@ -203,7 +203,8 @@ DECODED_OBJECT = StructType(
     ]
 )
 
-# The validator's routed output: the message, its route and what each route needs.
+# The validator's routed output: the message, its route and what each route
+# needs; approved rows also carry their typed trade fields for the loaders.
 ROUTED_ORDERS = StructType(
     list(ORDER_MESSAGES.fields)
     + [
@@ -212,6 +213,13 @@ ROUTED_ORDERS = StructType(
         StructField("event_id", StringType(), True),
         StructField("trade_id", StringType(), True),
         StructField("payload", StringType(), True),
+        StructField("customer_id", StringType(), True),
+        StructField("asset", StringType(), True),
+        StructField("side", StringType(), True),
+        StructField("quantity", LongType(), True),
+        StructField("price", DoubleType(), True),
+        StructField("source_network", StringType(), True),
+        StructField("event_timestamp", TimestampType(), True),
         StructField("route", StringType(), False),
     ]
 )
