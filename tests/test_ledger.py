@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark import schemas as S
 from tallyspark.functions.jsoncodec import decode_object_text
 from tallyspark.operators import ledger as LG
+from tallyspark.operators import orders as O
 from tallyspark.plans import jobs as JB
 from tallyspark.plans import queries as Q
 from tallyspark.session import new_work_dir
@@ -194,3 +195,18 @@ def test_ledger_gaps_match_plain_python(spark, odd_dir):
     ledger = Tables(spark, odd_dir).ledger_events
     assert {tuple(r) for r in LG.ledger_gaps(ledger).collect()} == expected
     assert {tuple(r) for r in LG.ledger_gaps(ledger, chunk_rows=50).collect()} == expected
+
+
+def test_keyed_chains_in_many_rounds_equal_one_round(spark, small_dir):
+    t = Tables(spark, small_dir)
+    work = new_work_dir(spark, "test_keyed_rounds")
+    candidates_path = f"{work}/candidates"
+    LG.ledger_candidates(O.approved_orders_full(t.order_messages)).write.parquet(candidates_path)
+    new = LG.new_ledger_events(spark.read.parquet(candidates_path), t.ledger_events)
+    JB.build_keyed_chains(spark, new, "customer_id", f"{work}/one", f"{work}/w1")
+    JB.build_keyed_chains(spark, new, "customer_id", f"{work}/many", f"{work}/w2", chunk_rows=40)
+    columns = ["customer_id", "chain_position", "event_id", "previous_hash", "event_hash"]
+    one = spark.read.parquet(f"{work}/one").select(*columns)
+    many = spark.read.parquet(f"{work}/many").select(*columns)
+    assert len(spark.read.parquet(f"{work}/many").inputFiles()) > len(spark.read.parquet(f"{work}/one").inputFiles())
+    assert sorted(one.collect()) == sorted(many.collect())
