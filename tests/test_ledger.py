@@ -210,3 +210,11 @@ def test_keyed_chains_in_many_rounds_equal_one_round(spark, small_dir):
     many = spark.read.parquet(f"{work}/many").select(*columns)
     assert len(spark.read.parquet(f"{work}/many").inputFiles()) > len(spark.read.parquet(f"{work}/one").inputFiles())
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_dense_positions_across_many_chunks(spark, odd_dir):
+    ledger = Tables(spark, odd_dir).ledger_events
+    ids = sorted(r["ledger_id"] for r in _ledger_rows(odd_dir))
+    expected = {ledger_id: i + 1 for i, ledger_id in enumerate(ids)}
+    got = {r["ledger_id"]: r["position"] for r in LG.ordered_ledger(ledger, chunk_rows=37).collect()}
+    assert got == expected
