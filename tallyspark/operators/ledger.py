@@ -107,8 +107,17 @@ def first_arrivals(candidates: DataFrame) -> DataFrame:
 
 
 def new_ledger_events(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
-    """First arrivals whose event_id the ledger does not hold yet."""
-    return first_arrivals(candidates).join(ledger.select("event_id"), "event_id", "left_anti")
+    """First arrivals whose event_id the ledger does not hold yet.
+
+    The stored ids are first narrowed to those the batch mentions, with a
+    semi join whose small side is the batch's ids. Adaptive execution turns
+    that into a broadcast when the batch is small, so the ledger is scanned
+    but never shuffled. The batch is then anti-joined against those few hits.
+    ``candidates`` is read twice, so pass a staged (written) table.
+    """
+    firsts = first_arrivals(candidates)
+    stored = ledger.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
+    return firsts.join(stored, "event_id", "left_anti")
 
 
 def ledger_sequence(

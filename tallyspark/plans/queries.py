@@ -355,7 +355,9 @@ def _candidates(t: Tables) -> DataFrame:
 
 def new_ledger_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return LG.new_ledger_events(_candidates(t), t.ledger_events).select("seq", "event_id")
+    staged = new_work_dir(spark, "new_ledger_events") + "/candidates"
+    _candidates(t).write.parquet(staged)
+    return LG.new_ledger_events(spark.read.parquet(staged), t.ledger_events).select("seq", "event_id")
 
 
 def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
