@@ -14,7 +14,7 @@ values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=3) | st.di
 objects = st.dictionaries(keys, values, max_size=8)
 
 
-def reference(obj) -> str:
+def json_module_text(obj) -> str:
     return json.dumps(obj, sort_keys=True, separators=(",", ":"), ensure_ascii=True, allow_nan=True)
 
 
@@ -24,9 +24,9 @@ def test_canonical_text_equals_json_module(obj, indent):
     text = json.dumps(obj, indent=indent)
     ok, _, members = decode_object_text(text)
     assert ok
-    assert "{" + ",".join(m[3] for m in members) + "}" == reference(obj)
+    assert "{" + ",".join(m[3] for m in members) + "}" == json_module_text(obj)
     decoded = _make_batch_decoder((), ())(pa.array([text])).to_pylist()[0]
-    assert decoded["canonical"] == reference(obj)
+    assert decoded["canonical"] == json_module_text(obj)
 
 
 @settings(max_examples=300, deadline=None)
@@ -39,13 +39,13 @@ def test_segments_rebuild_the_annotated_object(obj, reason, status):
     if any(k != k.encode("utf-8", "replace").decode("utf-8") for k in keys_sorted):
         return
     segments = split_fragments(keys_sorted, fragments, split)
-    added = [reference({"rejection_reason": reason})[1:-1], reference({"validation_status": status})[1:-1]]
+    added = [json_module_text({"rejection_reason": reason})[1:-1], json_module_text({"validation_status": status})[1:-1]]
     parts = [segments[0], added[0], segments[1], added[1], segments[2]]
     rebuilt = "{" + ",".join(p for p in parts if p is not None) + "}"
     expected = dict(obj)
     expected["rejection_reason"] = reason
     expected["validation_status"] = status
-    assert rebuilt == reference(expected)
+    assert rebuilt == json_module_text(expected)
 
 
 def test_unreadable_texts():
