@@ -334,7 +334,7 @@ def verify_ledger(audit: DataFrame) -> DataFrame:
     return summary.select(verdict.alias("verdict"), F.col("_first.ledger_id").alias("ledger_id"), F.col("rows").cast("bigint").alias("rows"))
 
 
-# Reference SQL (DuckDB dialect) for the ledger reads and the link check, used by the tests.
+# Reference SQL (DuckDB dialect) for the ledger reads, the link check and id gaps, used by the tests.
 READ_LEDGER_SQL = """
 SELECT ledger_id, event_id, payload, previous_hash, event_hash FROM ledger_events
 """
@@ -354,3 +354,13 @@ SELECT ledger_id, expected_previous_hash, previous_hash FROM (
   FROM ledger_events
 ) WHERE previous_hash IS DISTINCT FROM expected_previous_hash
 """
+
+LEDGER_GAPS_SQL = """
+SELECT after_ledger_id, before_ledger_id, missing_ids, still_linked FROM (
+  SELECT lag(ledger_id) OVER (ORDER BY ledger_id) AS after_ledger_id,
+         ledger_id AS before_ledger_id,
+         ledger_id - lag(ledger_id) OVER (ORDER BY ledger_id) - 1 AS missing_ids,
+         previous_hash IS NOT DISTINCT FROM lag(event_hash) OVER (ORDER BY ledger_id) AS still_linked
+  FROM ledger_events
+) WHERE missing_ids > 0
+"""
