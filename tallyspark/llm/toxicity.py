@@ -23,7 +23,7 @@ from tallyspark.llm.textbytes import Words, slices, text_bytes
 from tallyspark.session import new_work_dir
 
 TRAINING_ROWS = 20_000  # labelled documents that the machine is fitted on, at most
-TERMS = 5_000  # terms that the machine knows, at most
+TERMS = 2_000  # terms that the machine knows, at most
 PREFIXES = (4, 5, 6)
 
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -67,7 +67,7 @@ class FactorizationMachine:
 
 def fit(
     terms: np.ndarray, rows: np.ndarray, places: np.ndarray, labels: np.ndarray,
-    factors: int = 4, steps: int = 300, rate: float = 0.05, shrink: float = 2e-4,
+    factors: int = 4, steps: int = 120, rate: float = 0.1, shrink: float = 2e-4,
 ) -> FactorizationMachine:
     """Fit by full-batch Adam on logistic loss with L2 shrinkage; ``rows, places`` name the terms present."""
     count, share = labels.size, np.clip(labels.mean(), 1e-3, 1 - 1e-3) if labels.size else 1e-3
@@ -118,7 +118,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, training
             toxic = batch.column("toxic").to_numpy()
             for first, last, data, offsets in slices(batch.column("text")):
                 terms, rows = document_terms(data, offsets)
-                order = np.lexsort((rows, terms))
+                order = np.argsort(terms, kind="stable")  # a term's texts stay in order
                 terms, rows = terms[order], rows[order]
                 fresh = np.ones(terms.size, bool)
                 fresh[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
