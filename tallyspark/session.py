@@ -6,6 +6,9 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
+import functools
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,18 +17,26 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs.
 
-    ``spark.checkpoint.dir`` when the cluster names one; otherwise the
-    SparkContext's checkpoint folder, and last the SQL warehouse folder, which
-    is where managed tables live and so is shared as well.
+    ``spark.checkpoint.dir`` when the cluster names one, otherwise the
+    SparkContext's checkpoint folder. A session that runs in one process on one
+    machine may do without both and gets a temporary folder; a cluster may not.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir") + "/_tallyspark_work"
-    return root.rstrip("/")
+    context = spark.sparkContext
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+    )
+    if root:
+        return root.rstrip("/")
+    if re.fullmatch(r"local(\[[^]]*\])?", context.master):
+        return _local_root()
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
+@functools.lru_cache(maxsize=1)
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tallyspark-")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
