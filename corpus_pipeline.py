@@ -33,9 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 200 bytes or more that occur earlier, and documents of which nothing is left dropped."""
-    cut = repeated_spans(spark, docs, keep_first=True).select("doc_id", "text_key", F.col("kept").alias("_kept"))
-    keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
-    joined = keyed.join(cut, ["doc_id", "text_key"], "left")
+    cut = repeated_spans(spark, docs, keep_first=True).select("doc_id", F.col("text_key").alias("_text_key"), F.col("kept").alias("_kept"))
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+    joined = keyed.join(cut, ["doc_id", "_text_key"], "left")
     # A cut may fall inside a character; what is left of it goes.
     text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("�"), F.lit("")))
     left = joined.withColumn("text", text).filter("_kept is null or text <> ''")

@@ -48,6 +48,7 @@ def duplicate_embeddings(
     of another length than most have none in common with them.
     """
     folder = new_work_dir(spark, "embedding-duplicates")
+    vectors = vectors.select("id", "vector", "label")
     sound = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull()
     sound_rows = vectors.filter(sound).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
     classes = sound_rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
@@ -79,7 +80,7 @@ def duplicate_embeddings(
     described = classes.withColumn("label", F.col("label").cast("string")).mapInArrow(
         describe, "id bigint, copies bigint, label string, unit array<double>, near array<int>"
     )
-    listed = described.withColumn("pivot", F.explode("near")).withColumn(
+    listed = described.withColumn("pivot", F.explode(F.array_distinct("near"))).withColumn(
         "list", F.concat_ws("/", F.size("unit"), "pivot", "label")
     )
 
@@ -93,7 +94,7 @@ def duplicate_embeddings(
                 continue
             present = np.zeros((b - a, pivots + 1), np.float32)
             np.put_along_axis(present, near[a:b], 1, 1)
-            before = present[:, : max(0, pivot[a])]
+            before = present[:, : pivot[a]]  # vectors with few pivots share number -1, the last
             own = matrix(units.slice(a, b - a), float)
             linked = (present @ present.T >= min(SHARED, len(set(near[a].tolist())))) & (before @ before.T == 0)
             linked &= own @ own.T >= threshold

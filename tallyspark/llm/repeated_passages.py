@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.blocks import whole_groups
-from tallyspark.llm.textbytes import _BASE, _BASE_INVERSE, _BYTE_VALUES, _MIX, _power, mix, slices, text_bytes
+from tallyspark.llm.textbytes import SLICE_BYTES, _BASE, _BASE_INVERSE, _BYTE_VALUES, _MIX, _power, mix, slices, text_bytes
 from tallyspark.session import new_work_dir
 
 PIECE_BYTES = 1 << 22  # longer texts are anchored in overlapping pieces
@@ -41,8 +41,8 @@ SPAN = "doc_id bigint, text_key bigint, begin bigint, finish bigint"
 
 def pieces(column: pa.Array, length: int):
     """``(row, shift, data, offsets)``: runs of whole texts, or overlapping pieces of one long text."""
-    for first, _, data, offsets in slices(column):
-        if data.size <= PIECE_BYTES:
+    for first, _, data, offsets in slices(column, min(SLICE_BYTES, PIECE_BYTES)):
+        if offsets.size > 2 or data.size <= PIECE_BYTES:
             yield first, 0, data, offsets
             continue
         for a in range(0, data.size - length + 1, PIECE_BYTES - length):

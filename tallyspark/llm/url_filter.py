@@ -33,6 +33,10 @@ adult-video.example.com/watch adult-x.example.org/en/9 xxx-tube.example.net/hot
 spam-links.example.net/en/8 link-farm.example.com/buy spam-farm.example.net/fr/61 seo-farm.example.org/links
 warez-crack.example.com/keygen free-crack.example.net/download payday-loans.example.com/apply fast-loans.example.org/now
 replica-watches.example.net/sale lottery-win.example.com/claim miracle-diet.example.org/order hot-singles.example.com/meet
+online-casino.example.org/en/2 royal-slots.example.net/play free-slots.example.org/spin poker-bets.example.com/join
+discount-pills.example.com/buy cheap-viagra.example.net/order adult-singles.example.org/chat xxx-cam.example.com/live
+banner-ads.example.net/click pop-ads.example.com/track spam-mail.example.org/buy cheap-links.example.net/seo
+fast-payday.example.net/apply free-warez.example.org/download win-lottery.example.net/claim cheap-watches.example.com/sale
 """.split()
 #: The same for ordinary sites.
 WANTED = """
@@ -44,6 +48,11 @@ www.theriver.example.net/fr/250 blog.anthem.example.org/en/633 health.example.co
 www.orchestra.example.com/concerts forum.cycling.example.net/thread/9 thesis.example.org/pdf/7 blog.tionation.example.com/en/88
 www.bookshop.example.net/novels music.example.com/en/502 m.football.example.org/results www.ththeory.example.net/en/91
 maps.example.com/route photos.example.net/album/3 www.charity.example.org/donate blog.ontherun.example.com/es/71
+www.thegazette.example.org/en/7 blog.thornton.example.com/en/115 m.weatherstation.example.net/fr/8 library.example.org/catalogue
+www.school.example.net/courses blog.kitchen.example.org/en/29 theatre.example.com/visit www.history.example.com/article/5
+science.example.net/en/640 forum.photography.example.org/thread/2 docs.example.com/guide/install www.river.example.org/maps
+blog.anderson.example.net/de/33 m.thecity.example.com/news www.cathedral.example.org/concerts recipes.example.com/bread
+example.com example.org example.net www.example.com/ www.example.org/en/ example.net/about
 """.split()
 
 
