@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import sys
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,12 +43,59 @@ _MEMBER_TYPE = pa.struct(
 )
 
 
+def load_json(text: str):
+    """``json.loads`` for text of any depth and numbers of any length.
+
+    The fast decoder gives up on deeply nested text. The standard library's
+    Python version goes as deep as the recursion limit, which no text needs
+    to exceed by more than a few frames for each of its characters.
+    """
+    sys.set_int_max_str_digits(0)
+    try:
+        return json.loads(text)
+    except RecursionError:
+        decoder = json.JSONDecoder()
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 3 * len(text))
+        try:
+            return decoder.decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def canonical_json(value) -> str:
-    """The canonical JSON text of a decoded value."""
-    return _ENCODE(value)
+    """The canonical JSON text of a decoded value of any depth."""
+    try:
+        return _ENCODE(value)
+    except RecursionError:
+        return _deep_text(value)
+
+
+def _deep_text(value) -> str:
+    out, waiting = [], [(False, value)]
+    while waiting:
+        is_text, item = waiting.pop()
+        if is_text:
+            out.append(item)
+        elif isinstance(item, dict) and item:
+            waiting.append((True, "}"))
+            for i, key in enumerate(sorted(item, reverse=True), 1):
+                comma = "" if i == len(item) else ","
+                waiting += [(False, item[key]), (True, comma + _escape(key) + ":")]
+            waiting.append((True, "{"))
+        elif isinstance(item, list) and item:
+            waiting.append((True, "]"))
+            for i in range(len(item) - 1, -1, -1):
+                waiting += [(False, item[i]), (True, "," if i else "")]
+            waiting.append((True, "["))
+        else:
+            out.append(_ENCODE(item))
+    return "".join(out)
 
 
 _escape = json.encoder.encode_basestring_ascii
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def _float_text(value: float) -> str:
@@ -76,29 +125,26 @@ def _describe(value):
     if value is None:
         return "null", None, "null"
     if t is dict:
-        return "object", None, _ENCODE(value)
-    return "array", None, _ENCODE(value)
+        return "object", None, canonical_json(value)
+    return "array", None, canonical_json(value)
 
 
 def _all_finite(value) -> bool:
-    if isinstance(value, float):
-        return math.isfinite(value)
-    if isinstance(value, dict):
-        return all(_all_finite(v) for v in value.values())
-    if isinstance(value, list):
-        return all(_all_finite(v) for v in value)
+    waiting = [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, float) and not math.isfinite(item):
+            return False
+        if isinstance(item, dict):
+            waiting += item.values()
+        elif isinstance(item, list):
+            waiting += item
     return True
 
 
 def _utf8_safe(text: str) -> str:
     """Arrow needs valid UTF-8; lone surrogates from ``\\ud800`` escapes become U+FFFD."""
-    if text.isascii():
-        return text
-    try:
-        text.encode("utf-8")
-        return text
-    except UnicodeEncodeError:
-        return text.encode("utf-8", "replace").decode("utf-8")
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def decode_object_text(text):
@@ -113,8 +159,8 @@ def decode_object_text(text):
     if text is None:
         return False, None, None
     try:
-        obj = json.loads(text)
-    except (ValueError, RecursionError):
+        obj = load_json(text)
+    except ValueError:
         return False, None, None
     if type(obj) is not dict:
         return False, None, None
@@ -142,7 +188,7 @@ def _value_text(value) -> str:
         return "true" if value else "false"
     if value is None:
         return "null"
-    return _ENCODE(value)
+    return canonical_json(value)
 
 
 def split_fragments(keys: list, fragments: list, split: tuple[str, ...]) -> list:
@@ -169,13 +215,12 @@ def _make_batch_decoder(pick: tuple[str, ...], split: tuple[str, ...]):
         readable, finite, canonical = [], [], []
         picked = {key: ([], [], [], []) for key in pick}
         segments, segment_offsets = [], [0]
-        loads = json.loads
         for text in texts.to_pylist():
             obj = None
             if text is not None:
                 try:
-                    obj = loads(text)
-                except (ValueError, RecursionError):
+                    obj = load_json(text)
+                except ValueError:
                     obj = None
             if type(obj) is not dict:
                 readable.append(False)

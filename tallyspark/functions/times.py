@@ -32,5 +32,10 @@ def utc_day(ts: Column) -> Column:
 
 def iso_utc_text(ts: Column) -> Column:
     """ISO-8601 UTC text with microseconds and an explicit +00:00 offset."""
-    wall_clock = F.convert_timezone(None, F.lit("UTC"), ts)
-    return F.concat(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    micros = F.unix_micros(ts)
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    seconds = ((micros - fraction) / F.lit(1_000_000)).cast("decimal(18,6)")
+    # Timestamps without a zone have no daylight-saving gaps, whatever the session's zone.
+    wall_clock = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+    return F.concat(text, F.lit("."), F.lpad(fraction.cast("string"), 6, "0"), F.lit("+00:00"))

@@ -48,7 +48,8 @@ def plan_from_bounds(lo: int, hi: int, rows: int, chunk_rows: int = DEFAULT_CHUN
 
 def chunk_of(column: Column, origin: int, width: int) -> Column:
     """Chunk number of a value for a ``chunk_width`` result."""
-    return F.floor((column - F.lit(origin)) / F.lit(width)).cast("bigint")
+    past = (column - F.lit(origin)).cast("decimal(20,0)")
+    return ((past - F.pmod(past, F.lit(width).cast("decimal(20,0)"))) / F.lit(width)).cast("bigint")
 
 
 def dense_rank_by(
@@ -79,20 +80,6 @@ def dense_rank_by(
     )
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before an Arrow Python step when the scan gives fewer splits.
-
-    Large inputs already have many file splits and pass through unchanged, so
-    this costs a shuffle only where the data is small enough for it to be cheap.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def running_last(
     df: DataFrame,
     key: str,

@@ -31,6 +31,19 @@ def trade_volume_by_asset_day(facts: DataFrame) -> DataFrame:
     timed = facts.filter(F.col("event_timestamp").isNotNull())
     return timed.groupBy(utc_day(F.col("event_timestamp")).alias("day"), F.col("asset")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.try_sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity").cast("double") * F.col("price")).alias("notional"),
+    )
+
+
+def approved_trade_events_by_customer(facts: DataFrame) -> DataFrame:
+    """Approved orders, quantity and notional per customer and UTC day; a quantity beyond 64 bits is null.
+
+    Sums are added up before the shuffle, so the busiest customer costs no more than any other.
+    """
+    timed = facts.filter(F.col("event_timestamp").isNotNull())
+    return timed.groupBy("customer_id", utc_day(F.col("event_timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.try_sum("quantity").alias("quantity"),
         F.sum(F.col("quantity").cast("double") * F.col("price")).alias("notional"),
     )

@@ -37,7 +37,6 @@ from tallyspark.operators.common import (
     chunk_of,
     chunk_width,
     dense_rank_by,
-    spread_for_python,
     with_previous,
 )
 
@@ -55,9 +54,8 @@ def read_ledger(ledger: DataFrame) -> DataFrame:
 def ordered_ledger(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The ledger in chain order with each row's dense 1-based position."""
     rows = ledger.select("ledger_id", "event_id", "previous_hash", "event_hash")
-    return dense_rank_by(rows, "ledger_id", "position", chunk_rows).select(
-        "position", "ledger_id", "event_id", "previous_hash", "event_hash"
-    )
+    ranked = dense_rank_by(rows, "ledger_id", "position", chunk_rows)
+    return ranked.select("position", "ledger_id", "event_id", "previous_hash", "event_hash").orderBy("ledger_id")
 
 
 def ledger_tip(ledger: DataFrame) -> DataFrame:
@@ -90,6 +88,7 @@ def ledger_candidates(approved_full: DataFrame) -> DataFrame:
         field_string("event_id").alias("event_id"),
         field_string("event_type").alias("event_type"),
         field_string("source_network").alias("source_network"),
+        field_string("trade_id").alias("trade_id"),
         field_string("customer_id").alias("customer_id"),
         field_string("rejection_reason").alias("rejection_reason"),
         "payload",
@@ -207,6 +206,23 @@ def merge_tips(tips: DataFrame | None, newer: DataFrame, key_col: str) -> DataFr
     return best.select(key_col, F.col("_t.tip_hash").alias("tip_hash"), F.col("_t.tip_position").alias("tip_position"))
 
 
+def trade_bucket(trade_id: Column, buckets: int) -> Column:
+    """The hash bucket of a trade: the first 32 bits of its id's SHA-256, modulo ``buckets``."""
+    return F.pmod(F.conv(F.substring(F.sha2(trade_id, 256), 1, 8), 16, 10).cast("bigint"), F.lit(buckets)).cast("bigint")
+
+
+def broken_chain_rows(chains: DataFrame, key_col: str) -> DataFrame:
+    """Rows of stored chains (with ``payload``) whose position, link or hash is wrong."""
+    w = Window.partitionBy(key_col).orderBy("chain_position")
+    rows = chains.withColumns({"_hash": F.lag("event_hash").over(w), "_position": F.row_number().over(w)})
+    right = (
+        (F.col("chain_position") == F.col("_position"))
+        & F.col("previous_hash").eqNullSafe(F.col("_hash"))
+        & F.col("event_hash").eqNullSafe(expected_hash(F.col("previous_hash"), F.col("payload")))
+    )
+    return rows.filter(~right).select(key_col, "chain_position")
+
+
 def ledger_rows(folded: DataFrame) -> DataFrame:
     """Folded single-chain rows in ledger form: the chain position is the ledger_id."""
     return folded.select(
@@ -227,7 +243,7 @@ def ledger_rows(folded: DataFrame) -> DataFrame:
 
 def canonical_payloads(ledger: DataFrame) -> DataFrame:
     """Ledger rows with ``canonical_payload``: the stored payload re-written canonically."""
-    decoded = with_decoded_json(spread_for_python(ledger), "payload", "_d")
+    decoded = with_decoded_json(ledger, "payload", "_d")
     return decoded.withColumn(
         "canonical_payload", F.col("_d.canonical")
     ).drop("_d")
@@ -243,35 +259,27 @@ def expected_hash(previous_hash: Column, canonical: Column) -> Column:
     )
 
 
+def with_expected_links(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Ledger rows with ``expected_previous_hash``, the hash stored in the row before, and ``link_ok``."""
+    linked = with_previous(rows, "ledger_id", ["event_hash"], chunk_rows)
+    linked = linked.withColumnRenamed("prev_event_hash", "expected_previous_hash")
+    return linked.withColumn("link_ok", F.col("previous_hash").eqNullSafe(F.col("expected_previous_hash")))
+
+
 def audit_rows(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Every ledger row with its expected previous hash and expected hash, in one pass.
+    """Every ledger row with its expected previous hash and expected hash.
 
-    Links are checked within ``ledger_id`` chunks; a table of one row per
-    chunk (bounded by the chunk count, so safe to broadcast) carries each
-    chunk's last stored hash to the next chunk's first row.
+    A row's hash depends on that row alone, so it is worked out where the payload
+    is read; only ids and hashes are shuffled to find each row's predecessor.
     """
-    base = ledger.select("ledger_id", "event_id", "payload", "previous_hash", "event_hash")
-    origin, width, _ = chunk_width(base, "ledger_id", chunk_rows)
-    rows = canonical_payloads(base).withColumn("_chunk", chunk_of(F.col("ledger_id"), origin, width))
-    w = Window.partitionBy("_chunk").orderBy("ledger_id")
-    within = rows.withColumn("_prev", F.lag("event_hash").over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    carry = (
-        base.withColumn("_chunk", chunk_of(F.col("ledger_id"), origin, width))
-        .groupBy("_chunk")
-        .agg(F.max_by("event_hash", "ledger_id").alias("_last"))
-        .select("_chunk", F.lag("_last").over(Window.orderBy("_chunk")).alias("_carry"))
-    )
-    joined = within.join(F.broadcast(carry), "_chunk")
-    expected_previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    out = joined.select(
+    hashed = canonical_payloads(ledger.select("ledger_id", "event_id", "payload", "previous_hash", "event_hash")).select(
         "ledger_id",
         "event_id",
         "previous_hash",
         "event_hash",
-        expected_previous.alias("expected_previous_hash"),
         expected_hash(F.col("previous_hash"), F.col("canonical_payload")).alias("expected_hash"),
     )
-    return out.withColumn("link_ok", F.col("previous_hash").eqNullSafe(F.col("expected_previous_hash"))).withColumn(
+    return with_expected_links(hashed, chunk_rows).withColumn(
         "hash_ok", F.coalesce(F.col("expected_hash") == F.col("event_hash"), F.lit(False))
     )
 
@@ -318,6 +326,17 @@ def first_violation(audit: DataFrame) -> DataFrame:
     return _violations(audit).orderBy("ledger_id").limit(1)
 
 
+def failures(audit: DataFrame) -> DataFrame:
+    """Every link and hash failure: ``ledger_id, violation, expected, actual``; a row may fail both checks."""
+    links = audit.filter(~F.col("link_ok")).select(
+        "ledger_id", F.lit(S.CHAIN_BROKEN).alias("violation"), F.col("expected_previous_hash").alias("expected"), F.col("previous_hash").alias("actual")
+    )
+    hashes = audit.filter(~F.col("hash_ok")).select(
+        "ledger_id", F.lit(S.HASH_MISMATCH).alias("violation"), F.col("expected_hash").alias("expected"), F.col("event_hash").alias("actual")
+    )
+    return links.unionByName(hashes)
+
+
 def verify_ledger(audit: DataFrame) -> DataFrame:
     """One verdict row: EMPTY, CHAIN_VALID, or the first CHAIN_BROKEN / HASH_MISMATCH."""
     failing = ~F.col("link_ok") | ~F.col("hash_ok")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyspark import schemas as S
 from tallyspark.functions.jsoncodec import object_with, string_fragment, string_value, with_decoded_json
 from tallyspark.functions.times import iso_utc_text, parse_instant
-from tallyspark.operators.common import spread_for_python, with_share
+from tallyspark.operators.common import with_share
 
 ORDER_FIELDS = (
     "event_id",
@@ -48,13 +48,17 @@ ANNOTATION_KEYS = ("rejection_reason", "validation_status")
 REQUIRED_STRINGS = ("trade_id", "customer_id", "asset")
 OPTIONAL_STRINGS = ("event_id", "event_type", "source_network", "currency", "event_timestamp")
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)[+-]?(nan|inf|infinity)$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(?i)[+-]?(inf|infinity)\z"
+_NAN_TEXT = r"^(?i)[+-]?nan\z"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``readable``, ``finite``, the ``canonical`` body, its fields ``f`` and ``segments``."""
-    decoded = with_decoded_json(spread_for_python(messages), "msg_value", "_decoded", ORDER_PICK, ANNOTATION_KEYS)
+    """Messages with ``readable``, ``finite``, the ``canonical`` body, its fields ``f`` and ``segments``.
+
+    Each input split is decoded by one task; repartition ``messages`` first if they lie in fewer files than cores.
+    """
+    decoded = with_decoded_json(messages, "msg_value", "_decoded", ORDER_PICK, ANNOTATION_KEYS)
     return decoded.select(
         *messages.columns,
         F.col("_decoded.readable").alias("readable"),
@@ -91,6 +95,7 @@ def coerced_price(field: Column) -> Column:
     return (
         F.when(kind.isin("integer", "float"), text.try_cast("double"))
         .when(kind == "boolean", F.when(text == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when((kind == "string") & text.rlike(_NAN_TEXT), F.lit(float("nan")))
         .when((kind == "string") & text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
@@ -80,3 +80,31 @@ def search(index: DataFrame, documents: DataFrame, query: str, top_k: int = 20)
     )
     best = scored.orderBy(F.desc("matched_terms"), F.desc("score"), "source", "doc_key").limit(top_k)
     return best.join(documents, ["source", "doc_key"]).orderBy(F.desc("matched_terms"), F.desc("score"))
+
+
+def asked_words(text) -> F.Column:
+    """The distinct words of a text: runs of ASCII letters, digits, ``-`` and ``_``, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z0-9_-]+"), F.lit(0)), F.lower))
+
+
+def searchable(rows: DataFrame, source: str, key: str, values: list) -> DataFrame:
+    """``source, doc_id, words`` of rows that are found by ``values``."""
+    return rows.select(F.lit(source).alias("source"), F.col(key).alias("doc_id"), asked_words(F.concat_ws(" ", *values)).alias("words"))
+
+
+def answer_questions(questions: DataFrame, documents: DataFrame, top_k: int = 10) -> DataFrame:
+    """The ``top_k`` documents for each question: ``question_id, rank, source, doc_id, score``.
+
+    A word in ``d`` of ``N`` documents weighs ``ln(N / d)``; a document scores the
+    weights of the words it shares with the question. Only words that are asked for
+    leave the scan. ``documents`` is read twice, so pass a written table.
+    """
+    asked = questions.select("question_id", F.explode(asked_words(F.col("question"))).alias("word"))
+    hits = documents.select("source", "doc_id", F.explode("words").alias("word")).join(asked.select("word").distinct(), "word")
+    total = documents.count()
+    weights = hits.groupBy("word").agg(F.log(F.lit(float(total)) / F.count(F.lit(1))).alias("_weight"))
+    shared = asked.join(weights, "word").join(hits, "word")
+    scored = shared.groupBy("question_id", "source", "doc_id").agg(F.round(F.sum("_weight"), 6).alias("score"))
+    best = Window.partitionBy("question_id").orderBy(F.desc("score"), "source", "doc_id")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top_k)
+    return ranked.select("question_id", "rank", "source", "doc_id", "score")

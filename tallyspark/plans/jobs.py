@@ -17,6 +17,7 @@ from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, chunk_width
+from tallyspark.session import has_data_files
 from tallyspark.sources.ledger_store import LedgerStore
 
 ROUTED_COLUMNS = S.ROUTED_ORDERS.fieldNames()
@@ -81,17 +82,18 @@ def append_approved_orders(
 ) -> int:
     """Validate messages and append every new approved order to the ledger store.
 
-    Steps: decode and validate once, staging the ledger candidates; write the
-    ineligible ones (no envelope strings or a non-finite number) to
+    Steps: write unreadable messages to ``work_dir/unreadable``; decode and
+    validate, staging the ledger candidates; write the ineligible ones (no envelope strings or a non-finite number) to
     ``work_dir/quarantine``; keep first arrivals not yet stored; extend the
     chain from the stored tip in seq-range rounds. Returns the highest
     ledger_id before the append, so callers can read back what was added.
     A rerun appends nothing, because stored event ids are skipped.
     """
+    OR.quarantined_orders(messages).write.mode("overwrite").parquet(f"{work_dir}/unreadable")
     candidates_path = f"{work_dir}/candidates"
     LG.ledger_candidates(OR.approved_orders_full(messages, allowed)).write.mode("overwrite").parquet(candidates_path)
     candidates = spark.read.parquet(candidates_path)
-    candidates.filter(~F.col("eligible")).write.mode("append").parquet(f"{work_dir}/quarantine")
+    candidates.filter(~F.col("eligible")).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     return append_candidates(spark, candidates, store, work_dir, chunk_rows)
 
 
@@ -168,6 +170,23 @@ def build_keyed_chains(
     LG.build_chains(spark, rows, key_col, write_round, plan, after_round=after_round, stage_dir=f"{work_dir}/chain_rounds")
 
 
+def extend_bucket_chains(spark: SparkSession, candidates: DataFrame, ledger: DataFrame, out_path: str, buckets: int) -> None:
+    """Append new first arrivals to parallel hash chains, one for each bucket of trade ids.
+
+    All chains fold in one pass over sorted rows. Events that ``ledger`` or the
+    chains hold are skipped, so running a batch again adds nothing.
+    """
+    tips, known = None, ledger.select("event_id")
+    if has_data_files(spark, out_path):
+        stored = spark.read.parquet(out_path)
+        known = known.unionByName(stored.select("event_id"))
+        last = F.max_by(F.struct(F.col("event_hash").alias("tip_hash"), F.col("chain_position").alias("tip_position")), "chain_position")
+        tips = stored.groupBy("bucket").agg(last.alias("_tip")).select("bucket", "_tip.*")
+    new = LG.new_ledger_events(candidates, known).withColumn("bucket", LG.trade_bucket(F.col("trade_id"), buckets))
+    folded = LG.fold_round(new.select("bucket", "seq", "event_id", "trade_id", "payload"), "bucket", tips)
+    folded.write.mode("append").parquet(out_path)
+
+
 def load_analytics(
     spark: SparkSession,
     messages: DataFrame,

@@ -20,7 +20,9 @@ from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators import reports as RP
 from tallyspark.operators import search as SR
+from tallyspark.operators import topic_log as TL
 from tallyspark.operators.common import chunk_width, plan_from_bounds
+from tallyspark.functions.jsoncodec import string_value, with_decoded_json
 from tallyspark.functions.times import parse_instant
 from tallyspark.plans import jobs as JB
 from tallyspark.session import new_work_dir
@@ -61,7 +63,12 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return OR.decode_events(Tables(spark, data_dir).order_messages)
+    """Decoded messages, written once, with the unreadable ones as a table of their own."""
+    work = new_work_dir(spark, "decode_events")
+    OR.decode_events(Tables(spark, data_dir).order_messages).write.parquet(f"{work}/decoded")
+    decoded = spark.read.parquet(f"{work}/decoded")
+    decoded.filter(~F.col("readable")).write.parquet(f"{work}/quarantine")
+    return decoded
 
 
 def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +121,14 @@ def intake_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "route", "reason")
 
 
+def intake_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log of all four topics, written once in a folder for each route; quarantined rows keep their text."""
+    out = new_work_dir(spark, "intake_topic_log")
+    messages = spark.read.schema(S.ORDER_MESSAGES).parquet(table_path(data_dir, "topic_messages"))
+    TL.route_topic_log(messages).write.partitionBy("route").parquet(out)
+    return spark.read.parquet(out).select("seq", "topic", "route", "reason", "failed_fields")
+
+
 def rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return OR.rejection_profile(Tables(spark, data_dir).order_messages)
 
@@ -151,8 +166,6 @@ def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time text of orders and the three feeds as instants, with a parsed flag."""
-    from tallyspark.functions.times import parse_instant
-
     t = Tables(spark, data_dir)
     decoded = OR.decode_messages(t.order_messages).filter(F.col("readable"))
     ts_member = F.col("f")["event_timestamp"]
@@ -270,9 +283,25 @@ def trade_volume_by_asset_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.trade_volume_by_asset_day(FA.trade_facts(OR.approved_orders_full(Tables(spark, data_dir).order_messages)))
 
 
+def approved_trade_events_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = FA.trade_facts(OR.approved_orders_full(Tables(spark, data_dir).order_messages))
+    return FA.approved_trade_events_by_customer(facts)
+
+
 # ------------------------------------------------------------------ reports
 
 
+def stuck_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pending trade, the stages it lacks and how long nothing has arrived for it."""
+    t = Tables(spark, data_dir)
+    staged = new_work_dir(spark, "stuck_trades") + "/approved"
+    OR.approved_orders_full(t.order_messages).select("seq", "event_id", "trade_id", "broker_ts").write.parquet(staged)
+    approved = spark.read.parquet(staged)
+    events = LC.lifecycle_events(approved, t.executions, t.settlements, t.custody_movements)
+    feeds = {"order": approved, "execution": t.executions, "settlement": t.settlements, "custody": t.custody_movements}
+    return RP.stuck_trades(RC.reconcile_trades(events), feeds)
+
+
 def _conformance(t: Tables) -> DataFrame:
     """The as-of match, with its time chunks sized from the executions' own timestamps."""
     micros = F.unix_micros(parse_instant(F.col("execution_timestamp")))
@@ -330,7 +359,8 @@ def canonicalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LG.check_links(LG.audit_rows(Tables(spark, data_dir).ledger_events))
+    rows = Tables(spark, data_dir).ledger_events.select("ledger_id", "previous_hash", "event_hash")
+    return LG.check_links(LG.with_expected_links(rows))
 
 
 def check_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +376,12 @@ def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LG.verify_ledger(LG.audit_rows(Tables(spark, data_dir).ledger_events))
+    """One verdict row; the audited rows and every failure are written as tables first."""
+    work = new_work_dir(spark, "verify_ledger")
+    LG.audit_rows(Tables(spark, data_dir).ledger_events).write.parquet(f"{work}/audit")
+    audit = spark.read.parquet(f"{work}/audit")
+    LG.failures(audit).write.parquet(f"{work}/failures")
+    return LG.verify_ledger(audit)
 
 
 def _candidates(t: Tables) -> DataFrame:
@@ -433,6 +468,30 @@ def keyed_chain_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chain_bucket_tips(spark: SparkSession, data_dir: str, buckets: int = 1024) -> DataFrame:
+    """New approved orders recorded in parallel chains by trade bucket: each chain's length and tip.
+
+    Unreadable and ineligible messages are quarantined, the batch is sent twice and
+    counts once, and every stored chain is verified.
+    """
+    t = Tables(spark, data_dir)
+    work = new_work_dir(spark, "chain_bucket_tips")
+    OR.quarantined_orders(t.order_messages).write.parquet(f"{work}/unreadable")
+    _candidates(t).write.parquet(f"{work}/candidates")
+    candidates = spark.read.parquet(f"{work}/candidates")
+    candidates.filter(~F.col("eligible")).write.parquet(f"{work}/quarantine")
+    for _ in range(2):
+        JB.extend_bucket_chains(spark, candidates, t.ledger_events, f"{work}/chains", buckets)
+    chains = spark.read.parquet(f"{work}/chains")
+    if not LG.broken_chain_rows(chains, "bucket").isEmpty():
+        raise ValueError(f"a chain under {work}/chains does not verify")
+    return chains.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("chain_length"),
+        F.max("seq").alias("tip_seq"),
+        F.max_by("event_hash", "chain_position").alias("tip_hash"),
+    )
+
+
 # ------------------------------------------------------------------ search
 
 
@@ -445,6 +504,25 @@ def investigation_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return SR.posting_index(_documents(Tables(spark, data_dir)))
 
 
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the folder's ``questions``, the ten events that match its words and ids best."""
+    t = Tables(spark, data_dir)
+    staged = new_work_dir(spark, "answer_questions") + "/documents"
+    names = ("event_id", "trade_id", "customer_id", "asset", "side")
+    ledger = with_decoded_json(t.ledger_events.select("ledger_id", "payload"), "payload", "_d", names)
+    parts = [
+        SR.searchable(OR.approved_orders_full(t.order_messages), S.TOPIC_APPROVED, "seq", [OR.field_string(n) for n in names]),
+        SR.searchable(ledger, "ledger", "ledger_id", [string_value(F.col("_d.picked")[n]) for n in names]),
+    ]
+    keys = ("event_id", "trade_id", "execution_id", "settlement_id", "custody_event_id", "asset", "status", "reason")
+    for feed, topic in ((t.executions, S.TOPIC_EXECUTIONS), (t.settlements, S.TOPIC_SETTLEMENTS), (t.custody_movements, S.TOPIC_CUSTODY)):
+        parts.append(SR.searchable(feed, topic, "seq", [F.col(c) for c in keys if c in feed.columns]))
+    for part in parts:
+        part.write.mode("append").parquet(staged)
+    questions = spark.read.parquet(table_path(data_dir, "questions"))
+    return SR.answer_questions(questions, spark.read.parquet(staged))
+
+
 def search_events(spark: SparkSession, data_dir: str, query: str, top_k: int = 20) -> DataFrame:
     """The events that best match a free-text query (ids, statuses, reasons, assets)."""
     t = Tables(spark, data_dir)
