@@ -86,24 +86,20 @@ def running_last(
     order_cols: list[str],
     value: Column,
     out: str,
-    chunk: Column | None = None,
+    chunk: Column,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` up to each row, per ``key`` in ``order_cols`` order.
 
-    With ``chunk`` the scan is two-level: a running window per (key, chunk)
-    and, for rows whose chunk has no value yet, the last value of the key's
-    earlier chunks from a one-row-per-chunk summary. A hot key is then
-    spread over as many tasks as it has chunks.
+    The scan is two-level: a running window per (key, ``chunk``) and, for rows
+    whose chunk has no value yet, the last value of the key's earlier chunks
+    from a one-row-per-chunk summary. A hot key is spread over as many tasks
+    as it has chunks.
     """
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    if chunk is None:
-        w = Window.partitionBy(key).orderBy(*order_cols).rowsBetween(*upto)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
     chunked = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols).rowsBetween(*upto)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = chunked.withColumn(out, F.last(value, ignorenulls=True).over(w))
     ordering = F.struct(*[F.col(c) for c in order_cols])
-    summary = chunked.groupBy(key, "_chunk").agg(F.max_by(value, F.when(value.isNotNull(), ordering)).alias("_v"))
+    summary = running.groupBy(key, "_chunk").agg(F.max_by(out, ordering).alias("_v"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = summary.select(key, "_chunk", F.last("_v", ignorenulls=True).over(before).alias("_prior"))
     joined = running.join(prior, [key, "_chunk"], "left")

@@ -153,73 +153,79 @@ def trades_without_order(events: DataFrame) -> DataFrame:
     return agg.filter(~F.col("_has_order")).select("trade_id", "first_topic", "first_seq", "events")
 
 
+def trade_key(trade_id: Column) -> Column:
+    """A text for each trade id that is never null, so that joins also match events without an id."""
+    return F.coalesce(F.concat(F.lit("="), trade_id), F.lit(""))
+
+
+# A trade's state as far as results need it; statuses are structs, so that a null status differs from none.
+_STATE = ("_order", "_execution", "_settlement", "_custody")
+
+
 def _running(window) -> list[Column]:
+    status = F.struct("status")
     return [
-        F.bool_or(_is(S.TOPIC_APPROVED)).over(window).alias("_o"),
-        F.bool_or(_is(S.TOPIC_EXECUTIONS)).over(window).alias("_e"),
-        F.last(F.when(_is(S.TOPIC_SETTLEMENTS), _outcome()), ignorenulls=True).over(window).alias("_s"),
-        F.last(F.when(_is(S.TOPIC_CUSTODY), _outcome()), ignorenulls=True).over(window).alias("_c"),
+        F.bool_or(_is(S.TOPIC_APPROVED)).over(window).alias("_order"),
+        F.bool_or(_is(S.TOPIC_EXECUTIONS)).over(window).alias("_execution"),
+        F.last(F.when(_is(S.TOPIC_SETTLEMENTS), status), ignorenulls=True).over(window).alias("_settlement"),
+        F.last(F.when(_is(S.TOPIC_CUSTODY), status), ignorenulls=True).over(window).alias("_custody"),
     ]
 
 
-def _history_result(df: DataFrame) -> DataFrame:
-    complete, status = classify(F.col("_o"), F.col("_e"), F.col("_s.status"), F.col("_c.status"))
-    return df.select(
-        "seq",
-        "trade_id",
-        F.col("_o").alias("has_approved_order"),
-        F.col("_e").alias("has_execution"),
-        F.col("_s.status").alias("settlement_status"),
-        F.col("_c.status").alias("custody_status"),
-        complete.alias("is_complete"),
-        status.alias("reconciliation_status"),
-    )
+def latest_results(results: DataFrame) -> DataFrame:
+    """Per ``trade_key``, the result with the highest seq: the state from which later events go on."""
+    last = F.max_by(F.struct(*RESULT_COLUMNS), "seq").alias("_last")
+    return results.groupBy(trade_key(F.col("trade_id")).alias("trade_key")).agg(last).select("trade_key", "_last.*")
 
 
 def reconciliation_history(
-    events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, seq_plan: tuple[int, int, int] | None = None
+    events: DataFrame,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    seq_plan: tuple[int, int, int] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """One result per event from the trade's state after that event, with its seq.
 
-    With more than one chunk the scan is two-level: a running window within
-    each (trade, chunk), plus the state of the trade's earlier chunks from a
-    per-chunk summary. Results equal a single running window per trade.
+    The scan is two-level: a running window within each (trade, seq chunk), plus
+    the state of the trade's earlier chunks from a summary of one row per chunk.
+    ``earlier`` holds the ``latest_results`` of events before these.
     ``seq_plan`` (from ``chunk_width``) may be sized from the raw topics so
     that planning does not evaluate ``events`` an extra time.
     """
-    ev = events.select("seq", "trade_id", "topic", "status", "reason")
-    origin, width, chunks = seq_plan if seq_plan is not None else chunk_width(ev, "seq", chunk_rows)
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    if chunks == 1:
-        w = Window.partitionBy("trade_id").orderBy("seq").rowsBetween(*upto)
-        return _history_result(ev.select("seq", "trade_id", *_running(w)))
-    ev = ev.withColumn("_chunk", chunk_of(F.col("seq"), origin, width))
-    w = Window.partitionBy("trade_id", "_chunk").orderBy("seq").rowsBetween(*upto)
-    running = ev.select("seq", "trade_id", "_chunk", *_running(w))
-    summary = ev.groupBy("trade_id", "_chunk").agg(
-        F.bool_or(_is(S.TOPIC_APPROVED)).alias("_o"),
-        F.bool_or(_is(S.TOPIC_EXECUTIONS)).alias("_e"),
-        F.max_by(_outcome(), F.when(_is(S.TOPIC_SETTLEMENTS), F.col("seq"))).alias("_s"),
-        F.max_by(_outcome(), F.when(_is(S.TOPIC_CUSTODY), F.col("seq"))).alias("_c"),
-    )
-    before = Window.partitionBy("trade_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    origin, width, _ = seq_plan if seq_plan is not None else chunk_width(events, "seq", chunk_rows)
+    chunk = F.coalesce(chunk_of(F.col("seq"), origin, width), F.lit(0))
+    keyed = events.select("seq", trade_key(F.col("trade_id")).alias("_key"), chunk.alias("_chunk"), "topic", "status")
+    upto = Window.partitionBy("_key", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = keyed.select("seq", "_key", "_chunk", *_running(upto))
+    summary = running.groupBy("_key", "_chunk").agg(F.max_by(F.struct(*_STATE), "seq").alias("_last")).select("_key", "_chunk", "_last.*")
+    if earlier is not None:
+        stored = earlier.select(
+            F.col("trade_key").alias("_key"),
+            F.lit(-1).cast("bigint").alias("_chunk"),
+            F.col("has_approved_order").alias("_order"),
+            F.col("has_execution").alias("_execution"),
+            F.struct(F.col("settlement_status").alias("status")).alias("_settlement"),
+            F.struct(F.col("custody_status").alias("status")).alias("_custody"),
+        )
+        summary = stored.unionByName(summary)
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = summary.select(
-        "trade_id",
+        "_key",
         "_chunk",
-        F.bool_or("_o").over(before).alias("_po"),
-        F.bool_or("_e").over(before).alias("_pe"),
-        F.last("_s", ignorenulls=True).over(before).alias("_ps"),
-        F.last("_c", ignorenulls=True).over(before).alias("_pc"),
+        F.bool_or("_order").over(before).alias("_order_before"),
+        F.bool_or("_execution").over(before).alias("_execution_before"),
+        F.last("_settlement", ignorenulls=True).over(before).alias("_settlement_before"),
+        F.last("_custody", ignorenulls=True).over(before).alias("_custody_before"),
     )
-    merged = running.join(prior, ["trade_id", "_chunk"], "left").select(
+    state = running.join(prior, ["_key", "_chunk"]).select(
         "seq",
-        "trade_id",
-        (F.col("_o") | F.coalesce(F.col("_po"), F.lit(False))).alias("_o"),
-        (F.col("_e") | F.coalesce(F.col("_pe"), F.lit(False))).alias("_e"),
-        F.coalesce(F.col("_s"), F.col("_ps")).alias("_s"),
-        F.coalesce(F.col("_c"), F.col("_pc")).alias("_c"),
+        F.when(F.col("_key") != "", F.expr("substring(_key, 2)")).alias("trade_id"),
+        (F.col("_order") | F.coalesce("_order_before", F.lit(False))).alias("has_approved_order"),
+        (F.col("_execution") | F.coalesce("_execution_before", F.lit(False))).alias("has_execution"),
+        F.coalesce("_settlement", "_settlement_before")["status"].alias("settlement_status"),
+        F.coalesce("_custody", "_custody_before")["status"].alias("custody_status"),
     )
-    return _history_result(merged)
+    return with_classification(state).select("seq", *RESULT_COLUMNS)
 
 
 def status_reversals(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -56,3 +56,21 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if files.next().getPath().getName().endswith(".parquet"):
             return True
     return False
+
+
+def write_once(df: DataFrame, folder: str, name: str) -> None:
+    """Write ``df`` as ``folder/name``, whole or not at all; a table that is there stays as it is.
+
+    The rows are written aside and moved in place when complete, so a job that is
+    tried again neither repeats rows nor leaves some behind. Needs a file system that
+    renames folders at once, as HDFS does.
+    """
+    spark = df.sparkSession
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target, attempt = make(f"{folder}/{name}"), f"{folder}/_attempts/{uuid.uuid4().hex}"
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    df.write.parquet(attempt)
+    if not fs.rename(make(attempt), target):
+        raise OSError(f"could not move {attempt} to {folder}/{name}")

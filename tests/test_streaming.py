@@ -37,7 +37,7 @@ def test_reconciler_stream_survives_restart_and_equals_batch(spark):
     for part in (rows[:half], rows[half:]):
         _release(spark, part, source)
         _run(SJ.start_reconciliation(SS.lifecycle_file_stream(spark, source), out, checkpoint, available_now=True))
-    streamed = spark.read.schema(SJ.RESULT_SCHEMA).parquet(out)
+    streamed = SJ.read_results(spark, out)
     batch = R.reconciliation_history(spark.createDataFrame(rows, EVENT_SCHEMA))
     assert streamed.count() == len(rows)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
