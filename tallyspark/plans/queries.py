@@ -302,22 +302,28 @@ def stuck_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.stuck_trades(RC.reconcile_trades(events), feeds)
 
 
-def _conformance(t: Tables) -> DataFrame:
-    """The as-of match, with its time chunks sized from the executions' own timestamps."""
+def _conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The as-of match, with its time chunks sized from the executions' own timestamps.
+
+    The order fields it needs are written once, as the match reads them twice.
+    """
+    t = Tables(spark, data_dir)
+    staged = new_work_dir(spark, "execution_conformance") + "/approved"
+    fields = [F.col("f")[name].alias(name) for name in ("trade_id", "event_timestamp", "asset", "quantity", "price")]
+    OR.approved_orders_full(t.order_messages).select("seq", F.struct(*fields).alias("f")).write.parquet(staged)
     micros = F.unix_micros(parse_instant(F.col("execution_timestamp")))
     bounds = t.executions.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     rows = t.order_messages.count() + t.executions.count()
     plan = (0, 1, 1) if bounds["lo"] is None else plan_from_bounds(int(bounds["lo"]), int(bounds["hi"]), rows)
-    return RP.execution_conformance(OR.approved_orders_full(t.order_messages), t.executions, time_plan=plan)
+    return RP.execution_conformance(spark.read.parquet(staged), t.executions, time_plan=plan)
 
 
 def execution_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return _conformance(t).drop("asset")
+    return _conformance(spark, data_dir).drop("asset")
 
 
 def slippage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.slippage_quantiles(_conformance(Tables(spark, data_dir)))
+    return RP.slippage_quantiles(_conformance(spark, data_dir))
 
 
 def trade_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 from test_reconciliation import EVENT_SCHEMA, SEQUENCES
 
+from tallyspark import schemas as S
 from tallyspark.operators import reconciliation as R
 from tallyspark.session import new_work_dir
 from tallyspark.streaming import jobs as SJ
@@ -54,3 +55,20 @@ def test_trade_status_stream_equals_final_state(spark):
     current = SJ.current_trade_status(spark, log)
     final = R.reconcile_trades(spark.createDataFrame(rows, EVENT_SCHEMA))
     assert current.exceptAll(final).count() == 0 and final.exceptAll(current).count() == 0
+
+
+def test_batches_tried_again_change_nothing_and_states_outlive_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(SJ, "FULL_STATE_BATCHES", 2)
+    # Made up for the test: one trade has most events, and some events have no trade id.
+    rows = _rows() + [(1000 + i, S.TOPIC_SETTLEMENTS, "T0", f"hot{i}", None, None, ("SETTLED", "FAILED")[i % 2], None) for i in range(50)]
+    rows += [(2000, S.TOPIC_CUSTODY, None, "x1", None, None, "BLOCKED", None), (2010, S.TOPIC_EXECUTIONS, None, "x2", None, None, None, None)]
+    rows += [(3000 + i, S.TOPIC_EXECUTIONS, f"T{i}", f"late{i}", None, None, None, None) for i in range(len(SEQUENCES))]
+    work = new_work_dir(spark, "test_reconcile_batches")
+    parts = [rows[:9], rows[9:40], rows[40:-12], rows[-12:-10], rows[-10:-5], rows[-5:]]
+    for number, part in enumerate(parts):
+        for _ in range(2):
+            SJ.reconcile_batch(spark.createDataFrame(part, EVENT_SCHEMA), number, f"{work}/results", f"{work}/states")
+    got = SJ.read_results(spark, f"{work}/results")
+    expected = R.reconciliation_history(spark.createDataFrame(rows, EVENT_SCHEMA), chunk_rows=7)
+    assert got.count() == len(rows)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
