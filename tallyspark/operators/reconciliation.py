@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
+from tallyspark.functions.times import utc_day
 from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, chunk_of, chunk_width
 
 RESULT_COLUMNS = S.RECONCILIATION_RESULTS.fieldNames()
@@ -228,6 +229,27 @@ def reconciliation_history(
     return with_classification(state).select("seq", *RESULT_COLUMNS)
 
 
+def trade_status_by_day(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How many trades stood in each status at the end of each UTC day on which events arrived.
+
+    ``arrivals`` has the ``seq`` and ``broker_ts`` of every event. Each trade adds one to
+    the status it enters on a day and takes one from the status it leaves, so only
+    daily sums are added up over time.
+    """
+    days = arrivals.groupBy("seq").agg(F.max(utc_day(F.col("broker_ts"))).alias("day"))
+    last = F.max(F.struct("seq", "reconciliation_status")).alias("_last")
+    daily = history.select("seq", "trade_id", "reconciliation_status").join(days, "seq").groupBy("trade_id", "day").agg(last)
+    by_day = Window.partitionBy("trade_id").orderBy("day")
+    now = daily.withColumn("_now", F.max("_last").over(by_day)["reconciliation_status"])
+    moved = now.withColumn("_before", F.lag("_now").over(by_day))
+    statuses = (S.CONSISTENT, S.SETTLEMENT_FAILED, S.CUSTODY_BLOCKED, S.PENDING)
+    changes = [F.count_if(F.col("_now") == s) - F.count_if(F.col("_before") == s) for s in statuses]
+    # One row for each day is left here, so a window over all of them is small.
+    sums = moved.groupBy("day").agg(*[change.alias(s) for change, s in zip(changes, statuses)])
+    standing = [F.struct(F.lit(s).alias("reconciliation_status"), F.sum(s).over(Window.orderBy("day")).alias("trades")) for s in statuses]
+    return sums.select("day", F.array(*standing).alias("_all")).select("day", F.inline("_all")).filter("trades > 0")
+
+
 def status_reversals(history: DataFrame) -> DataFrame:
     """Trades reconciled as CONSISTENT that later left that status."""
     first_consistent = history.filter(F.col("reconciliation_status") == S.CONSISTENT).groupBy("trade_id").agg(

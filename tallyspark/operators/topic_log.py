@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
-from tallyspark.functions.jsoncodec import with_decoded_json
+from tallyspark.functions.jsoncodec import string_value, with_decoded_json
+from tallyspark.functions.times import iso_utc_text
 from tallyspark.operators import orders as OR
 from tallyspark.operators.lifecycle import ENVELOPE_REQUIRED, FEED_REQUIRED, FEED_STATUSES
 
@@ -44,12 +45,8 @@ def feed_failures(topic: str, fields: Column) -> Column:
     return F.sort_array(F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(True)), F.lit(name)) for name, bad in checks])))
 
 
-def route_topic_log(messages: DataFrame) -> DataFrame:
-    """``messages`` plus ``route``, ``reason`` and, for schema failures, ``failed_fields``.
-
-    ``quarantined`` messages are no JSON object or belong to no known topic. Orders
-    are ``approved`` or ``rejected``, other messages ``accepted`` or ``rejected``.
-    """
+def _judged(messages: DataFrame) -> DataFrame:
+    """``messages`` plus their decoded fields in ``_decoded``, ``_failed``, ``reason`` and ``route``."""
     decoded = with_decoded_json(messages, "msg_value", "_decoded", _FIELDS)
     fields, topic = F.col("_decoded.picked"), F.col("topic")
     failed = F.when(topic == S.TOPIC_RAW_ORDERS, OR.schema_failures(fields))
@@ -66,6 +63,47 @@ def route_topic_log(messages: DataFrame) -> DataFrame:
         .when(topic == S.TOPIC_RAW_ORDERS, F.lit(OR.ROUTE_APPROVED))
         .otherwise(F.lit(ROUTE_ACCEPTED))
     )
-    return judged.select(
-        *messages.columns, "reason", F.when(F.size("_failed") > 0, F.col("_failed")).alias("failed_fields"), route.alias("route")
-    )
+    return judged.withColumn("route", route)
+
+
+def route_topic_log(messages: DataFrame) -> DataFrame:
+    """``messages`` plus ``route``, ``reason`` and, for schema failures, ``failed_fields``.
+
+    ``quarantined`` messages are no JSON object or belong to no known topic. Orders
+    are ``approved`` or ``rejected``, other messages ``accepted`` or ``rejected``.
+    """
+    failed_fields = F.when(F.size("_failed") > 0, F.col("_failed")).alias("failed_fields")
+    return _judged(messages).select(*messages.columns, "reason", failed_fields, "route")
+
+
+def feed_events(messages: DataFrame) -> DataFrame:
+    """The accepted executions, settlements and custody movements as typed rows, absent fields at their defaults.
+
+    A missing id or time comes from the message's place and time in the log, so a
+    job that is tried again writes the same values.
+    """
+    fields, topic = F.col("_decoded.picked"), F.col("topic")
+
+    def own(name: str, value: Column | None = None) -> Column:
+        """The value of a field in the topics that have it."""
+        having = [t for t, names in FEED_REQUIRED.items() if name in names or (name == "reason" and t in FEED_STATUSES)]
+        return F.when(topic.isin(*having), string_value(fields[name]) if value is None else value)
+
+    def by_topic(place: int) -> Column:
+        return F.coalesce(*[F.when(topic == t, F.lit(defaults[place])) for t, defaults in S.FEED_DEFAULTS.items()])
+
+    times = [own(name) for names in FEED_REQUIRED.values() for name in names if name.endswith("_timestamp")]
+    new_id = OR.default_event_id(topic, F.col("kafka_partition"), F.col("kafka_offset"))
+    values = {
+        "event_id": F.coalesce(string_value(fields["event_id"]), new_id),
+        "event_type": F.coalesce(string_value(fields["event_type"]), by_topic(0)),
+        "source_network": F.coalesce(string_value(fields["source_network"]), by_topic(1)),
+        **{name: own(name) for name in ("trade_id", "execution_id", "settlement_id", "custody_event_id", "asset")},
+        "quantity": own("quantity", OR.coerced_quantity(fields["quantity"])),
+        "execution_price": own("execution_price", OR.coerced_price(fields["execution_price"])),
+        "status": own("status"),
+        "reason": own("reason"),
+        "event_timestamp": F.coalesce(*times, iso_utc_text(F.col("broker_ts"))),
+    }
+    accepted = _judged(messages).filter(F.col("route") == ROUTE_ACCEPTED)
+    return accepted.select("seq", "topic", *[value.alias(name) for name, value in values.items()])

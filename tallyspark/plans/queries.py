@@ -9,6 +9,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +131,14 @@ def intake_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "topic", "route", "reason", "failed_fields")
 
 
+def load_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted executions, settlements and custody movements of the raw log, written as a typed table for each topic."""
+    out = new_work_dir(spark, "load_feed_tables")
+    events = TL.feed_events(spark.read.schema(S.ORDER_MESSAGES).parquet(table_path(data_dir, "topic_messages")))
+    events.write.partitionBy("topic").parquet(out)
+    return spark.read.schema(events.schema).parquet(out).select(events.columns)
+
+
 def rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return OR.rejection_profile(Tables(spark, data_dir).order_messages)
 
@@ -209,6 +219,14 @@ def reconciliation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(Tables(spark, data_dir))
 
 
+def trade_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog over time: trades per status at the end of each day."""
+    t = Tables(spark, data_dir)
+    feeds = (t.order_messages, t.executions, t.settlements, t.custody_movements)
+    arrivals = functools.reduce(DataFrame.unionByName, [feed.select("seq", "broker_ts") for feed in feeds])
+    return RC.trade_status_by_day(_history(t), arrivals)
+
+
 def failed_trades_with_custody(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.failed_trades_with_custody(_events(Tables(spark, data_dir)))
 
@@ -302,20 +320,35 @@ def stuck_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.stuck_trades(RC.reconcile_trades(events), feeds)
 
 
-def _conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The as-of match, with its time chunks sized from the executions' own timestamps.
+def _staged_executions(spark: SparkSession, data_dir: str, *order_texts: str) -> tuple[DataFrame, DataFrame, tuple[int, int, int]]:
+    """Approved orders, executions and time chunks for the as-of match.
 
-    The order fields it needs are written once, as the match reads them twice.
+    The order fields it needs are written once, as the match reads them twice. The
+    chunks are sized from the executions' own timestamps.
     """
     t = Tables(spark, data_dir)
-    staged = new_work_dir(spark, "execution_conformance") + "/approved"
-    fields = [F.col("f")[name].alias(name) for name in ("trade_id", "event_timestamp", "asset", "quantity", "price")]
-    OR.approved_orders_full(t.order_messages).select("seq", F.struct(*fields).alias("f")).write.parquet(staged)
+    staged = new_work_dir(spark, "executions_with_orders") + "/approved"
+    fields = [F.col("f")[n].alias(n) for n in ("trade_id", "event_timestamp", "asset", "quantity", "price", *order_texts)]
+    OR.approved_orders_full(t.order_messages).select("seq", "trade_id", "event_id", F.struct(*fields).alias("f")).write.parquet(staged)
     micros = F.unix_micros(parse_instant(F.col("execution_timestamp")))
     bounds = t.executions.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     rows = t.order_messages.count() + t.executions.count()
     plan = (0, 1, 1) if bounds["lo"] is None else plan_from_bounds(int(bounds["lo"]), int(bounds["hi"]), rows)
-    return RP.execution_conformance(spark.read.parquet(staged), t.executions, time_plan=plan)
+    return spark.read.parquet(staged), t.executions, plan
+
+
+def _conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    approved, executions, plan = _staged_executions(spark, data_dir)
+    return RP.execution_conformance(approved, executions, time_plan=plan)
+
+
+def customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled holdings per customer and asset."""
+    t, texts = Tables(spark, data_dir), ("customer_id", "side")
+    approved, executions, plan = _staged_executions(spark, data_dir, *texts)
+    matched = RP.executions_with_orders(approved, executions, time_plan=plan, order_texts=texts)
+    events = LC.lifecycle_events(approved, executions, t.settlements, t.custody_movements)
+    return RP.customer_positions(matched, RC.reconcile_trades(events))
 
 
 def execution_conformance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,13 @@ ORDER_DEFAULTS = {
     "currency": "USD",
 }
 
+# Defaults of the feeds' event_type and source_network.
+FEED_DEFAULTS = {
+    TOPIC_EXECUTIONS: ("trade_execution_created", "exchange_network"),
+    TOPIC_SETTLEMENTS: ("settlement_event_created", "settlement_network"),
+    TOPIC_CUSTODY: ("custody_event_created", "custody_network"),
+}
+
 ORDER_MESSAGES = StructType(
     [
         StructField("seq", LongType(), False),

@@ -137,3 +137,66 @@ def test_search_index_holds_every_word_of_the_settlements(spark, small_dir):
             expected[word, str(r["seq"])] += 1
     index = Q.investigation_search(spark, small_dir).filter("source = 'settlement.events'")
     assert {(r["term"], r["doc_key"]): r["hits"] for r in index.collect()} == expected
+
+
+def test_feed_tables_fill_in_defaults(spark, data_dir):
+    sources = {
+        "exchange.trade_executions": ("trade_execution_created", "exchange_network", "execution_timestamp"),
+        "settlement.events": ("settlement_event_created", "settlement_network", "settlement_timestamp"),
+        "custody.asset_movements": ("custody_event_created", "custody_network", "custody_timestamp"),
+    }
+    own = {
+        "exchange.trade_executions": ("trade_id", "execution_id", "asset"),
+        "settlement.events": ("trade_id", "execution_id", "settlement_id", "status", "reason"),
+        "custody.asset_movements": ("trade_id", "settlement_id", "custody_event_id", "status", "reason"),
+    }
+    accepted = {r["seq"] for r in Q.intake_topic_log(spark, data_dir).filter("route = 'accepted'").collect()}
+    bodies = {m["seq"]: (m["topic"], P.decode(m["msg_value"])) for m in P.rows(data_dir, "topic_messages")}
+    got = Q.load_feed_tables(spark, data_dir).collect()
+    assert {r["seq"] for r in got} == accepted
+    for r in got:
+        topic, body = bodies[r["seq"]]
+        event_type, network, time = sources[topic]
+        assert (r["topic"], r["event_type"], r["source_network"]) == (topic, body.get("event_type", event_type), body.get("source_network", network))
+        for name in ("trade_id", "execution_id", "settlement_id", "custody_event_id", "asset", "status", "reason"):
+            assert r[name] == (body.get(name) if name in own[topic] else None)
+        executed = topic == "exchange.trade_executions"
+        assert r["quantity"] == (P.coerce_quantity(body["quantity"]) if executed else None)
+        assert repr(r["execution_price"]) == repr(float(body["execution_price"]) if executed else None)
+        assert r["event_id"] == body.get("event_id", r["event_id"]) is not None
+        assert r["event_timestamp"] == body.get(time, r["event_timestamp"]) is not None
+
+
+def test_trades_per_status_and_day(spark, data_dir):
+    day = {}
+    for table in ("order_messages", "executions", "settlements", "custody_movements"):
+        day |= {r["seq"]: r["broker_ts"].date() for r in P.rows(data_dir, table)}
+    results = P.history(P.lifecycle(data_dir))
+    expected = {}
+    for today in sorted({day[h["seq"]] for h in results}):
+        last = {h["trade_id"]: h["reconciliation_status"] for h in results if day[h["seq"]] <= today}
+        expected |= {(today, status): n for status, n in Counter(last.values()).items()}
+    assert {(r["day"], r["reconciliation_status"]): r["trades"] for r in Q.trade_status_by_day(spark, data_dir).collect()} == expected
+
+
+def test_customer_positions(spark, data_dir):
+    orders = dict(_orders(data_dir))
+    executions, first = {r["seq"]: r for r in P.rows(data_dir, "executions")}, {}
+    for seq, r in sorted(executions.items()):
+        first.setdefault(r["event_id"] if r["event_id"] is not None else seq, seq)
+    consistent = {t for t, s in P.final_states(P.lifecycle(data_dir)).items() if s["reconciliation_status"] == "CONSISTENT"}
+    matches = {r["seq"]: r["order_seq"] for r in Q.execution_conformance(spark, data_dir).collect()}
+    expected = defaultdict(lambda: [0, 0, 0, 0.0, 0.0])
+    for seq in first.values():
+        r, order = executions[seq], orders.get(matches[seq])
+        if order is not None and r["trade_id"] in consistent:
+            sums, sold = expected[order["customer_id"], r["asset"]], order["side"] == "SELL"
+            sums[0] += 1
+            sums[1 + sold] += r["quantity"]
+            sums[3 + sold] += r["quantity"] * r["execution_price"]
+    got = {(r["customer_id"], r["asset"]): r for r in Q.customer_positions(spark, data_dir).collect()}
+    assert got.keys() == expected.keys() and got
+    for key, (count, bought, sold, paid, received) in expected.items():
+        r = got[key]
+        assert (r["executions"], r["bought"], r["sold"], r["position"]) == (count, bought, sold, bought - sold)
+        assert (r["paid"], r["received"]) == (pytest.approx(paid), pytest.approx(received))
