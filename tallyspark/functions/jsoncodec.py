@@ -21,6 +21,7 @@ import math
 import re
 import sys
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,34 +148,6 @@ def _utf8_safe(text: str) -> str:
     return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
-def decode_object_text(text):
-    """Decode one message body.
-
-    Returns ``(readable, finite, members)``. ``readable`` is true only for
-    exactly one JSON object (bare ``NaN``/``Infinity`` accepted, a repeated
-    key keeping its last value). ``members`` is a list of
-    ``(key, kind, scalar, text)`` sorted by key, where ``text`` is the
-    canonical ``"key":value`` fragment.
-    """
-    if text is None:
-        return False, None, None
-    try:
-        obj = load_json(text)
-    except ValueError:
-        return False, None, None
-    if type(obj) is not dict:
-        return False, None, None
-    members = []
-    finite = True
-    for key in sorted(obj):
-        kind, scalar, value_text = _describe(obj[key])
-        if kind == "float" or kind == "object" or kind == "array":
-            if ("NaN" in value_text or "Infinity" in value_text) and not _all_finite(obj[key]):
-                finite = False
-        members.append((_utf8_safe(key), kind, scalar, _escape(key) + ":" + value_text))
-    return True, finite, members
-
-
 def _value_text(value) -> str:
     """Canonical text of one decoded value."""
     t = type(value)
@@ -322,6 +295,19 @@ def with_decoded_json(
     return df.mapInArrow(run, schema)
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def changed_keys(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Sorted top-level keys that only one of two JSON objects has or whose canonical values differ; null if either text is null."""
+
+    def changed(one: str | None, other: str | None) -> list[str] | None:
+        if one is None or other is None:
+            return None
+        a, b = ({key: _value_text(value) for key, value in load_json(text).items()} for text in (one, other))
+        return [_utf8_safe(key) for key in sorted(a.keys() | b.keys()) if a.get(key) != b.get(key)]
+
+    return pd.Series([changed(one, other) for one, other in zip(left, right)], dtype=object)
+
+
 def string_value(m: Column) -> Column:
     """The scalar of a member when it is a JSON string, else null."""
     return F.when(m["kind"] == "string", m["scalar"])

@@ -7,10 +7,10 @@ one row per map task) and ids already stored are dropped with an anti join.
 New rows get ``ledger_id`` = stored maximum + rank by ``seq``.
 
 Building a chain is serial by definition: each hash needs the previous one.
-The fold runs in seq-range rounds. Each round is one job that appends its
-rows to the output table, so no task ever holds more than one round of rows,
-a crash leaves a valid chain prefix, and a rerun resumes after it. Keyed
-chains (one per customer) fold in parallel within each round.
+The single chain folds in seq-range rounds. Each round is one job that appends
+its rows to the output table, so a crash leaves a valid chain prefix, and a
+rerun resumes after it. Keyed chains (one per customer or bucket of trades) fold
+in parallel in one pass over sorted rows.
 
 Auditing needs no recursion: each row's hash is recomputed from its stored
 ``previous_hash`` and canonical payload, and each link is checked against the
@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark import schemas as S
 from tallyspark.functions.hashchain import make_folder
-from tallyspark.functions.jsoncodec import with_decoded_json
+from tallyspark.functions.jsoncodec import changed_keys, with_decoded_json
 from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
     DEFAULT_CHUNK_ROWS,
@@ -119,6 +119,38 @@ def new_ledger_events(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     return firsts.join(stored, "event_id", "left_anti")
 
 
+def discarded_versions(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Candidates that the ledger drops as repeats of an event id although their content is another.
+
+    The ledger keeps its stored row or, without one, the first arrival. Ids that
+    come with one content only, nearly all of them, are sorted out by hash, so few
+    payloads are shuffled. ``candidates`` is read more than once, so pass a staged
+    (written) table.
+    """
+    eligible = candidates.filter("eligible").select("seq", "event_id", "payload")
+    repeated = ledger.select("ledger_id", "event_id", "payload").join(eligible.select("event_id"), "event_id", "left_semi")
+    stored = (
+        canonical_payloads(repeated)
+        .groupBy("event_id")
+        .agg(F.min_by(F.struct("canonical_payload"), "ledger_id").alias("_stored"))
+    )
+    contents = eligible.select("event_id", "payload").unionByName(
+        stored.select("event_id", F.coalesce("_stored.canonical_payload", F.lit("")).alias("payload"))
+    )
+    digest = F.sha2("payload", 256)
+    several = contents.groupBy("event_id").agg(F.min(digest).alias("_a"), F.max(digest).alias("_b")).filter("_a <> _b")
+    versions = eligible.join(several.select("event_id"), "event_id", "left_semi")
+    first = versions.groupBy("event_id").agg(F.min_by("payload", "seq").alias("_first"))
+    in_ledger = F.col("_stored").isNotNull()
+    kept = first.join(stored, "event_id", "left").select(
+        "event_id",
+        F.when(in_ledger, F.lit("ledger")).otherwise(F.lit("messages")).alias("kept_in"),
+        F.when(in_ledger, F.col("_stored.canonical_payload")).otherwise(F.col("_first")).alias("_kept"),
+    )
+    other = versions.join(kept, "event_id").filter(~F.col("payload").eqNullSafe(F.col("_kept")))
+    return other.select("seq", "event_id", "kept_in", changed_keys("payload", "_kept").alias("changed_fields"))
+
+
 def ledger_sequence(
     new_events: DataFrame,
     base_id: int,
@@ -197,15 +229,6 @@ def build_chains(
         tips = after_round(lo, lo + width - 1, tips)
 
 
-def merge_tips(tips: DataFrame | None, newer: DataFrame, key_col: str) -> DataFrame:
-    """Keep, per chain, the tip with the highest position."""
-    both = newer if tips is None else tips.unionByName(newer)
-    best = both.groupBy(key_col).agg(
-        F.max_by(F.struct("tip_hash", "tip_position"), F.col("tip_position")).alias("_t")
-    )
-    return best.select(key_col, F.col("_t.tip_hash").alias("tip_hash"), F.col("_t.tip_position").alias("tip_position"))
-
-
 def trade_bucket(trade_id: Column, buckets: int) -> Column:
     """The hash bucket of a trade: the first 32 bits of its id's SHA-256, modulo ``buckets``."""
     return F.pmod(F.conv(F.substring(F.sha2(trade_id, 256), 1, 8), 16, 10).cast("bigint"), F.lit(buckets)).cast("bigint")

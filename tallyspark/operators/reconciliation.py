@@ -27,6 +27,7 @@ from tallyspark.functions.times import utc_day
 from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, chunk_of, chunk_width
 
 RESULT_COLUMNS = S.RECONCILIATION_RESULTS.fieldNames()
+REASON_COLUMNS = ["settlement_reason", "custody_reason"]
 STATE_COLUMNS = [
     "trade_id",
     "has_approved_order",
@@ -159,33 +160,41 @@ def trade_key(trade_id: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), trade_id), F.lit(""))
 
 
-# A trade's state as far as results need it; statuses are structs, so that a null status differs from none.
+# A trade's state as far as results need it; outcomes are structs, so that a null status differs from none.
 _STATE = ("_order", "_execution", "_settlement", "_custody")
 
 
 def _running(window) -> list[Column]:
-    status = F.struct("status")
     return [
         F.bool_or(_is(S.TOPIC_APPROVED)).over(window).alias("_order"),
         F.bool_or(_is(S.TOPIC_EXECUTIONS)).over(window).alias("_execution"),
-        F.last(F.when(_is(S.TOPIC_SETTLEMENTS), status), ignorenulls=True).over(window).alias("_settlement"),
-        F.last(F.when(_is(S.TOPIC_CUSTODY), status), ignorenulls=True).over(window).alias("_custody"),
+        F.last(F.when(_is(S.TOPIC_SETTLEMENTS), _outcome()), ignorenulls=True).over(window).alias("_settlement"),
+        F.last(F.when(_is(S.TOPIC_CUSTODY), _outcome()), ignorenulls=True).over(window).alias("_custody"),
     ]
 
 
 def latest_results(results: DataFrame) -> DataFrame:
     """Per ``trade_key``, the result with the highest seq: the state from which later events go on."""
-    last = F.max_by(F.struct(*RESULT_COLUMNS), "seq").alias("_last")
+    last = F.max_by(F.struct(*RESULT_COLUMNS, *REASON_COLUMNS), "seq").alias("_last")
     return results.groupBy(trade_key(F.col("trade_id")).alias("trade_key")).agg(last).select("trade_key", "_last.*")
 
 
 def reconciliation_history(
+    events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, seq_plan: tuple[int, int, int] | None = None
+) -> DataFrame:
+    """One result per event from the trade's state after that event, with its seq."""
+    return explained_history(events, chunk_rows, seq_plan).select("seq", *RESULT_COLUMNS)
+
+
+def explained_history(
     events: DataFrame,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     seq_plan: tuple[int, int, int] | None = None,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """One result per event from the trade's state after that event, with its seq.
+    """The results of ``reconciliation_history`` with both reasons and the status before the event.
+
+    ``previous_status`` is null for a trade's first event.
 
     The scan is two-level: a running window within each (trade, seq chunk), plus
     the state of the trade's earlier chunks from a summary of one row per chunk.
@@ -195,7 +204,7 @@ def reconciliation_history(
     """
     origin, width, _ = seq_plan if seq_plan is not None else chunk_width(events, "seq", chunk_rows)
     chunk = F.coalesce(chunk_of(F.col("seq"), origin, width), F.lit(0))
-    keyed = events.select("seq", trade_key(F.col("trade_id")).alias("_key"), chunk.alias("_chunk"), "topic", "status")
+    keyed = events.select("seq", trade_key(F.col("trade_id")).alias("_key"), chunk.alias("_chunk"), "topic", "status", "reason")
     upto = Window.partitionBy("_key", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = keyed.select("seq", "_key", "_chunk", *_running(upto))
     summary = running.groupBy("_key", "_chunk").agg(F.max_by(F.struct(*_STATE), "seq").alias("_last")).select("_key", "_chunk", "_last.*")
@@ -205,8 +214,8 @@ def reconciliation_history(
             F.lit(-1).cast("bigint").alias("_chunk"),
             F.col("has_approved_order").alias("_order"),
             F.col("has_execution").alias("_execution"),
-            F.struct(F.col("settlement_status").alias("status")).alias("_settlement"),
-            F.struct(F.col("custody_status").alias("status")).alias("_custody"),
+            F.struct(F.col("settlement_status").alias("status"), F.col("settlement_reason").alias("reason")).alias("_settlement"),
+            F.struct(F.col("custody_status").alias("status"), F.col("custody_reason").alias("reason")).alias("_custody"),
         )
         summary = stored.unionByName(summary)
     before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -218,15 +227,33 @@ def reconciliation_history(
         F.last("_settlement", ignorenulls=True).over(before).alias("_settlement_before"),
         F.last("_custody", ignorenulls=True).over(before).alias("_custody_before"),
     )
+    known = F.col("_order_before").isNotNull()  # false for a trade's first chunk
+    _, status_before = classify(F.col("_order_before"), F.col("_execution_before"), F.col("_settlement_before.status"), F.col("_custody_before.status"))
+    settlement, custody = F.coalesce("_settlement", "_settlement_before"), F.coalesce("_custody", "_custody_before")
     state = running.join(prior, ["_key", "_chunk"]).select(
         "seq",
+        "_key",
+        "_chunk",
+        F.when(known, status_before).alias("_status_before"),
         F.when(F.col("_key") != "", F.expr("substring(_key, 2)")).alias("trade_id"),
         (F.col("_order") | F.coalesce("_order_before", F.lit(False))).alias("has_approved_order"),
         (F.col("_execution") | F.coalesce("_execution_before", F.lit(False))).alias("has_execution"),
-        F.coalesce("_settlement", "_settlement_before")["status"].alias("settlement_status"),
-        F.coalesce("_custody", "_custody_before")["status"].alias("custody_status"),
+        settlement["status"].alias("settlement_status"),
+        settlement["reason"].alias("settlement_reason"),
+        custody["status"].alias("custody_status"),
+        custody["reason"].alias("custody_reason"),
     )
-    return with_classification(state).select("seq", *RESULT_COLUMNS)
+    in_order = Window.partitionBy("_key", "_chunk").orderBy("seq")
+    previous = F.coalesce(F.lag("reconciliation_status").over(in_order), "_status_before").alias("previous_status")
+    return with_classification(state).select("seq", *RESULT_COLUMNS, *REASON_COLUMNS, previous)
+
+
+def trade_alerts(results: DataFrame) -> DataFrame:
+    """The events (of ``explained_history``) with which a trade's settlement failed or its custody got blocked."""
+    status = F.col("reconciliation_status")
+    reason = F.when(status == S.SETTLEMENT_FAILED, F.col("settlement_reason")).otherwise(F.col("custody_reason"))
+    turned = status.isin(S.SETTLEMENT_FAILED, S.CUSTODY_BLOCKED) & ~status.eqNullSafe(F.col("previous_status"))
+    return results.filter(turned).select("seq", "trade_id", "previous_status", "reconciliation_status", reason.alias("reason"))
 
 
 def trade_status_by_day(history: DataFrame, arrivals: DataFrame) -> DataFrame:

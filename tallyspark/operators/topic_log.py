@@ -76,6 +76,14 @@ def route_topic_log(messages: DataFrame) -> DataFrame:
     return _judged(messages).select(*messages.columns, "reason", failed_fields, "route")
 
 
+def trade_events(messages: DataFrame) -> DataFrame:
+    """Approved orders and accepted feed messages as lifecycle events, for the reconciler."""
+    fields, topic = F.col("_decoded.picked"), F.col("topic")
+    passed = _judged(messages).filter(F.col("route").isin(OR.ROUTE_APPROVED, ROUTE_ACCEPTED))
+    texts = [string_value(fields[name]).alias(name) for name in S.LIFECYCLE_EVENTS.fieldNames() if name not in ("seq", "topic")]
+    return passed.select("seq", F.when(topic == S.TOPIC_RAW_ORDERS, S.TOPIC_APPROVED).otherwise(topic).alias("topic"), *texts)
+
+
 def feed_events(messages: DataFrame) -> DataFrame:
     """The accepted executions, settlements and custody movements as typed rows, absent fields at their defaults.
 

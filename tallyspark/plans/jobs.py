@@ -45,9 +45,13 @@ def order_topic_messages(routed: DataFrame) -> DataFrame:
     )
 
 
-def write_events(routed: DataFrame, out_path: str) -> None:
-    """Publish validated orders to the approved and rejected topics as JSON lines, nulls kept."""
-    order_topic_messages(routed).write.mode("append").option("ignoreNullFields", "false").json(out_path)
+def write_events(routed: DataFrame, path: str | None = None, format: str = "json", **options: str) -> None:
+    """Publish validated orders to the approved and rejected topics: JSON lines by default, nulls kept.
+
+    ``format="kafka"`` with the broker's options sends them to Kafka, as the rows name
+    their topic, key and value.
+    """
+    append_table(order_topic_messages(routed), path, format, **{"ignoreNullFields": "false", **options})
 
 
 def reconciliation_messages(history: DataFrame) -> DataFrame:
@@ -56,8 +60,9 @@ def reconciliation_messages(history: DataFrame) -> DataFrame:
     return history.select("seq", F.lit(S.TOPIC_RESULTS).alias("topic"), F.col("trade_id").alias("key"), value.alias("value"))
 
 
-def publish_reconciliation_results(history: DataFrame, out_path: str) -> None:
-    reconciliation_messages(history).write.mode("append").option("ignoreNullFields", "false").json(out_path)
+def publish_reconciliation_results(history: DataFrame, path: str | None = None, format: str = "json", **options: str) -> None:
+    """Publish each result on the results topic, in the same ways as ``write_events``."""
+    append_table(reconciliation_messages(history), path, format, **{"ignoreNullFields": "false", **options})
 
 
 MESSAGE_SCHEMA = "seq BIGINT, topic STRING, key STRING, value STRING"
@@ -67,9 +72,13 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).json(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table without de-duplication."""
-    df.write.mode("append").parquet(path)
+def append_table(df: DataFrame, path: str | None = None, format: str = "parquet", **options: str) -> None:
+    """Append rows to a table without de-duplication.
+
+    Any Spark sink will do: for a database, pass ``format="jdbc"`` with its ``url``
+    and ``dbtable`` and no path.
+    """
+    df.write.format(format).options(**options).mode("append").save(path)
 
 
 def append_approved_orders(
@@ -136,38 +145,15 @@ def append_candidates(
     return base
 
 
-def build_keyed_chains(
-    spark: SparkSession,
-    new_events: DataFrame,
-    key_col: str,
-    out_path: str,
-    work_dir: str,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> None:
+def build_keyed_chains(new_events: DataFrame, key_col: str, out_path: str) -> None:
     """Independent chains per ``key_col`` value over ``new_events``, written to ``out_path``.
 
-    Output columns: the key, chain_position, event_id, previous_hash,
-    event_hash and seq. Within a round all chains fold in parallel.
+    Output columns: the key, chain_position, event_id, previous_hash, event_hash
+    and seq. Rows are sorted by chain and streamed, so a long chain costs its task
+    time and spill, not memory.
     """
-    rows = new_events.select(key_col, "seq", "event_id", "payload")
-    plan = chunk_width(rows, "seq", chunk_rows)
-
-    def write_round(folded: DataFrame) -> None:
-        folded.select(key_col, "chain_position", "event_id", "previous_hash", "event_hash", "seq").write.mode(
-            "append"
-        ).parquet(out_path)
-
-    def after_round(lo, hi, previous):
-        written = spark.read.parquet(out_path).filter(F.col("seq").between(lo, hi))
-        latest = written.groupBy(key_col).agg(
-            F.max_by(F.struct(F.col("event_hash").alias("tip_hash"), F.col("chain_position").alias("tip_position")), "chain_position").alias("_t")
-        ).select(key_col, "_t.tip_hash", "_t.tip_position")
-        merged = LG.merge_tips(previous, latest, key_col)
-        tips_path = f"{work_dir}/tips/round={lo}"
-        merged.write.mode("overwrite").parquet(tips_path)
-        return spark.read.parquet(tips_path)
-
-    LG.build_chains(spark, rows, key_col, write_round, plan, after_round=after_round, stage_dir=f"{work_dir}/chain_rounds")
+    folded = LG.fold_round(new_events.select(key_col, "seq", "event_id", "payload"), key_col, None)
+    folded.select(key_col, "chain_position", "event_id", "previous_hash", "event_hash", "seq").write.mode("append").parquet(out_path)
 
 
 def extend_bucket_chains(spark: SparkSession, candidates: DataFrame, ledger: DataFrame, out_path: str, buckets: int) -> None:

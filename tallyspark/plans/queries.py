@@ -434,6 +434,14 @@ def new_ledger_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.new_ledger_events(spark.read.parquet(staged), t.ledger_events).select("seq", "event_id")
 
 
+def discarded_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved orders that the ledger drops as repeats although they differ from the version it keeps."""
+    t = Tables(spark, data_dir)
+    staged = new_work_dir(spark, "discarded_order_versions") + "/candidates"
+    _candidates(t).write.parquet(staged)
+    return LG.discarded_versions(spark.read.parquet(staged), t.ledger_events)
+
+
 def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     base = LG.max_ledger_id(t.ledger_events)
@@ -487,7 +495,7 @@ def _keyed_chains_path(spark: SparkSession, data_dir: str, job: str) -> str:
     _candidates(t).write.parquet(candidates_path)
     new = LG.new_ledger_events(spark.read.parquet(candidates_path), t.ledger_events)
     out = f"{work}/chains"
-    JB.build_keyed_chains(spark, new, "customer_id", out, work)
+    JB.build_keyed_chains(new, "customer_id", out)
     return out
 
 

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schemas as S
 
+# Session setting for inputs of few, large row groups, which Spark cannot split: the number
+# of tasks that decode order messages. It shuffles all messages, so it is unset by default.
+DECODE_PARTITIONS = "spark.tallyspark.decodePartitions"
+
 TABLE_SCHEMAS = {
     "order_messages": S.ORDER_MESSAGES,
     "executions": S.EXECUTIONS,
@@ -46,7 +50,9 @@ class Tables:
 
     @property
     def order_messages(self) -> DataFrame:
-        return self.read("order_messages")
+        """The raw order messages, dealt over ``DECODE_PARTITIONS`` tasks if the session sets that."""
+        messages, tasks = self.read("order_messages"), self.spark.conf.get(DECODE_PARTITIONS, None)
+        return messages.repartition(int(tasks)) if tasks else messages
 
     @property
     def executions(self) -> DataFrame:

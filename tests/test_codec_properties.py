@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyspark.functions.jsoncodec import _make_batch_decoder, decode_object_text, split_fragments
+from tallyspark.functions.jsoncodec import _make_batch_decoder
 
 keys = st.text(min_size=0, max_size=6)
 scalars = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.floats(allow_nan=True, allow_infinity=True) | st.text(max_size=8)
@@ -14,6 +14,10 @@ values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=3) | st.di
 objects = st.dictionaries(keys, values, max_size=8)
 
 
+def decoded(text, split=()):
+    return _make_batch_decoder((), split)(pa.array([text], pa.string())).to_pylist()[0]
+
+
 def json_module_text(obj) -> str:
     return json.dumps(obj, sort_keys=True, separators=(",", ":"), ensure_ascii=True, allow_nan=True)
 
@@ -21,24 +25,15 @@ def json_module_text(obj) -> str:
 @settings(max_examples=300, deadline=None)
 @given(objects, st.sampled_from([None, 0, 2]))
 def test_canonical_text_equals_json_module(obj, indent):
-    text = json.dumps(obj, indent=indent)
-    ok, _, members = decode_object_text(text)
-    assert ok
-    assert "{" + ",".join(m[3] for m in members) + "}" == json_module_text(obj)
-    decoded = _make_batch_decoder((), ())(pa.array([text])).to_pylist()[0]
-    assert decoded["canonical"] == json_module_text(obj)
+    result = decoded(json.dumps(obj, indent=indent))
+    assert result["readable"] and result["canonical"] == json_module_text(obj)
 
 
 @settings(max_examples=300, deadline=None)
 @given(objects, st.text(max_size=5), st.text(max_size=5))
 def test_segments_rebuild_the_annotated_object(obj, reason, status):
     split = ("rejection_reason", "validation_status")
-    ok, _, members = decode_object_text(json.dumps(obj))
-    keys_sorted = [m[0] for m in members]
-    fragments = [m[3] for m in members]
-    if any(k != k.encode("utf-8", "replace").decode("utf-8") for k in keys_sorted):
-        return
-    segments = split_fragments(keys_sorted, fragments, split)
+    segments = decoded(json.dumps(obj), split)["segments"]
     added = [json_module_text({"rejection_reason": reason})[1:-1], json_module_text({"validation_status": status})[1:-1]]
     parts = [segments[0], added[0], segments[1], added[1], segments[2]]
     rebuilt = "{" + ",".join(p for p in parts if p is not None) + "}"
@@ -50,4 +45,4 @@ def test_segments_rebuild_the_annotated_object(obj, reason, status):
 
 def test_unreadable_texts():
     for text in ["", "{", "[1]", "null", "1", '"x"', "{} {}", "{'a': 1}", None]:
-        assert decode_object_text(text)[0] is False
+        assert decoded(text)["readable"] is False

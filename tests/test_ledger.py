@@ -4,10 +4,11 @@ import hashlib
 import json
 
 import plain_python as P
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
-from tallyspark.functions.jsoncodec import decode_object_text
+from tallyspark.functions.jsoncodec import _make_batch_decoder
 from tallyspark.operators import ledger as LG
 from tallyspark.operators import orders as O
 from tallyspark.plans import jobs as JB
@@ -24,12 +25,14 @@ HASH_VECTORS = [
 ]
 
 
+def _decoded(text):
+    return _make_batch_decoder((), ())(pa.array([text])).to_pylist()[0]
+
+
 def test_canonical_form_and_hash_vectors(spark):
     assert [h for _, h in P.chain([p for p, _ in HASH_VECTORS])] == [h for _, h in HASH_VECTORS]
     spaced = '{"x": null, "price": 10000000.0, "note": "é", "event_id": "e3"}'
-    ok, finite, members = decode_object_text(spaced)
-    assert ok and finite
-    assert "{" + ",".join(m[3] for m in members) + "}" == HASH_VECTORS[2][0]
+    assert _decoded(spaced) == {"readable": True, "finite": True, "canonical": HASH_VECTORS[2][0]}
     # A one-row chain made up for the test.
     rows = [(1, "e1", p) for p, _ in HASH_VECTORS[:1]]
     df = spark.createDataFrame(rows, "seq BIGINT, event_id STRING, payload STRING").withColumn("_k", F.lit("k"))
@@ -38,11 +41,9 @@ def test_canonical_form_and_hash_vectors(spark):
 
 
 def test_number_forms():
-    ok, _, members = decode_object_text('{"a": 0.00005, "b": 1.5e16, "c": 100.0, "d": 5, "e": -0.0}')
-    text = "{" + ",".join(m[3] for m in members) + "}"
+    text = _decoded('{"a": 0.00005, "b": 1.5e16, "c": 100.0, "d": 5, "e": -0.0}')["canonical"]
     assert text == '{"a":5e-05,"b":1.5e+16,"c":100.0,"d":5,"e":-0.0}'
-    ok, finite, _ = decode_object_text('{"a": NaN}')
-    assert ok and finite is False
+    assert _decoded('{"a": NaN}') == {"readable": True, "finite": False, "canonical": '{"a":NaN}'}
 
 
 def _ledger_rows(data_dir):
@@ -197,19 +198,42 @@ def test_ledger_gaps_match_plain_python(spark, odd_dir):
     assert {tuple(r) for r in LG.ledger_gaps(ledger, chunk_rows=50).collect()} == expected
 
 
-def test_keyed_chains_in_many_rounds_equal_one_round(spark, small_dir):
-    t = Tables(spark, small_dir)
-    work = new_work_dir(spark, "test_keyed_rounds")
-    candidates_path = f"{work}/candidates"
-    LG.ledger_candidates(O.approved_orders_full(t.order_messages)).write.parquet(candidates_path)
-    new = LG.new_ledger_events(spark.read.parquet(candidates_path), t.ledger_events)
-    JB.build_keyed_chains(spark, new, "customer_id", f"{work}/one", f"{work}/w1")
-    JB.build_keyed_chains(spark, new, "customer_id", f"{work}/many", f"{work}/w2", chunk_rows=40)
-    columns = ["customer_id", "chain_position", "event_id", "previous_hash", "event_hash"]
-    one = spark.read.parquet(f"{work}/one").select(*columns)
-    many = spark.read.parquet(f"{work}/many").select(*columns)
-    assert len(spark.read.parquet(f"{work}/many").inputFiles()) > len(spark.read.parquet(f"{work}/one").inputFiles())
-    assert sorted(one.collect()) == sorted(many.collect())
+def _discarded(candidates, ledger):
+    """What the ledger drops although it differs, worked out row by row."""
+    stored, first, out = {}, {}, []
+    for row in sorted(ledger, key=lambda r: r["ledger_id"]):
+        obj = P.decode(row["payload"])
+        stored.setdefault(row["event_id"], obj if isinstance(obj, dict) else None)
+    for seq, event_id, payload in sorted(candidates):
+        obj = json.loads(payload)
+        kept = stored[event_id] if event_id in stored else first.setdefault(event_id, obj)
+        if kept is None:
+            out.append((seq, event_id, "ledger", None))
+        elif P.canonical(kept) != P.canonical(obj):
+            changed = [k for k in sorted({*kept, *obj}) if k not in kept or k not in obj or P.canonical(kept[k]) != P.canonical(obj[k])]
+            out.append((seq, event_id, "ledger" if event_id in stored else "messages", changed))
+    return out
+
+
+def test_discarded_versions(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        t = Tables(spark, folder)
+        rows = LG.ledger_candidates(O.approved_orders_full(t.order_messages)).filter("eligible").select("seq", "event_id", "payload").collect()
+        expected = _discarded([tuple(r) for r in rows], _ledger_rows(folder))
+        assert expected
+        assert sorted(tuple(r) for r in Q.discarded_order_versions(spark, folder).collect()) == expected
+
+
+def test_discarded_versions_of_made_up_rows(spark):
+    payloads = ['{"a":5,"b":1}', '{"a":5,"b":1}', '{"a":5.0,"c":null}', '{"a":5}', '{"a":6}', '{"a":7}', '{"z":1}']
+    ids = ["x", "x", "x", "y", "y", "bad", "once"]
+    candidates = spark.createDataFrame(
+        [(i, e, p, True) for i, (e, p) in enumerate(zip(ids, payloads))] + [(9, "x", '{"q":1}', False)],
+        "seq BIGINT, event_id STRING, payload STRING, eligible BOOLEAN",
+    )
+    ledger = spark.createDataFrame([(1, "y", '{ "a": 6 }'), (2, "bad", "[1]"), (3, "other", "{}")], "ledger_id BIGINT, event_id STRING, payload STRING")
+    got = sorted(tuple(r) for r in LG.discarded_versions(candidates, ledger).collect())
+    assert got == [(2, "x", "messages", ["a", "b", "c"]), (3, "y", "ledger", ["a"]), (5, "bad", "ledger", None)]
 
 
 def test_dense_positions_across_many_chunks(spark, odd_dir):

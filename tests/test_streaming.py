@@ -45,6 +45,32 @@ def test_reconciler_stream_survives_restart_and_equals_batch(spark):
     assert os.path.isdir(checkpoint.replace("file:", ""))
 
 
+def test_alerts_tell_when_a_trade_turns_bad(spark):
+    # Made up for the test: a failure that repeats, recovers and comes back, and a block that a recovery uncovers.
+    steps = [
+        (S.TOPIC_SETTLEMENTS, "FAILED", "a"),
+        (S.TOPIC_SETTLEMENTS, "FAILED", "b"),
+        (S.TOPIC_CUSTODY, "BLOCKED", "c"),
+        (S.TOPIC_SETTLEMENTS, "SETTLED", None),
+        (S.TOPIC_CUSTODY, "DELIVERED", None),
+        (S.TOPIC_SETTLEMENTS, "FAILED", None),
+    ]
+    rows = [(i, topic, "T", f"e{i}", None, None, status, reason) for i, (topic, status, reason) in enumerate(steps)]
+    failed, blocked = "SETTLEMENT_FAILED", "CUSTODY_BLOCKED"
+    expected = [(0, "T", None, failed, "a"), (3, "T", failed, blocked, "c"), (5, "T", "PENDING", failed, None)]
+    for size in (1, 2, 6):
+        work = new_work_dir(spark, "test_alerts")
+        for first in range(0, len(rows), size):
+            _release(spark, rows[first : first + size], f"{work}/source")
+            events = SS.lifecycle_file_stream(spark, f"{work}/source")
+            _run(SJ.start_reconciliation(events, f"{work}/results", f"{work}/c1", available_now=True))
+            _run(SJ.start_trade_alerts(SJ.results_stream(spark, f"{work}/results"), f"{work}/alerts", f"{work}/c2", available_now=True))
+        assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/alerts").collect()) == expected
+    for chunk_rows in (1, 2, 100):
+        history = R.explained_history(spark.createDataFrame(rows, EVENT_SCHEMA), chunk_rows)
+        assert sorted(tuple(r) for r in R.trade_alerts(history).collect()) == expected
+
+
 def test_trade_status_stream_equals_final_state(spark):
     rows = _rows()
     work = new_work_dir(spark, "test_stream_status")
