@@ -10,6 +10,7 @@ boundaries.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,31 +26,35 @@ def with_share(counts: DataFrame, count_col: str, share_col: str = "share") -> D
     return counts.withColumn(share_col, F.col(count_col) / total)
 
 
-def chunk_width(df: DataFrame, column: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int, int]:
-    """``(origin, width, chunks)`` so that ``(column - origin) div width`` gives about ``chunk_rows`` rows per chunk.
+class ChunkPlan(NamedTuple):
+    """``chunks`` value ranges of equal ``width`` from ``origin`` on, and one more for the values on either side."""
+
+    origin: int
+    width: int
+    chunks: int
 
-    Runs one aggregate job; only min, max and count reach the driver. The
-    column must be unique per row, which bounds a chunk to ``width`` rows.
-    Any plan gives exact results (chunks only spread the work), so callers
-    may size it from a cheap superset, such as the raw input's ``seq``.
-    """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 0, 1, 1
-    return plan_from_bounds(int(row["lo"]), int(row["hi"]), int(row["n"]), chunk_rows)
 
+def plan_chunks(df: DataFrame, column: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> ChunkPlan:
+    """Ranges of an integer ``column`` that hold about ``chunk_rows`` rows each.
 
-def plan_from_bounds(lo: int, hi: int, rows: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int, int]:
-    """``(origin, width, chunks)`` for ``rows`` values spread over ``[lo, hi]``."""
-    chunks = max(1, math.ceil(rows / max(1, chunk_rows)))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    return lo, width, chunks
+    Runs one aggregate job. The ranges cover all but the lowest and highest
+    hundredth of a percent of the rows, so a few far-off values don't widen them.
+    Any plan gives exact results (chunks only spread the work), so callers may size
+    it from a cheap superset, such as the raw input's ``seq``.
+    """
+    row = df.agg(F.count(column).alias("n"), F.percentile_approx(column, [0.0001, 0.9999], 100_000).alias("ends")).first()
+    if not row["n"]:
+        return ChunkPlan(0, 1, 1)
+    low, high = (int(end) for end in row["ends"])
+    chunks = math.ceil(row["n"] / max(1, chunk_rows))
+    return ChunkPlan(low, math.ceil((high - low + 1) / chunks), chunks)
 
 
-def chunk_of(column: Column, origin: int, width: int) -> Column:
-    """Chunk number of a value for a ``chunk_width`` result."""
-    past = (column - F.lit(origin)).cast("decimal(20,0)")
-    return ((past - F.pmod(past, F.lit(width).cast("decimal(20,0)"))) / F.lit(width)).cast("bigint")
+def chunk_of(column: Column, plan: ChunkPlan) -> Column:
+    """Chunk number of a value, from -1 to ``plan.chunks``; rises with the value."""
+    past, width = (column - F.lit(plan.origin)).cast("decimal(20,0)"), F.lit(plan.width)
+    number = ((past - F.pmod(past, width.cast("decimal(20,0)"))) / width).cast("bigint")
+    return F.when(column.isNotNull(), F.greatest(F.lit(-1), F.least(number, F.lit(plan.chunks)))).cast("bigint")
 
 
 def dense_rank_by(
@@ -57,7 +62,7 @@ def dense_rank_by(
     order_col: str,
     rank_col: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    plan: tuple[int, int, int] | None = None,
+    plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Add a dense 1-based rank over a unique ordering column, computed in parallel.
 
@@ -66,8 +71,8 @@ def dense_rank_by(
     That table's size is bounded by the number of chunks, so broadcasting it
     is safe, and no global window moves all rows to one task.
     """
-    origin, width, _ = plan if plan is not None else chunk_width(df, order_col, chunk_rows)
-    chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), origin, width))
+    plan = plan or plan_chunks(df, order_col, chunk_rows)
+    chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), plan))
     counts = chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_chunk",
@@ -111,7 +116,7 @@ def with_previous(
     order_col: str,
     columns: list[str],
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    plan: tuple[int, int, int] | None = None,
+    plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """Add ``prev_<col>`` for each column: its value on the row with the next lower ``order_col``.
 
@@ -120,8 +125,8 @@ def with_previous(
     carries each chunk's last row into the next chunk's first row. The lowest
     row gets nulls.
     """
-    origin, width, _ = plan if plan is not None else chunk_width(df, order_col, chunk_rows)
-    chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), origin, width))
+    plan = plan or plan_chunks(df, order_col, chunk_rows)
+    chunked = df.withColumn("_chunk", chunk_of(F.col(order_col), plan))
     w = Window.partitionBy("_chunk").orderBy(order_col)
     within = chunked.select(
         "*",

@@ -34,8 +34,8 @@ from tallyspark.functions.jsoncodec import changed_keys, with_decoded_json
 from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
     DEFAULT_CHUNK_ROWS,
+    ChunkPlan,
     chunk_of,
-    chunk_width,
     dense_rank_by,
     with_previous,
 )
@@ -155,7 +155,7 @@ def ledger_sequence(
     new_events: DataFrame,
     base_id: int,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    seq_plan: tuple[int, int, int] | None = None,
+    seq_plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """New events numbered densely in seq order after ``base_id`` (the stored maximum)."""
     ranked = dense_rank_by(new_events.select("seq", "event_id"), "seq", "_rank", chunk_rows, seq_plan)
@@ -197,36 +197,33 @@ def build_chains(
     rows: DataFrame,
     key_col: str,
     write_round: Callable[[DataFrame], None],
-    seq_plan: tuple[int, int, int],
+    seq_plan: ChunkPlan,
     tips: DataFrame | None = None,
-    after_round: Callable[[int, int, DataFrame | None], DataFrame | None] | None = None,
+    after_round: Callable[[DataFrame | None], DataFrame | None] | None = None,
     stage_dir: str | None = None,
 ) -> None:
     """Fold ``rows`` into chains round by round, appending each round through ``write_round``.
 
-    ``seq_plan`` is ``(origin, width, chunks)`` over ``seq``. With one chunk
-    there is a single fold. Otherwise rows are staged once, partitioned by
+    ``seq_plan`` chunks ``seq``. With one chunk there is a single fold. Otherwise rows are staged once, partitioned by
     chunk, and each round reads one chunk by partition pruning. After a round,
-    ``after_round(lo_seq, hi_seq, tips)`` returns the tips for the next one,
+    ``after_round(tips)`` returns the tips for the next one,
     read back from what the round wrote.
     """
-    origin, width, chunks = seq_plan
-    if chunks <= 1:
+    if seq_plan.chunks <= 1:
         write_round(fold_round(rows, key_col, tips))
         return
     if stage_dir is None or after_round is None:
         raise ValueError("multi-round chains need a staging folder and a tip reader")
-    rows.withColumn("_chunk", chunk_of(F.col("seq"), origin, width)).write.mode("overwrite").partitionBy(
+    rows.withColumn("_chunk", chunk_of(F.col("seq"), seq_plan)).write.mode("overwrite").partitionBy(
         "_chunk"
     ).parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
-    for chunk in range(chunks + 1):
+    for chunk in range(-1, seq_plan.chunks + 1):
         part = staged.filter(F.col("_chunk") == chunk).drop("_chunk")
         if part.isEmpty():
             continue
         write_round(fold_round(part, key_col, tips))
-        lo = origin + chunk * width
-        tips = after_round(lo, lo + width - 1, tips)
+        tips = after_round(tips)
 
 
 def trade_bucket(trade_id: Column, buckets: int) -> Column:

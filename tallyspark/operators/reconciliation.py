@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
 from tallyspark.functions.times import utc_day
-from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, chunk_of, chunk_width
+from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ChunkPlan, chunk_of, plan_chunks
 
 RESULT_COLUMNS = S.RECONCILIATION_RESULTS.fieldNames()
 REASON_COLUMNS = ["settlement_reason", "custody_reason"]
@@ -180,7 +180,7 @@ def latest_results(results: DataFrame) -> DataFrame:
 
 
 def reconciliation_history(
-    events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, seq_plan: tuple[int, int, int] | None = None
+    events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, seq_plan: ChunkPlan | None = None
 ) -> DataFrame:
     """One result per event from the trade's state after that event, with its seq."""
     return explained_history(events, chunk_rows, seq_plan).select("seq", *RESULT_COLUMNS)
@@ -189,7 +189,7 @@ def reconciliation_history(
 def explained_history(
     events: DataFrame,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    seq_plan: tuple[int, int, int] | None = None,
+    seq_plan: ChunkPlan | None = None,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The results of ``reconciliation_history`` with both reasons and the status before the event.
@@ -199,11 +199,10 @@ def explained_history(
     The scan is two-level: a running window within each (trade, seq chunk), plus
     the state of the trade's earlier chunks from a summary of one row per chunk.
     ``earlier`` holds the ``latest_results`` of events before these.
-    ``seq_plan`` (from ``chunk_width``) may be sized from the raw topics so
+    ``seq_plan`` (from ``plan_chunks``) may be sized from the raw topics so
     that planning does not evaluate ``events`` an extra time.
     """
-    origin, width, _ = seq_plan if seq_plan is not None else chunk_width(events, "seq", chunk_rows)
-    chunk = F.coalesce(chunk_of(F.col("seq"), origin, width), F.lit(0))
+    chunk = F.coalesce(chunk_of(F.col("seq"), seq_plan or plan_chunks(events, "seq", chunk_rows)), F.lit(0))
     keyed = events.select("seq", trade_key(F.col("trade_id")).alias("_key"), chunk.alias("_chunk"), "topic", "status", "reason")
     upto = Window.partitionBy("_key", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = keyed.select("seq", "_key", "_chunk", *_running(upto))
@@ -211,7 +210,7 @@ def explained_history(
     if earlier is not None:
         stored = earlier.select(
             F.col("trade_key").alias("_key"),
-            F.lit(-1).cast("bigint").alias("_chunk"),
+            F.lit(-2).cast("bigint").alias("_chunk"),  # before every chunk of these events
             F.col("has_approved_order").alias("_order"),
             F.col("has_execution").alias("_execution"),
             F.struct(F.col("settlement_status").alias("status"), F.col("settlement_reason").alias("reason")).alias("_settlement"),

@@ -16,7 +16,7 @@ from tallyspark.operators import ledger as LG
 from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
-from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, chunk_width
+from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, plan_chunks
 from tallyspark.session import has_data_files
 from tallyspark.sources.ledger_store import LedgerStore
 
@@ -120,10 +120,10 @@ def append_candidates(
     tips = None
     if tip is not None:
         tips = spark.createDataFrame([(LG.LEDGER_KEY, tip[1], tip[0])], "_chain STRING, tip_hash STRING, tip_position BIGINT")
-    plan = chunk_width(candidates.filter(F.col("eligible")), "seq", chunk_rows)
+    plan = plan_chunks(candidates.filter(F.col("eligible")), "seq", chunk_rows)
     state = {"tip_id": base}
 
-    def after_round(lo, hi, previous):
+    def after_round(previous):
         latest = store.tip(above=state["tip_id"])
         if latest is None:
             return previous

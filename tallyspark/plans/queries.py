@@ -23,7 +23,7 @@ from tallyspark.operators import reconciliation as RC
 from tallyspark.operators import reports as RP
 from tallyspark.operators import search as SR
 from tallyspark.operators import topic_log as TL
-from tallyspark.operators.common import chunk_width, plan_from_bounds
+from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ChunkPlan, plan_chunks
 from tallyspark.functions.jsoncodec import string_value, with_decoded_json
 from tallyspark.functions.times import parse_instant
 from tallyspark.plans import jobs as JB
@@ -36,13 +36,13 @@ def _events(t: Tables) -> DataFrame:
     return LC.lifecycle_events(OR.approved_orders(t.order_messages), t.executions, t.settlements, t.custody_movements)
 
 
-def _seq_plan(t: Tables, *tables: str) -> tuple[int, int, int]:
+def _seq_plan(t: Tables, *tables: str) -> ChunkPlan:
     """Chunk plan over ``seq`` sized from the raw tables, which only reads their ``seq`` columns."""
     seqs = None
     for name in tables:
         part = t.read(name).select("seq")
         seqs = part if seqs is None else seqs.unionByName(part)
-    return chunk_width(seqs, "seq")
+    return plan_chunks(seqs, "seq")
 
 
 def _history(t: Tables) -> DataFrame:
@@ -320,7 +320,7 @@ def stuck_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.stuck_trades(RC.reconcile_trades(events), feeds)
 
 
-def _staged_executions(spark: SparkSession, data_dir: str, *order_texts: str) -> tuple[DataFrame, DataFrame, tuple[int, int, int]]:
+def _staged_executions(spark: SparkSession, data_dir: str, *order_texts: str) -> tuple[DataFrame, DataFrame, ChunkPlan]:
     """Approved orders, executions and time chunks for the as-of match.
 
     The order fields it needs are written once, as the match reads them twice. The
@@ -330,10 +330,8 @@ def _staged_executions(spark: SparkSession, data_dir: str, *order_texts: str) ->
     staged = new_work_dir(spark, "executions_with_orders") + "/approved"
     fields = [F.col("f")[n].alias(n) for n in ("trade_id", "event_timestamp", "asset", "quantity", "price", *order_texts)]
     OR.approved_orders_full(t.order_messages).select("seq", "trade_id", "event_id", F.struct(*fields).alias("f")).write.parquet(staged)
-    micros = F.unix_micros(parse_instant(F.col("execution_timestamp")))
-    bounds = t.executions.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    rows = t.order_messages.count() + t.executions.count()
-    plan = (0, 1, 1) if bounds["lo"] is None else plan_from_bounds(int(bounds["lo"]), int(bounds["hi"]), rows)
+    times = t.executions.select(F.unix_micros(parse_instant(F.col("execution_timestamp"))).alias("micros"))
+    plan = plan_chunks(times, "micros", DEFAULT_CHUNK_ROWS // 2)  # each has about one order
     return spark.read.parquet(staged), t.executions, plan
 
 

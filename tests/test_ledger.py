@@ -11,6 +11,7 @@ from tallyspark import schemas as S
 from tallyspark.functions.jsoncodec import _make_batch_decoder
 from tallyspark.operators import ledger as LG
 from tallyspark.operators import orders as O
+from tallyspark.operators.common import chunk_of, dense_rank_by, plan_chunks
 from tallyspark.plans import jobs as JB
 from tallyspark.plans import queries as Q
 from tallyspark.session import new_work_dir
@@ -236,6 +237,15 @@ def test_discarded_versions_of_made_up_rows(spark):
     assert got == [(2, "x", "messages", ["a", "b", "c"]), (3, "y", "ledger", ["a"]), (5, "bad", "ledger", None)]
 
 
+def test_a_far_off_value_does_not_widen_the_chunks(spark):
+    values = spark.range(50_000).selectExpr("id as v").union(spark.sql("select -9000000000000000000 as v union all select 9000000000000000000"))
+    plan = plan_chunks(values, "v", 1000)
+    sizes = {r["c"]: r["count"] for r in values.groupBy(chunk_of(F.col("v"), plan).alias("c")).count().collect()}
+    assert max(sizes.values()) < 1100 and min(sizes) == -1 and max(sizes) == plan.chunks
+    ranked = dense_rank_by(values, "v", "rank", 1000)
+    assert ranked.filter("v between 0 and 49999 and rank <> v + 2").isEmpty() and ranked.count() == 50_002
+
+
 def test_dense_positions_across_many_chunks(spark, odd_dir):
     ledger = Tables(spark, odd_dir).ledger_events
     ids = sorted(r["ledger_id"] for r in _ledger_rows(odd_dir))
