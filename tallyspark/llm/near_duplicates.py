@@ -34,6 +34,8 @@ SAMPLES = 128  # MinHash samples, all in the odd sketch
 BANDS, BAND_SAMPLES = 16, 4  # a pair at similarity 0.85 shares no band once in 140,000 times
 SKETCH_BITS = 512
 LINK = "a bigint, b bigint"
+BITMAP_BITS = 1 << 15  # of Spark's bitmap functions
+MARKS = BITMAP_BITS << 10
 
 
 def shingle_sets(column: pa.Array, shingle_words: int):
@@ -161,6 +163,21 @@ def confirmed_links(
     return map_tasks(dealt, compare, LINK)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``doc_id`` is in ``wanted``, and the few others whose id has the same hash.
+
+    It keeps texts that a join would drop from being shuffled for it. The hashes
+    are marked in a bitmap of 4 MB, dealt over 1,024 rows, whatever the number of
+    ids; the more ids it marks, the fewer rows it can leave out.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    part, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
+    marks = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.pmod(F.floor(byte / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
+    return rows.join(F.broadcast(marks), (part == F.col("_part")) & marked, "left_semi")
+
+
 def near_duplicates(
     spark: SparkSession,
     documents: DataFrame,
@@ -195,7 +212,8 @@ def near_duplicates(
         .dropDuplicates(["doc_id", "bands"])
     )
     clusters = connected_components(sketch_links(chosen, percent / 100, block_rows), f"{folder}/clusters")
-    texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), text_bytes(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = likely_among(texts, clusters.select(F.col("id").alias("doc_id"))).select("doc_id", text_bytes("text").alias("text"))
     members = texts.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
     links = confirmed_links(members, percent, shingle_words, block_rows, block_bytes)
     components = connected_components(links, f"{folder}/components")

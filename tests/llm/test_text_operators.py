@@ -69,6 +69,14 @@ def test_near_duplicates_match_all_pairs(spark, block_rows):
     }
 
 
+def test_marked_rows_hold_all_wanted_ones(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("id * 7 as doc_id", "'x' as text")
+    wanted = rows.filter("doc_id % 5 = 0").select("doc_id")
+    found = near_duplicates.likely_among(rows, wanted)
+    assert wanted.join(found, "doc_id", "left_anti").isEmpty() and found.count() < 1.02 * wanted.count()
+    assert near_duplicates.likely_among(rows, wanted.limit(0)).isEmpty()
+
+
 def test_near_duplicates_with_missing_and_repeated_ids(spark):
     text = "one two three four five six seven"
     found = near_duplicates.near_duplicates(spark, documents(spark, [text, text, text, None], [4, 4, None, 9]))
