@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.byte_pairs import load, read_ranks
@@ -62,9 +62,10 @@ class TokenTotals:
 
 
 def count_tokens(documents: DataFrame, ranks: bytes, tokenizer: str) -> DataFrame:
-    """``doc_id, source, lang, tokenizer, text_key, tokens`` of whole texts; null texts have no tokens."""
+    """``doc_id, source, lang, tokenizer, n_bytes, tokens`` of whole texts; null texts have no tokens."""
+    text = text_bytes("text")
     rows = documents.select(
-        "doc_id", F.col("source").cast("string"), F.col("lang").cast("string"), F.xxhash64("text").alias("text_key"), text_bytes("text").alias("text")
+        "doc_id", F.col("source").cast("string"), F.col("lang").cast("string"), F.octet_length(text).cast("bigint").alias("n_bytes"), text.alias("text")
     )
     kept = rows.columns[:-1]
 
@@ -78,19 +79,27 @@ def count_tokens(documents: DataFrame, ranks: bytes, tokenizer: str) -> DataFram
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the corpus without exact copies: all documents arrive, then later copies of a text leave.
+    """Token totals of all documents, exact copies and null texts included.
 
-    The arrivals are sent twice, as a job that starts again would, and count once.
+    Documents arrive with an estimate of a token for every four bytes and without a
+    language. Then they move to their language, and last their estimates are revised
+    to true counts. The arrivals are sent twice, as a job that starts again would,
+    and count once.
     """
     folder = new_work_dir(spark, "token-totals")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     count_tokens(documents, read_ranks(), "byte_bpe_50k").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     totals = TokenTotals(spark, f"{folder}/totals")
-    arrivals = counts.select(*KEYS, F.lit(None).cast("bigint").alias("old_tokens"), F.col("tokens").alias("new_tokens"))
-    first = counts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    copies = counts.join(first, ["text_key", "doc_id"], "anti")
-    leaving = copies.select(*KEYS, F.col("tokens").alias("old_tokens"), F.lit(None).cast("bigint").alias("new_tokens"))
-    for batch, changes in (("arrivals", arrivals), ("copies", leaving), ("arrivals", arrivals)):
-        totals.commit(batch, changes)
+    none, estimate = F.lit(None).cast("bigint"), F.ceil(F.col("n_bytes") / 4)
+
+    def changes(old: Column, new: Column, lang: Column | None = None) -> DataFrame:
+        rows = counts.select(*KEYS, old.alias("old_tokens"), new.alias("new_tokens"))
+        return rows if lang is None else rows.withColumn("lang", lang)
+
+    unknown = F.lit(None).cast("string")
+    arrivals = changes(none, estimate, unknown)
+    moves = changes(estimate, none, unknown).unionByName(changes(none, estimate))
+    for batch, rows in (("arrivals", arrivals), ("languages", moves), ("counts", changes(estimate, F.col("tokens"))), ("arrivals", arrivals)):
+        totals.commit(batch, rows)
     return totals.totals()

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.llm import byte_pairs, mixing, near_duplicates, repeated_passages, token_totals, toxicity
 
@@ -193,6 +194,18 @@ def test_token_totals_follow_signed_changes(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "v1", 1, 12)]
 
 
+def test_corpus_totals_cover_copies_and_null_texts(spark, tmp_path):
+    texts = ["one two three", "one two three", "one two three", None, None, "", "four"]
+    documents(spark, texts).withColumn("lang", F.expr("if(doc_id = 6, null, lang)")).write.parquet(f"{tmp_path}/documents.parquet")
+    coder, want = byte_pairs.load(byte_pairs.read_ranks()), collections.defaultdict(lambda: [0, 0])
+    for i, text in enumerate(texts):
+        group = want[f"s{i % 3}", None if i == 6 else "en"]
+        group[0] += 1
+        group[1] += coder.encode(text or "").size
+    found = token_totals.corpus_token_totals(spark, str(tmp_path)).collect()
+    assert {(r.source, r.lang): [r.documents, r.tokens] for r in found} == want and len(found) == len(want)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_duplicates.near_duplicates(spark, none).count() == 0
