@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    gone = near_duplicates(spark, docs).filter("not kept").select("doc_id")
+    """One document of each group of near copies (80 % of their five-word shingles in common): the one with the smallest id."""
+    gone = near_duplicates(spark, docs, percent=80).filter("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "anti").select(docs.columns)
 
 

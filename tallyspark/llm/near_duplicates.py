@@ -32,6 +32,7 @@ from tallyspark.session import new_work_dir
 
 SAMPLES = 128  # MinHash samples, all in the odd sketch
 BANDS, BAND_SAMPLES = 16, 4  # a pair at similarity 0.85 shares no band once in 140,000 times
+ALL_BANDS = SAMPLES // BAND_SAMPLES  # for less than 0.85; a pair at 0.80 shares none once in 20 million times
 SKETCH_BITS = 512
 LINK = "a bigint, b bigint"
 BITMAP_BITS = 1 << 15  # of Spark's bitmap functions
@@ -45,14 +46,14 @@ def shingle_sets(column: pa.Array, shingle_words: int):
         yield first, last, *shingles(words.hashes(), words.first, shingle_words)
 
 
-def sketch(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures (n x 2), band keys (n x BANDS) and odd sketches of non-empty sets."""
+def sketch(values: np.ndarray, offsets: np.ndarray, count: int = BANDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures (n x 2), band keys (n x count) and odd sketches of non-empty sets."""
     starts = offsets[:-1]
     signature = np.stack([np.add.reduceat(mix(values), starts), np.add.reduceat(mix(values + seeds(1)[0]), starts)], 1)
     samples = np.stack([np.minimum.reduceat(values * factor, starts) for factor in seeds(SAMPLES)], 1)
-    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], starts.size, 0)
+    bands = np.repeat(np.arange(count, dtype=np.uint64)[None, :], starts.size, 0)
     for k in range(BAND_SAMPLES):
-        bands = mix(bands + samples[:, k : BANDS * BAND_SAMPLES : BAND_SAMPLES])
+        bands = mix(bands + samples[:, k : count * BAND_SAMPLES : BAND_SAMPLES])
     bits = mix(samples + seeds(SAMPLES, 500)) % np.uint64(SKETCH_BITS)
     odd = np.zeros((starts.size, SKETCH_BITS // 64), np.uint64)
     rows = np.arange(starts.size)
@@ -73,7 +74,7 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), flat)
 
 
-def document_sketches(documents: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+def document_sketches(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, bands: int = BANDS) -> DataFrame:
     """Per row: ``doc_id, n_shingles``, and for non-empty sets ``sig_a, sig_b, bands, odd``."""
 
     def run(batches):
@@ -86,8 +87,8 @@ def document_sketches(documents: DataFrame, id_col: str, text_col: str, shingle_
                         continue
                     ids = batch.column("doc_id").slice(first, last - first).take(pa.array(rows))
                     if full:
-                        signature, bands, odd = sketch(values, np.append(offsets[rows], offsets[-1]))
-                        more = [pa.array(signature[:, 0].view(np.int64)), pa.array(signature[:, 1].view(np.int64)), _lists(bands), _lists(odd)]
+                        signature, keys, odd = sketch(values, np.append(offsets[rows], offsets[-1]), bands)
+                        more = [pa.array(signature[:, 0].view(np.int64)), pa.array(signature[:, 1].view(np.int64)), _lists(keys), _lists(odd)]
                     else:
                         many = pa.list_(pa.int64())
                         more = [pa.nulls(rows.size, kind) for kind in (pa.int64(), pa.int64(), many, many)]
@@ -201,7 +202,8 @@ def near_duplicates(
     An empty table gives an empty result.
     """
     folder = new_work_dir(spark, "near-duplicates")
-    document_sketches(documents, id_col, text_col, shingle_words).write.parquet(f"{folder}/sketches")
+    bands = BANDS if percent >= 85 else ALL_BANDS
+    document_sketches(documents, id_col, text_col, shingle_words, bands).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     named = sketches.filter("sig_a is not null and doc_id is not null")

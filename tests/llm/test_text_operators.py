@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyspark.llm import byte_pairs, mixing, near_duplicates, repeated_passages, token_totals, toxicity
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, cluster int"
@@ -70,6 +71,17 @@ def test_near_duplicates_match_all_pairs(spark, block_rows):
     }
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    near, far = [*words[:94], *(f"x{i}" for i in range(10))], [*words[:90], *(f"y{i}" for i in range(14))]
+    texts = [" ".join(t) for t in (words, near, far)]
+    sets = [shingle_set(t) for t in texts]
+    shares = [len(sets[0] & s) / len(sets[0] | s) for s in sets[1:]]
+    assert 0.80 <= shares[0] < 0.85 and shares[1] < 0.80
+    left = corpus_pipeline.drop_near_copies(spark, documents(spark, texts), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+
+
 def test_marked_rows_hold_all_wanted_ones(spark):
     rows = spark.range(-50_000, 50_000).selectExpr("id * 7 as doc_id", "'x' as text")
     wanted = rows.filter("doc_id % 5 = 0").select("doc_id")
