@@ -2,13 +2,14 @@
 
 Toxic documents go, one document of each group of near copies stays, passages
 that an earlier document has are cut out, the rest is put in an order that mixes
-the sources evenly, and the texts are encoded. Each stage's result is written as
+the sources evenly, and the texts are encoded, with their place in that order. Each stage's result is written as
 a table before the next one reads it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.byte_pairs import encode_texts, read_ranks
@@ -47,10 +48,30 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(spark, docs).orderBy("mix_slot", "mix_key").select(docs.columns)
 
 
+def with_positions(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``position``: each row's number, from 0, in the order in which the table was written.
+
+    Spark reads a table's files in an order of its own; their names hold the order
+    of writing. Rows that don't come from files are numbered as they stand.
+    """
+    try:
+        name = F.col("_metadata.file_name")
+        places = {"_part": F.regexp_extract(name, r"part-(\d+)", 1).try_cast("bigint"), "_file": name, "_row": F.col("_metadata.row_index")}
+        rows = docs.withColumns(places)
+    except AnalysisException:
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        rows = docs.withColumns({"_part": F.spark_partition_id().cast("bigint"), "_file": F.lit(""), "_row": row})
+    before = Window.orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_part", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.select(F.col("_part").alias("_p"), F.col("_file").alias("_f"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    joined = rows.join(F.broadcast(files), F.col("_part").eqNullSafe(F.col("_p")) & (F.col("_file") == F.col("_f")))
+    return joined.select(*docs.columns, (F.col("_first") + F.col("_row")).alias("position"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` of every document."""
-    encoded = encode_texts(docs, read_ranks(), with_decoded=False)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"))
+    """``doc_id, ids, n_tokens, position`` of every document; sort by ``position`` to read the mixture."""
+    encoded = encode_texts(with_positions(docs), read_ranks(), with_decoded=False, more=("position",))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "position")
 
 
 STAGES = [

@@ -97,10 +97,12 @@ def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:
 
 
 def encode_texts(
-    documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = True
+    documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = True, more: tuple[str, ...] = ()
 ) -> DataFrame:
     """``doc_id, ids, decoded``: every whole text's token ids (array<int>) and, if wanted, the bytes they decode to.
 
+    The columns named in ``more`` follow as they are.
+
     Null texts count as empty and give no ids. Ids may be null or repeat: each
     row gives one row. Special tokens in a text are ordinary text. Bytes that are
     not UTF-8 are read as U+FFFD. An empty table gives an empty result.
@@ -116,12 +118,13 @@ def encode_texts(
                 flat = pa.array(np.concatenate(ids).astype(np.int32))
                 decoded = [coder.decode(x) if with_decoded else None for x in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(offsets, flat), pa.array(decoded, pa.binary())],
-                    ["doc_id", "ids", "decoded"],
+                    [part.column("doc_id"), pa.ListArray.from_arrays(offsets, flat), pa.array(decoded, pa.binary()), *(part.column(c) for c in more)],
+                    ["doc_id", "ids", "decoded", *more],
                 )
 
-    texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), text_bytes(text_col).alias("text"))
-    return texts.mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
+    texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), text_bytes(text_col).alias("text"), *more)
+    kinds = [f"{c} {documents.schema[c].dataType.simpleString()}" for c in more]
+    return texts.mapInArrow(run, ", ".join(["doc_id bigint, ids array<int>, decoded binary", *kinds]))
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:

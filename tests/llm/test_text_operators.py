@@ -195,6 +195,16 @@ def test_mixture_places_every_row(spark):
     assert placed.columns[: len(docs.columns)] == docs.columns
 
 
+def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
+    """The later files are the larger ones, which Spark reads first."""
+    texts = ["a " * (i * i) for i in range(60)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    rows.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
+    for docs in (spark.read.parquet(f"{tmp_path}/mixed"), rows):
+        found = corpus_pipeline.encode(spark, docs, "").collect()
+        assert sorted((r.position, r.doc_id) for r in found) == [(i, i) for i in range(60)]
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     totals = token_totals.TokenTotals(spark, f"file://{tmp_path}/totals")
     schema = "source string, lang string, tokenizer string, old_tokens bigint, new_tokens bigint"
