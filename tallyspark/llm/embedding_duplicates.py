@@ -19,7 +19,9 @@ from tallyspark.llm.components import connected_components
 from tallyspark.llm.vector_search import usable
 from tallyspark.session import new_work_dir
 
-PIVOTS = 256  # reference vectors, at most; chosen by a hash of the vector
+PIVOTS = 256  # reference vectors, at most; chosen by a hash of the vector among those that lie apart
+CANDIDATES = 8  # vectors looked at for each pivot
+APART = 0.8  # cosine that two pivots stay below
 NEAREST = 12  # pivots that describe a vector
 SHARED = 2  # pivots that two vectors must share to be compared
 
@@ -35,6 +37,20 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def pivots_apart(units: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` of ``units`` that are not close to one taken before.
+
+    A large cluster so gives one pivot. With many, its members' nearest pivots would
+    all lie inside it, in an order that is mostly noise, and links would be missed.
+    """
+    left, taken = np.ones(len(units), bool), []
+    while len(taken) < count and left.any():
+        taken.append(int(left.argmax()))
+        left &= units @ units[taken[-1]] < APART
+        left[taken[-1]] = False
+    return units[taken]
+
+
 def duplicate_embeddings(
     spark: SparkSession, vectors: DataFrame, threshold: float = 0.93, pivots: int = PIVOTS, block_rows: int = 512
 ) -> DataFrame:
@@ -54,10 +70,10 @@ def duplicate_embeddings(
     classes = sound_rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    chosen = classes.select("vector").orderBy(F.xxhash64("vector")).limit(pivots).collect()
+    chosen = classes.select("vector").orderBy(F.xxhash64("vector")).limit(CANDIDATES * pivots).collect()
     points: dict[int, np.ndarray] = {}
     for length in {len(r[0]) for r in chosen}:
-        points[length] = unit(np.array([r[0] for r in chosen if len(r[0]) == length], float))
+        points[length] = pivots_apart(unit(np.array([r[0] for r in chosen if len(r[0]) == length], float)), pivots)
 
     def describe(batches):
         for batch in batches:

@@ -54,6 +54,15 @@ def test_duplicate_embeddings_find_what_brute_force_finds(spark):
     assert all(found[i].component_id <= i and found[i].kept == (found[i].component_id == i) for i in found)
 
 
+def test_links_within_a_cluster_of_a_third_of_all_vectors(spark):
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(size=64) / 8 + rng.normal(size=(500, 64)) * 0.03, rng.normal(size=(1000, 64))])
+    units = values / np.linalg.norm(values, axis=1)[:, None]
+    want = (units @ units.T >= 0.93).sum() - len(values)
+    found = embedding_duplicates.duplicate_embeddings(spark, vectors(spark, values)).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * want <= found <= want
+
+
 def test_duplicate_embeddings_with_odd_vectors(spark):
     found = embedding_duplicates.duplicate_embeddings(spark, vectors(spark, ODD + ODD)).collect()
     assert {r.vec_id: r.n_links for r in found} == {**dict.fromkeys(range(14), 0), 6: 1, 13: 1}
