@@ -12,8 +12,10 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import functools
 import os
 from bisect import bisect_left, bisect_right, insort
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,7 @@ VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
 BUCKET_ROWS = 1_000_000
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 25
 
 
 # ------------------------------------------------------------------ token ids
@@ -52,18 +54,16 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of all words in a row, and the number of ids of each word."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return list(chain.from_iterable(found)), list(map(len, found))
 
-    def _encode_letters(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that are letters only, which can be encoded as one text: each ends with its first end-of-word token."""
-        found = []
-        for i in range(0, len(words), 1000):
-            part = words[i : i + 1000]
-            ids = np.array(self._tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            found += np.split(ids, ends[:-1]) if ends.size == len(part) else self._encode(part)
-        return found
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that are letters only, which are encoded as one text: each ends with its first end-of-word token."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if ends.size == len(words) else self._encode(words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
@@ -72,17 +72,27 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         distinct, numbers = coded.dictionary, coded.indices.to_numpy()
         letters = pc.match_substring_regex(distinct, r"^\p{L}+$").to_numpy(zero_copy_only=False)
-        tokens = np.empty(len(distinct), object)
-        for rows, encode in ((np.flatnonzero(letters), self._encode_letters), (np.flatnonzero(~letters), self._encode)):
-            for row, ids in zip(rows, encode(distinct.take(pa.array(rows)).to_pylist())):
-                tokens[row] = ids
-        sizes = np.fromiter(map(len, tokens), np.int64, tokens.size)
-        flat = np.concatenate([np.empty(0, np.uint32), *tokens])
+        parts, starts, sizes, done = [np.empty(0, np.uint32)], *np.zeros((2, len(distinct)), np.int64), 0
+        for alike, encode in ((letters, self._encode_letters), (~letters, self._encode)):
+            rows = np.flatnonzero(alike)
+            for i in range(0, rows.size, 1000):
+                own = rows[i : i + 1000]
+                ids, sizes[own] = encode(distinct.take(pa.array(own)).to_pylist())
+                starts[own] = done + np.cumsum(sizes[own]) - sizes[own]
+                parts.append(np.asarray(ids, np.uint32))
+                done += parts[-1].size
+        flat = np.concatenate(parts)
         ends = np.append(0, np.cumsum(sizes[numbers]))
-        first = np.repeat((np.cumsum(sizes) - sizes)[numbers] - ends[:-1], sizes[numbers])
+        first = np.repeat(starts[numbers] - ends[:-1], sizes[numbers])
         return flat[first + np.arange(ends[-1])], np.diff(ends[words.offsets.to_numpy()])
 
 
+@functools.lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, read once in each process."""
+    return WordTokenizer(path)
+
+
 PIECES = "piece int, start bigint, length bigint, ids binary"
 
 
@@ -98,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def run(batches):
-        encoder = WordTokenizer(path)
+        encoder = word_tokenizer(path)
         for batch in batches:
             for first, last, *_ in slices(batch.column("_text"), SLICE_BYTES):
                 part = batch.slice(first, last - first)
