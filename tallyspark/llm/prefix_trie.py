@@ -51,36 +51,41 @@ def stored_turns(conversations: DataFrame) -> DataFrame:
     return conversations.filter("conv_id is not null").select("conv_id", "turn", digest.alias("digest"), F.octet_length(text).cast("bigint").alias("size"))
 
 
-def rebuilt_prefixes(turns: DataFrame, base: Column, head: Column, longest_head: int) -> DataFrame:
-    """All prefixes of all rebuilt conversations: ``conv_id, length, depth, digest, size, total``, their node and the node before.
-
-    ``turns`` are ``stored_turns``, written to a table. A conversation takes the first ``head``
-    turns (at most ``longest_head``) of conversation ``base``, all if it has fewer and none
-    if it is missing, then its own turns after its first ``head``. ``digest`` and ``size``
-    are those of the prefix's last turn, ``total`` its summed sizes. Turns count in the order
-    of ``turn``, nulls first, ties by digest. The empty prefix has depth 0.
-    """
+def placed_turns(turns: DataFrame) -> DataFrame:
+    """``stored_turns`` with their ``place`` in the conversation, from 1: by ``turn``, nulls first, ties by digest."""
     part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-(1 << 62)))
-    placed = _running(turns.withColumns({"part": part, "place": F.lit(1)}), [F.asc_nulls_first("turn"), "digest"], ["place"])
-    first = F.when(F.col("place") <= longest_head, F.struct("place", "digest", "size"))
+    return _running(turns.withColumns({"part": part, "place": F.lit(1)}), [F.asc_nulls_first("turn"), "digest"], ["place"]).drop("part")
+
+
+def rebuilt_turns(placed: DataFrame, base: Column, head: Column, longest_head: int) -> DataFrame:
+    """The turns that each conversation has once rebuilt: ``conv_id, length, part, depth, digest, size``, and its empty start at depth 0.
+
+    A conversation takes the first ``head`` turns (at most ``longest_head``) of conversation
+    ``base``, all if it has fewer and none if it is missing, then its own after its first ``head``.
+    ``part`` is -1 for what comes from the base.
+    """
+    first = F.when(F.col("place") <= longest_head, F.struct(F.col("place").alias("depth"), "digest", "size"))
     own = placed.groupBy("conv_id").agg(F.max("place").alias("own"), F.sort_array(F.collect_list(first)).alias("head"))
     asked = own.select("conv_id", "own", base.alias("base"), head.cast("int").alias("skip"))
     taken = F.coalesce(F.slice(F.col("head"), F.lit(1), F.col("skip")), F.array().cast(own.schema["head"].dataType))
     joined = asked.join(own.select(F.col("conv_id").alias("base"), "head"), "base", "left").withColumn("head", taken)
     built = joined.withColumn("length", F.size("head") + F.greatest(F.col("own") - F.col("skip"), F.lit(0)))
-
-    columns = ["conv_id", "length", "part", "depth", "digest", "size"]
-    heads = built.select("conv_id", "length", F.lit(-1).cast("bigint").alias("part"), F.inline("head")).withColumnRenamed("place", "depth")
-    later = placed.drop("part").join(built.select("conv_id", "length", "skip", F.size("head").alias("kept")), "conv_id").filter("place > skip")
+    start = F.array(F.struct(F.lit(0).cast("bigint").alias("depth"), F.lit(b"").alias("digest"), F.lit(0).cast("bigint").alias("size")))
+    heads = built.select("conv_id", "length", F.lit(-1).cast("bigint").alias("part"), F.inline(F.concat(start, "head")))
+    later = placed.join(built.select("conv_id", "length", "skip", F.size("head").alias("kept")), "conv_id").filter("place > skip")
     later = later.withColumn("depth", F.col("place") - F.col("skip") + F.col("kept")).withColumn("part", F.floor(F.col("depth") / PART_TURNS))
+    return heads.unionByName(later.select(heads.columns))
+
+
+def rebuilt_prefixes(turns: DataFrame) -> DataFrame:
+    """The prefixes that end with each of the ``rebuilt_turns``: its node and the node before it, and ``total``, the summed sizes.
+
+    What comes from the base and each part of the conversation's own turns has a product of its own.
+    """
     # The same turn at another depth has another hash, so the order of turns counts.
-    hashes = {"hash_a": F.xxhash64("digest", "depth"), "hash_b": F.xxhash64("depth", "digest")}
-    rows = heads.select(columns).unionByName(later.select(columns)).withColumns({**hashes, "total": F.col("size")})
-    rows = _running(rows, ["depth"], ["total"], ("hash_a", "hash_b"))
-    rows = rows.withColumns({f"before_{c[-1]}": F.col(c).bitwiseXOR(own_hash) for c, own_hash in hashes.items()}).drop("part")
-    nothing = {"depth": 0, "size": 0, "total": 0, "hash_a": 0, "hash_b": 0, "before_a": 0, "before_b": 0}
-    empty = built.select("conv_id", "length", F.lit(b"").alias("digest"), *[F.lit(v).cast("bigint").alias(c) for c, v in nothing.items()])
-    return rows.unionByName(empty)
+    hashes = {c: F.when(F.col("depth") > 0, F.xxhash64(*of)).otherwise(0) for c, of in (("hash_a", ("digest", "depth")), ("hash_b", ("depth", "digest")))}
+    rows = _running(turns.withColumns({**hashes, "total": F.col("size")}), ["depth"], ["total"], ("hash_a", "hash_b"))
+    return rows.withColumns({f"before_{c[-1]}": F.col(c).bitwiseXOR(last) for c, last in hashes.items()}).drop("part")
 
 
 def _end_hashes(ends: DataFrame) -> DataFrame:
@@ -152,15 +157,20 @@ def prefix_nodes(prefixes: DataFrame) -> DataFrame:
 
 
 def prefix_trie(spark: SparkSession, conversations: DataFrame, base: Column, head: Column, longest_head: int) -> DataFrame:
-    """The ``prefix_nodes`` of ``conversations`` (``conv_id, turn, role, text``), rebuilt as ``rebuilt_prefixes`` says.
+    """The ``prefix_nodes`` of ``conversations`` (``conv_id, turn, role, text``), rebuilt as ``rebuilt_turns`` says.
 
     ``base`` and ``head`` are expressions over ``conv_id``. Rows without a ``conv_id`` are
     ignored, further columns too; repeated rows are turns of their own. Without rows there are no nodes.
     """
     folder = new_work_dir(spark, "prefix-trie")
-    stored_turns(conversations).write.parquet(f"{folder}/turns")
-    rebuilt_prefixes(spark.read.parquet(f"{folder}/turns"), base, head, longest_head).write.parquet(f"{folder}/prefixes")
-    return prefix_nodes(spark.read.parquet(f"{folder}/prefixes"))
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    placed = written(placed_turns(written(stored_turns(conversations), "stored")), "placed")
+    rebuilt = written(rebuilt_turns(placed, base, head, longest_head), "rebuilt")
+    return prefix_nodes(written(rebuilt_prefixes(rebuilt), "prefixes"))
 
 
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
