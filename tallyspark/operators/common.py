@@ -63,9 +63,12 @@ def dense_rank_by(
     rank_col: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     plan: ChunkPlan | None = None,
+    ties: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add a dense 1-based rank over a unique ordering column, computed in parallel.
 
+    Where the column isn't unique, ``ties`` names further columns that make it so.
+
     Rows are ranked within value-range chunks; each chunk's offset is the
     running count of earlier chunks, taken from a table of one row per chunk.
     That table's size is bounded by the number of chunks, so broadcasting it
@@ -78,7 +81,7 @@ def dense_rank_by(
         "_chunk",
         (F.sum("_n").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    within = F.row_number().over(Window.partitionBy("_chunk").orderBy(order_col))
+    within = F.row_number().over(Window.partitionBy("_chunk").orderBy(order_col, *ties))
     ranked = chunked.withColumn("_within", within).join(F.broadcast(offsets), "_chunk")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_within")).cast("bigint")).drop(
         "_chunk", "_within", "_offset"
