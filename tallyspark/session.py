@@ -58,7 +58,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_once(df: DataFrame, folder: str, name: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def write_once(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> None:
     """Write ``df`` as ``folder/name``, whole or not at all; a table that is there stays as it is.
 
     The rows are written aside and moved in place when complete, so a job that is
@@ -71,6 +76,6 @@ def write_once(df: DataFrame, folder: str, name: str) -> None:
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(target):
         return
-    df.write.parquet(attempt)
+    df.write.parquet(attempt, partitionBy=partition_by)
     if not fs.rename(make(attempt), target):
         raise OSError(f"could not move {attempt} to {folder}/{name}")

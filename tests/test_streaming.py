@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
+from pyspark.sql.types import StructType
 from test_reconciliation import EVENT_SCHEMA, SEQUENCES
 
 from tallyspark import schemas as S
@@ -9,6 +12,7 @@ from tallyspark.operators import reconciliation as R
 from tallyspark.session import new_work_dir
 from tallyspark.streaming import jobs as SJ
 from tallyspark.streaming import sources as SS
+from tallyspark.streaming.state_levels import StateLevels
 
 
 def _rows():
@@ -83,18 +87,36 @@ def test_trade_status_stream_equals_final_state(spark):
     assert current.exceptAll(final).count() == 0 and final.exceptAll(current).count() == 0
 
 
-def test_batches_tried_again_change_nothing_and_states_outlive_snapshots(spark, monkeypatch):
-    monkeypatch.setattr(SJ, "FULL_STATE_BATCHES", 2)
+@pytest.mark.parametrize("merged", [False, True])
+def test_batches_tried_again_change_nothing_and_states_outlive_merges(spark, merged):
     # Made up for the test: one trade has most events, and some events have no trade id.
     rows = _rows() + [(1000 + i, S.TOPIC_SETTLEMENTS, "T0", f"hot{i}", None, None, ("SETTLED", "FAILED")[i % 2], None) for i in range(50)]
     rows += [(2000, S.TOPIC_CUSTODY, None, "x1", None, None, "BLOCKED", None), (2010, S.TOPIC_EXECUTIONS, None, "x2", None, None, None, None)]
     rows += [(3000 + i, S.TOPIC_EXECUTIONS, f"T{i}", f"late{i}", None, None, None, None) for i in range(len(SEQUENCES))]
     work = new_work_dir(spark, "test_reconcile_batches")
+    states = StateLevels(spark, f"{work}/states", SJ.STATE_SCHEMA, "trade_key", buckets=3, fanout=2)
     parts = [rows[:9], rows[9:40], rows[40:-12], rows[-12:-10], rows[-10:-5], rows[-5:]]
     for number, part in enumerate(parts):
         for _ in range(2):
-            SJ.reconcile_batch(spark.createDataFrame(part, EVENT_SCHEMA), number, f"{work}/results", f"{work}/states")
+            SJ.reconcile_batch(spark.createDataFrame(part, EVENT_SCHEMA), number, f"{work}/results", states)
+            if merged:
+                states.merge(number + 1)
     got = SJ.read_results(spark, f"{work}/results")
     expected = R.reconciliation_history(spark.createDataFrame(rows, EVENT_SCHEMA), chunk_rows=7)
     assert got.count() == len(rows)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_batch_reads_its_own_buckets_of_few_runs(spark):
+    states = StateLevels(spark, new_work_dir(spark, "test_levels"), StructType.fromDDL("name string, n bigint"), "name", buckets=16, fanout=3)
+    for batch in range(11):
+        changed = [("every", batch), *[(f"{batch}-{i}", i) for i in range(20)]]
+        states.write(batch, spark.createDataFrame(changed, "name string, n bigint"))
+        if batch != 5:  # a merge that was missed is made up for
+            states.merge(batch + 1)
+    assert states.runs(11) == ["batches=0-8", "batches=9-9", "batches=10-10"]
+    assert states.runs(6) == ["batches=0-2", "batches=3-5"]
+    found = states.read(11, spark.createDataFrame([("every",), ("3-7",), ("unknown",)], "name string"))
+    assert sorted(map(tuple, found.collect())) == [("3-7", 7), ("every", 10)]
+    buckets = re.search(r"PartitionFilters: \[bucket#\d+ IN \(([\d,]+)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert 1 <= len(buckets[1].split(",")) <= 3
