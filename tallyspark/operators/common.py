@@ -9,6 +9,7 @@ boundaries.
 
 from __future__ import annotations
 
+import functools
 import math
 from typing import NamedTuple
 
@@ -114,6 +115,43 @@ def running_last(
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_prior"))).drop("_chunk", "_prior")
 
 
+def running_values(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[str],
+    chunk: Column,
+    sums: dict[str, Column] | None = None,
+    lasts: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Add running sums and last non-null values up to each row, per ``keys`` in the order of ``order_cols``.
+
+    ``chunk`` numbers runs of bounded size that follow each other in that order. Each
+    is scanned apart and then takes on what the key's earlier ones come to, so a hot key
+    is spread over as many tasks as it has chunks. ``df`` is read twice. Null keys are a key.
+    """
+    sums, lasts = sums or {}, lasts or {}
+    chunked = df.withColumn("_chunk", chunk)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {n: F.sum(v).over(inside) for n, v in sums.items()} | {n: F.last(v, ignorenulls=True).over(inside) for n, v in lasts.items()}
+    place = F.struct(*order_cols)
+    whole = {n: F.sum(v) for n, v in sums.items()} | {n: F.max_by(v, F.when(v.isNotNull(), place)) for n, v in lasts.items()}
+    chunks = chunked.groupBy(*keys, "_chunk").agg(*[v.alias(n) for n, v in whole.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = {n: F.sum(n).over(earlier) for n in sums} | {n: F.last(n, ignorenulls=True).over(earlier) for n in lasts}
+    names = [*keys, "_chunk"]
+    known = chunks.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(names)], *[v.alias(f"_before_{n}") for n, v in before.items()])
+    same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(names)])
+    joined = chunked.withColumns(running).join(known, same)
+    both = {n: F.col(n) + F.coalesce(f"_before_{n}", F.lit(0)) for n in sums} | {n: F.coalesce(n, f"_before_{n}") for n in lasts}
+    return joined.withColumns(both).select(*df.columns, *both)
+
+
+def first_per_event(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of rows with the same ``event_id`` (and ``keys``) only the first to arrive by ``seq``; rows without an id all stay."""
+    own = F.when(F.col("event_id").isNull(), F.col("seq")).alias("_own")
+    return rows.groupBy(*keys, "event_id", own).agg(F.min_by(F.struct(*rows.columns), "seq").alias("_first")).select("_first.*")
+
+
 def with_previous(
     df: DataFrame,
     order_col: str,

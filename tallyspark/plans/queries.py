@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
 from tallyspark.operators import facts as FA
+from tallyspark.operators import fills as FL
 from tallyspark.operators import ledger as LG
 from tallyspark.operators import lifecycle as LC
+from tallyspark.operators import links as LK
 from tallyspark.operators import orders as OR
+from tallyspark.operators import quality as QU
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators import reports as RP
 from tallyspark.operators import search as SR
@@ -376,6 +379,51 @@ def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.redelivered_events(OR.decode_messages(t.order_messages), t.executions, t.settlements, t.custody_movements)
 
 
+def match_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which execution filled which order, unit by unit; the orders' fields are written once."""
+    t, staged = Tables(spark, data_dir), new_work_dir(spark, "match_fills") + "/orders"
+    fields = OR.trade_fact_fields()
+    typed = [fields[name].alias(name) for name in ("event_id", "trade_id", "asset", "quantity")]
+    OR.readable_orders(t.order_messages).filter("reason is null").select("seq", *typed).write.parquet(staged)
+    return FL.match_fills(spark.read.parquet(staged), t.executions, _seq_plan(t, "order_messages", "executions"))
+
+
+def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that happened too early in their trade's life, by their own times or, if these don't parse, the broker's."""
+    t, staged = Tables(spark, data_dir), new_work_dir(spark, "lifecycle_violations") + "/events"
+    orders = OR.approved_orders_full(t.order_messages).withColumn("event_timestamp", OR.field_string("event_timestamp"))
+    stages = {
+        S.TOPIC_APPROVED: (orders.withColumn("status", F.lit(None).cast("string")), "event_timestamp"),
+        S.TOPIC_EXECUTIONS: (t.executions.withColumn("status", F.lit(None).cast("string")), "execution_timestamp"),
+        S.TOPIC_SETTLEMENTS: (t.settlements, "settlement_timestamp"),
+        S.TOPIC_CUSTODY: (t.custody_movements, "custody_timestamp"),
+    }
+    for topic, (feed, time) in stages.items():
+        micros = F.unix_micros(F.coalesce(parse_instant(F.col(time)), "broker_ts")).alias("micros")
+        feed.select("seq", F.lit(topic).alias("topic"), "trade_id", "status", micros).write.mode("append").parquet(staged)
+    return QU.lifecycle_violations(spark.read.parquet(staged))
+
+
+def failure_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which more than the expected 12 % of settlements failed or 8 % of custody movements got blocked, with 3 points allowed."""
+    t = Tables(spark, data_dir)
+    feeds = [feed.select("seq", "event_id", F.lit(topic).alias("topic"), "status") for topic, feed in ((S.TOPIC_SETTLEMENTS, t.settlements), (S.TOPIC_CUSTODY, t.custody_movements))]
+    return QU.failure_rate_shifts(feeds[0].unionByName(feeds[1]), {S.TOPIC_SETTLEMENTS: ("FAILED", 85, 15), S.TOPIC_CUSTODY: ("BLOCKED", 89, 11)})
+
+
+def linked_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LK.linked_trades(t.executions, t.settlements, t.custody_movements)
+
+
+def customers_most_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers behind the most rejected orders."""
+    verdicts = OR.readable_orders(Tables(spark, data_dir).order_messages)
+    staged = new_work_dir(spark, "customers_most_rejected") + "/verdicts"
+    verdicts.select(OR.field_string("customer_id").alias("customer_id"), "reason").write.parquet(staged)
+    return QU.customers_most_rejected(spark.read.parquet(staged))
+
+
 # ------------------------------------------------------------------ ledger
 
 
