@@ -31,6 +31,9 @@ from tallyspark.functions.jsoncodec import string_value, with_decoded_json
 from tallyspark.functions.times import parse_instant
 from tallyspark.plans import jobs as JB
 from tallyspark.session import new_work_dir
+from tallyspark.sources.ledger_index import EventIdIndex
+from tallyspark.sources.ledger_index import recorded_orders as recorded
+from tallyspark.sources.ledger_seal import LedgerSeal, seal_tree
 from tallyspark.sources.ledger_store import LedgerStore
 from tallyspark.sources.tables import Tables, table_path
 
@@ -488,6 +491,22 @@ def discarded_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.discarded_versions(spark.read.parquet(staged), t.ledger_events)
 
 
+def recorded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger row that already records each order message, looked up through an index of event ids."""
+    t, work = Tables(spark, data_dir), new_work_dir(spark, "recorded_orders")
+    OR.decode_events(t.order_messages).filter("readable").select("seq", "event_id").write.parquet(f"{work}/orders")
+    index = EventIdIndex(spark, f"{work}/index")
+    index.extend(t.ledger_events)
+    return recorded(spark.read.parquet(f"{work}/orders"), index)
+
+
+def seal_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger sealed by hashes over id ranges; returns the whole hash tree."""
+    seal = LedgerSeal(spark, new_work_dir(spark, "seal_ledger"))
+    seal.extend(Tables(spark, data_dir).ledger_events)
+    return seal_tree(seal.ranges())
+
+
 def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     base = LG.max_ledger_id(t.ledger_events)
