@@ -310,7 +310,7 @@ def merge_trade_state(stored: DataFrame, batch_events: DataFrame) -> DataFrame:
     """
     batch = trade_state_with_positions(batch_events)
     a, b = stored.alias("a"), batch.alias("b")
-    joined = a.join(b, F.col("a.trade_id") == F.col("b.trade_id"), "full_outer")
+    joined = a.join(b, F.col("a.trade_id").eqNullSafe(F.col("b.trade_id")), "full_outer")
 
     def pick(value: str, seq_col: str) -> Column:
         return F.when(_newer(F.col(f"a.{seq_col}"), F.col(f"b.{seq_col}")), F.col(f"b.{value}")).otherwise(

@@ -45,9 +45,9 @@ def feed_failures(topic: str, fields: Column) -> Column:
     return F.sort_array(F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(True)), F.lit(name)) for name, bad in checks])))
 
 
-def _judged(messages: DataFrame) -> DataFrame:
-    """``messages`` plus their decoded fields in ``_decoded``, ``_failed``, ``reason`` and ``route``."""
-    decoded = with_decoded_json(messages, "msg_value", "_decoded", _FIELDS)
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """``messages`` plus their decoded fields in ``_decoded``, ``_failed``, ``reason`` and ``route``; the functions on it decode nothing again."""
+    decoded = with_decoded_json(messages, "msg_value", "_decoded", _FIELDS, OR.ANNOTATION_KEYS)
     fields, topic = F.col("_decoded.picked"), F.col("topic")
     failed = F.when(topic == S.TOPIC_RAW_ORDERS, OR.schema_failures(fields))
     for name in FEED_REQUIRED:
@@ -73,17 +73,33 @@ def route_topic_log(messages: DataFrame) -> DataFrame:
     are ``approved`` or ``rejected``, other messages ``accepted`` or ``rejected``.
     """
     failed_fields = F.when(F.size("_failed") > 0, F.col("_failed")).alias("failed_fields")
-    return _judged(messages).select(*messages.columns, "reason", failed_fields, "route")
+    return judged_messages(messages).select(*messages.columns, "reason", failed_fields, "route")
 
 
 def trade_events(messages: DataFrame) -> DataFrame:
     """Approved orders and accepted feed messages as lifecycle events, for the reconciler."""
+    return judged_events(judged_messages(messages))
+
+
+def judged_events(judged: DataFrame) -> DataFrame:
+    """The same of ``judged_messages``."""
     fields, topic = F.col("_decoded.picked"), F.col("topic")
-    passed = _judged(messages).filter(F.col("route").isin(OR.ROUTE_APPROVED, ROUTE_ACCEPTED))
+    passed = judged.filter(F.col("route").isin(OR.ROUTE_APPROVED, ROUTE_ACCEPTED))
     texts = [string_value(fields[name]).alias(name) for name in S.LIFECYCLE_EVENTS.fieldNames() if name not in ("seq", "topic")]
     return passed.select("seq", F.when(topic == S.TOPIC_RAW_ORDERS, S.TOPIC_APPROVED).otherwise(topic).alias("topic"), *texts)
 
 
+def refused_messages(judged: DataFrame) -> DataFrame:
+    """Rejected messages with their reason and quarantined ones, as they came."""
+    return judged.filter(F.col("route").isin(OR.ROUTE_REJECTED, OR.ROUTE_QUARANTINED)).select(*S.ORDER_MESSAGES.fieldNames(), "route", "reason", F.col("_failed").alias("failed_fields"))
+
+
+def approved_orders_full(judged: DataFrame) -> DataFrame:
+    """The approved orders among ``judged_messages``, as ``orders.approved_orders_full`` gives them."""
+    approved = judged.filter(F.col("route") == OR.ROUTE_APPROVED).select("seq", "broker_ts", F.col("_decoded.picked").alias("f"), "_decoded.finite", "_decoded.segments")
+    return approved.withColumns({"payload": OR.approved_payload(), "event_id": OR.field_string("event_id"), "trade_id": OR.field_string("trade_id")})
+
+
 def feed_events(messages: DataFrame) -> DataFrame:
     """The accepted executions, settlements and custody movements as typed rows, absent fields at their defaults.
 
@@ -113,5 +129,5 @@ def feed_events(messages: DataFrame) -> DataFrame:
         "reason": own("reason"),
         "event_timestamp": F.coalesce(*times, iso_utc_text(F.col("broker_ts"))),
     }
-    accepted = _judged(messages).filter(F.col("route") == ROUTE_ACCEPTED)
+    accepted = judged_messages(messages).filter(F.col("route") == ROUTE_ACCEPTED)
     return accepted.select("seq", "topic", *[value.alias(name) for name, value in values.items()])

@@ -17,7 +17,7 @@ from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, plan_chunks
-from tallyspark.session import has_data_files
+from tallyspark.session import has_data_files, read_written
 from tallyspark.sources.ledger_store import LedgerStore
 
 ROUTED_COLUMNS = S.ROUTED_ORDERS.fieldNames()
@@ -190,7 +190,7 @@ def load_analytics(
     """
     routed_path = f"{out_dir}/routed_orders"
     write_routed_orders(messages, routed_path)
-    routed = spark.read.parquet(routed_path)
+    routed = read_written(spark, routed_path, S.ROUTED_ORDERS)
     trades_path = f"{out_dir}/approved_trade_events"
     append_table(FA.trade_facts_from_routed(routed), trades_path)
     approved = routed.filter(F.col("route") == OR.ROUTE_APPROVED).select("seq", "trade_id", "event_id")

@@ -21,16 +21,17 @@ from tallyspark.operators import ledger as LG
 from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import links as LK
 from tallyspark.operators import orders as OR
+from tallyspark.operators import positions as PO
 from tallyspark.operators import quality as QU
 from tallyspark.operators import reconciliation as RC
 from tallyspark.operators import reports as RP
 from tallyspark.operators import search as SR
 from tallyspark.operators import topic_log as TL
-from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ChunkPlan, plan_chunks
+from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ChunkPlan, first_per_event, plan_chunks
 from tallyspark.functions.jsoncodec import string_value, with_decoded_json
 from tallyspark.functions.times import parse_instant
 from tallyspark.plans import jobs as JB
-from tallyspark.session import new_work_dir
+from tallyspark.session import new_work_dir, read_written
 from tallyspark.sources.ledger_index import EventIdIndex
 from tallyspark.sources.ledger_index import recorded_orders as recorded
 from tallyspark.sources.ledger_seal import LedgerSeal, seal_tree
@@ -126,15 +127,16 @@ def intake_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validator in batch: all three outputs written in one pass, routes read back."""
     out = new_work_dir(spark, "intake_orders")
     JB.write_routed_orders(Tables(spark, data_dir).order_messages, out)
-    return spark.read.parquet(out).select("seq", "route", "reason")
+    return read_written(spark, out, S.ROUTED_ORDERS).select("seq", "route", "reason")
 
 
 def intake_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log of all four topics, written once in a folder for each route; quarantined rows keep their text."""
     out = new_work_dir(spark, "intake_topic_log")
     messages = spark.read.schema(S.ORDER_MESSAGES).parquet(table_path(data_dir, "topic_messages"))
-    TL.route_topic_log(messages).write.partitionBy("route").parquet(out)
-    return spark.read.parquet(out).select("seq", "topic", "route", "reason", "failed_fields")
+    routed = TL.route_topic_log(messages)
+    routed.write.partitionBy("route").parquet(out)
+    return read_written(spark, out, routed.schema).select("seq", "topic", "route", "reason", "failed_fields")
 
 
 def load_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,13 +348,34 @@ def _conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.execution_conformance(approved, executions, time_plan=plan)
 
 
-def customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settled holdings per customer and asset."""
+def _settled_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     t, texts = Tables(spark, data_dir), ("customer_id", "side")
     approved, executions, plan = _staged_executions(spark, data_dir, *texts)
     matched = RP.executions_with_orders(approved, executions, time_plan=plan, order_texts=texts)
     events = LC.lifecycle_events(approved, executions, t.settlements, t.custody_movements)
-    return RP.customer_positions(matched, RC.reconcile_trades(events))
+    return RP.settled_executions(matched, RC.reconcile_trades(events))
+
+
+def customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled holdings per customer and asset."""
+    return RP.customer_positions(_settled_executions(spark, data_dir))
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss per customer, asset and day, sold units matched with bought ones first in, first out."""
+    path = new_work_dir(spark, "realized_gains") + "/executions"
+    _settled_executions(spark, data_dir).write.parquet(path)
+    return PO.realized_gains(spark.read.parquet(path), _seq_plan(Tables(spark, data_dir), "executions"))
+
+
+def settlement_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest value that each customer had in executed but unsettled trades, and what is still open."""
+    texts = ("customer_id", "side")
+    approved, executions, plan = _staged_executions(spark, data_dir, *texts)
+    matched = RP.executions_with_orders(approved, executions, time_plan=plan, order_texts=texts)
+    first = first_per_event(matched.withColumn("seq", F.col("_s"))).drop("seq")
+    t = Tables(spark, data_dir)
+    return PO.settlement_exposure(RP.ordered_executions(first), t.settlements, _seq_plan(t, "executions", "settlements"))
 
 
 def execution_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -611,9 +634,9 @@ def _documents(t: Tables) -> DataFrame:
     return SR.event_documents(t.ledger_events, t.order_messages, t.executions, t.settlements, t.custody_movements)
 
 
-def investigation_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword posting list over every ledger row, order message and feed event."""
-    return SR.posting_index(_documents(Tables(spark, data_dir)))
+def investigation_search(spark: SparkSession, data_dir: str, query: str = "failed custody_mismatch blocked custody_account_mismatch", top_k: int = 1000) -> DataFrame:
+    """The events that match a free-text query best, by default those of trades that failed or got blocked over custody accounts."""
+    return search_events(spark, data_dir, query, top_k)
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import plain_python as P
 import pytest
 
+from tallyspark.operators import search as SR
 from tallyspark.plans import queries as Q
+from tallyspark.sources.tables import Tables
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -135,7 +139,9 @@ def test_search_index_holds_every_word_of_the_settlements(spark, small_dir):
         text = " ".join(str(v) for k, v in r.items() if k not in ("seq", "broker_ts") and v is not None)
         for word in re.findall(r"[a-z0-9]+(?:[-_.][a-z0-9]+)*", text.lower()):
             expected[word, str(r["seq"])] += 1
-    index = Q.investigation_search(spark, small_dir).filter("source = 'settlement.events'")
+    t = Tables(spark, small_dir)
+    documents = SR.event_documents(t.ledger_events, t.order_messages, t.executions, t.settlements, t.custody_movements)
+    index = SR.posting_index(documents).filter("source = 'settlement.events'")
     assert {(r["term"], r["doc_key"]): r["hits"] for r in index.collect()} == expected
 
 
@@ -179,24 +185,81 @@ def test_trades_per_status_and_day(spark, data_dir):
     assert {(r["day"], r["reconciliation_status"]): r["trades"] for r in Q.trade_status_by_day(spark, data_dir).collect()} == expected
 
 
-def test_customer_positions(spark, data_dir):
+def _executions_with_orders(spark, data_dir, every_trade=False):
+    """Of each event id the first execution, with its order; ``every_trade``: not only the consistent ones."""
     orders = dict(_orders(data_dir))
     executions, first = {r["seq"]: r for r in P.rows(data_dir, "executions")}, {}
     for seq, r in sorted(executions.items()):
         first.setdefault(r["event_id"] if r["event_id"] is not None else seq, seq)
     consistent = {t for t, s in P.final_states(P.lifecycle(data_dir)).items() if s["reconciliation_status"] == "CONSISTENT"}
     matches = {r["seq"]: r["order_seq"] for r in Q.execution_conformance(spark, data_dir).collect()}
+    found = [(executions[seq], orders.get(matches[seq])) for seq in first.values()]
+    return [(r, order) for r, order in found if order is not None and (every_trade or r["trade_id"] in consistent)]
+
+
+def _cents(price):
+    return int((Decimal(price * 100.0)).to_integral_value(ROUND_HALF_UP)) if math.isfinite(price) else None
+
+
+def test_customer_positions(spark, data_dir):
     expected = defaultdict(lambda: [0, 0, 0, 0.0, 0.0])
-    for seq in first.values():
-        r, order = executions[seq], orders.get(matches[seq])
-        if order is not None and r["trade_id"] in consistent:
-            sums, sold = expected[order["customer_id"], r["asset"]], order["side"] == "SELL"
-            sums[0] += 1
-            sums[1 + sold] += r["quantity"]
-            sums[3 + sold] += r["quantity"] * r["execution_price"]
+    for r, order in _executions_with_orders(spark, data_dir):
+        sums, sold = expected[order["customer_id"], r["asset"]], order["side"] == "SELL"
+        sums[0] += 1
+        sums[1 + sold] += r["quantity"]
+        sums[3 + sold] += r["quantity"] * r["execution_price"]
     got = {(r["customer_id"], r["asset"]): r for r in Q.customer_positions(spark, data_dir).collect()}
     assert got.keys() == expected.keys() and got
     for key, (count, bought, sold, paid, received) in expected.items():
         r = got[key]
         assert (r["executions"], r["bought"], r["sold"], r["position"]) == (count, bought, sold, bought - sold)
         assert (r["paid"], r["received"]) == (pytest.approx(paid), pytest.approx(received))
+
+
+def test_realized_gains(spark, data_dir):
+    """Unit by unit, as two queues for each customer and asset."""
+    queues, expected = defaultdict(lambda: ([], [])), defaultdict(lambda: [0, 0])
+    for r, order in sorted(_executions_with_orders(spark, data_dir), key=lambda pair: pair[0]["seq"]):
+        if r["quantity"] >= 1 and _cents(r["execution_price"]) is not None:
+            queues[order["customer_id"], r["asset"]][order["side"] == "SELL"].extend([r] * r["quantity"])
+    for (customer, asset), units in queues.items():
+        for bought, sold in zip(*units):
+            sums = expected[customer, asset, max(bought, sold, key=lambda r: r["seq"])["broker_ts"].date()]
+            sums[0] += 1
+            sums[1] += _cents(sold["execution_price"]) - _cents(bought["execution_price"])
+    got = {(r["customer_id"], r["asset"], r["day"]): [r["units"], r["gain_cents"]] for r in Q.realized_gains(spark, data_dir).collect()}
+    assert got == expected and got
+
+
+def test_settlement_exposure(spark, data_dir):
+    settled = {}
+    for r in sorted(P.rows(data_dir, "settlements"), key=lambda r: -r["seq"]):
+        if r["status"] == "SETTLED":
+            settled[r["trade_id"], r["execution_id"]] = r["seq"]
+    changes, customers = defaultdict(list), defaultdict(lambda: [0, 0])
+    for r, order in _executions_with_orders(spark, data_dir, every_trade=True):
+        cents, end = _cents(r["execution_price"]), settled.get((r["trade_id"], r["execution_id"]))
+        if r["quantity"] < 1 or cents is None or r["execution_price"] <= 0:
+            continue
+        value, still_open = r["quantity"] * cents, customers[order["customer_id"]]
+        if end is None or end > r["seq"]:
+            changes[order["customer_id"]].append((r["seq"], value))
+            if end is None:
+                still_open[0] += value
+                still_open[1] += 1
+            else:
+                changes[order["customer_id"]].append((end, -value))
+    expected = {}
+    for customer, still_open in customers.items():
+        level, peak, at = 0, 0, None
+        for seq, value in sorted(changes[customer]):
+            level += value
+            peak, at = (level, seq) if level > peak else (peak, at)
+        expected[customer] = (peak, at, *still_open)
+    got = {r["customer_id"]: tuple(r)[1:] for r in Q.settlement_exposure(spark, data_dir).collect()}
+    assert got == expected and got
+
+
+def test_investigators_get_ranked_events(spark, small_dir):
+    found = Q.investigation_search(spark, small_dir, "CUSTODY_MISMATCH failed", top_k=5).collect()
+    assert 0 < len(found) <= 5 and all("custody_mismatch" in r["text"] for r in found)
