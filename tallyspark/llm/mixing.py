@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 16
@@ -81,6 +81,21 @@ def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: in
     return out
 
 
+def text_size(text_col: str = "text") -> Column:
+    """A text's UTF-8 bytes; null texts have none."""
+    return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
+
+
+def tempered_weights(documents: DataFrame, power: float = 0.5, source_col: str = "source", text_col: str = "text") -> dict[str, float]:
+    """Target weights by each source's amount of text, to a ``power``: 1 keeps the shares as they are, 0 makes all equal.
+
+    In between, small sources get more than their share, so that they are heard from throughout. A null source has no
+    name and so no weight of its own.
+    """
+    sizes = documents.filter(F.col(source_col).isNotNull()).groupBy(F.col(source_col).cast("string")).agg(F.sum(text_size(text_col)))
+    return {source: float(max(size, 1)) ** power for source, size in sizes.collect()}  # one row for each source
+
+
 def mix_sources(
     spark: SparkSession,
     documents: DataFrame,
@@ -100,9 +115,9 @@ def mix_sources(
     period's rows for each time a source runs out, so sources may number hundreds.
     """
     names = [f for f in documents.columns if f not in ("mix_block", "mix_slot", "mix_key")]
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
-    rows = documents.select(*names).withColumns(
-        {"_source": F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")), "_size": size, "mix_key": F.xxhash64(id_col)}
+    source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
+    rows = documents.select(
+        F.struct(*names).alias("_row"), F.col(id_col).alias("_id"), source.alias("_source"), text_size(text_col).alias("_size"), F.xxhash64(id_col).alias("mix_key")
     )
     totals = rows.groupBy("_source").agg(F.count("_size").alias("n"), F.sum("_size").alias("size")).collect()
     widest = max((r["n"] for r in totals), default=0)
@@ -111,7 +126,7 @@ def mix_sources(
     chunks = rows.groupBy("_source", "_chunk").agg(F.sum("_size").alias("_sum"))
     earlier = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select("_source", "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_source", "_chunk").orderBy("mix_key", id_col, "_size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_source", "_chunk").orderBy("mix_key", "_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(chunks, ["_source", "_chunk"])
     placed = placed.withColumn("mix_block", F.floor((F.col("_start") + F.col("_before")) / F.lit(block_bytes)))
 
@@ -131,10 +146,10 @@ def mix_sources(
     since = F.col("mix_block") - F.col("_phase._first")
     turn = F.expr("(mix_block - _phase._first) div _phase._quota")
     slot = F.get(F.col("_phase._slots"), (since % F.col("_phase._quota")).cast("int")) + turn * F.col("_phase._period")
-    return found.select(*names, "mix_block", slot.alias("mix_slot"), "mix_key")
+    return found.select("_row.*", "mix_block", slot.alias("mix_slot"), "mix_key")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mixture of all sources in equal shares of text."""
+    """Every document's place in a mixture of all sources, each weighted by the square root of its amount of text."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(spark, documents).select("doc_id", "source", "mix_block", "mix_slot", "mix_key")
+    return mix_sources(spark, documents, tempered_weights(documents)).select("doc_id", "source", "mix_block", "mix_slot", "mix_key")

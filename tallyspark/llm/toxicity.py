@@ -7,7 +7,9 @@ beside the mention of a group, by giving each a short vector and adding the inne
 products of the vectors of all terms present.
 
 The machine is fitted on a bounded sample of labelled documents and then scores
-whole texts in one pass without a shuffle.
+whole texts in one pass without a shuffle. It first gets the terms that toxic texts
+have more often than others. Then it gets those that tell where it is still wrong, which
+may say nothing alone: a word that makes an insult harmless, for example.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ from tallyspark.llm.textbytes import Words, slices, text_bytes
 from tallyspark.session import new_work_dir
 
 TRAINING_ROWS = 20_000  # labelled documents that the machine is fitted on, at most
-TERMS = 2_000  # terms that the machine knows, at most
+# How far the toxic texts with a term must exceed what is expected of them, in standard deviations: first upwards only.
+TELLING = "error > 4 * sqrt(spread + 0.5) and bad >= 3"
+CORRECTING = "abs(error) > 5 * sqrt(spread + 1)"
+ROUNDS = 2  # times that terms are added for what the machine still gets wrong
 PREFIXES = (4, 5, 6)
 
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -98,7 +103,7 @@ def fit(
 def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Fit on at most ``training_rows`` rows of ``labels`` (``doc_id, toxic``), chosen by a hash of the id.
 
-    Equal texts count once. Only rows with an id and a label are used; without
+    Equal texts count once, with the label that most of them have, on a tie as toxic. Only rows with an id and a label are used; without
     any, every text gets the same low score.
     """
     chosen = (
@@ -110,42 +115,50 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, training
     )
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes("text").alias("text"))
     sample = f"{new_work_dir(spark, 'toxicity')}/sample"
-    texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).write.parquet(sample)
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
+    labelled.agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")).write.parquet(sample)
     sampled = spark.read.parquet(sample)
 
-    def count(batches):
+    total = sampled.agg(F.count("toxic").alias("n"), F.avg("toxic").alias("share")).first()
+    machine = fit(np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int), np.array([total["share"] or 0.0]))
+    if not total["n"] or total["share"] in (0.0, 1.0):
+        return machine
+    for turn in range(1 + ROUNDS):
+        telling = _term_errors(sampled, machine).filter(CORRECTING if turn else TELLING)
+        found = np.array([r["term"] for r in telling.select("term").collect()], np.int64).view(np.uint64)
+        terms = np.union1d(machine.terms, found)
+        if terms.size == machine.terms.size:
+            break
+        machine = fit(terms, *_present(sampled, terms))
+    return machine
+
+
+def _term_errors(sampled: DataFrame, machine: FactorizationMachine) -> DataFrame:
+    """``term, error, spread, bad`` of each term's texts: how many more are toxic than ``machine`` expects, the variance of that, and how many are."""
+
+    def sums(batches):
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
             for first, last, data, offsets in slices(batch.column("text")):
                 terms, rows = document_terms(data, offsets)
+                expected = machine.scores(*machine.known(terms, rows), last - first)
                 order = np.argsort(terms, kind="stable")  # a term's texts stay in order
                 terms, rows = terms[order], rows[order]
                 fresh = np.ones(terms.size, bool)
                 fresh[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
                 terms, rows = terms[fresh & (terms != 0)], rows[fresh & (terms != 0)]
-                starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if terms.size else np.empty(0, int)
-                if starts.size:
-                    bad = np.add.reduceat(toxic[first:last][rows].astype(np.int64), starts)
-                    keep = bad > 0
-                    seen = np.diff(np.append(starts, terms.size))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(terms[starts].view(np.int64)[keep]), pa.array(bad[keep]), pa.array(seen[keep])], ["term", "bad", "seen"]
-                    )
+                if terms.size:
+                    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+                    values = (toxic[first:last] - expected, expected * (1 - expected), toxic[first:last].astype(np.int64))
+                    added = [pa.array(np.add.reduceat(v[rows], starts)) for v in values]
+                    yield pa.RecordBatch.from_arrays([pa.array(terms[starts].view(np.int64)), *added], ["term", "error", "spread", "bad"])
 
-    total = sampled.agg(F.count("toxic").alias("n"), F.avg("toxic").alias("share")).first()
-    if not total["n"] or total["share"] in (0.0, 1.0):
-        return fit(np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int), np.array([total["share"] or 0.0]))
-    expected, share = F.col("seen") * F.lit(total["share"]), total["share"]
-    telling = (
-        sampled.mapInArrow(count, "term bigint, bad bigint, seen bigint")
-        .groupBy("term")
-        .agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen"))
-        .withColumn("excess", (F.col("bad") - expected) / F.sqrt(expected * F.lit(1 - share)))
-        .filter("bad >= 3 and excess > 3")
-        .orderBy(F.desc("excess"), "term")
-        .limit(TERMS)
-    )
-    terms = np.sort(np.array([r["term"] for r in telling.collect()], np.int64).view(np.uint64))
+    names = ("error", "spread", "bad")
+    return sampled.mapInArrow(sums, "term bigint, error double, spread double, bad bigint").groupBy("term").agg(*[F.sum(n).alias(n) for n in names])
+
+
+def _present(sampled: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sampled texts' terms among ``terms`` as ``rows, places``, and their labels."""
     blank = FactorizationMachine(terms, 0.0, np.zeros(terms.size), np.zeros((terms.size, 1)))
 
     def present(batches):
@@ -159,24 +172,25 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, training
 
     found = sampled.mapInArrow(present, "places array<int>, toxic int").collect()
     rows = np.repeat(np.arange(len(found)), [len(r["places"]) for r in found])
-    places = np.array([p for r in found for p in r["places"]], np.int64)
-    return fit(terms, rows, places, np.array([r["toxic"] for r in found], float))
+    return rows, np.array([p for r in found for p in r["places"]], np.int64), np.array([r["toxic"] for r in found], float)
 
 
 def score_texts(documents: DataFrame, machine: FactorizationMachine, text_col: str = "text") -> DataFrame:
-    """``documents`` plus ``toxicity``, a double from 0 to 1 from the whole text; null texts count as empty."""
-    name = "toxicity"
-    schema = documents.drop(name).schema.add(name, "double")
+    """``documents`` plus ``toxicity``, a double from 0 to 1 from the whole text, in place of a column of that name.
+
+    Null texts count as empty. Every row gets a score, repeated rows the same one; without rows there is none.
+    """
+    kept = documents.drop("toxicity")
+    schema = kept.select(F.struct("*").alias("row")).schema.add("toxicity", "double")
 
     def run(batches):
         for batch in batches:
             out = np.empty(batch.num_rows)
-            for first, last, data, offsets in slices(batch.column("_bytes")):
+            for first, last, data, offsets in slices(batch.column("bytes")):
                 out[first:last] = machine.scores(*machine.known(*document_terms(data, offsets)), last - first)
-            columns = [c for c, n in zip(batch.columns, batch.schema.names) if n != "_bytes"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(out)], [*batch.schema.names[: len(columns)], name])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out)], ["row", "toxicity"])
 
-    return documents.drop(name).withColumn("_bytes", text_bytes(text_col)).mapInArrow(run, schema)
+    return kept.select(F.struct("*").alias("row"), text_bytes(text_col).alias("bytes")).mapInArrow(run, schema).select("row.*", "toxicity")
 
 
 def held_out(id_col: str = "doc_id"):

@@ -169,6 +169,21 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert len(scores) == 902 and scores[900] == scores[901] < 0.5
 
 
+def test_toxicity_learns_a_word_that_makes_an_insult_harmless(spark):
+    """Made-up labels: the insult is toxic, unless the text also says that it is quoted. The table has clashing column names."""
+    rng, rows = random.Random(7), []
+    for i in range(3000):
+        words, insult, quoted = [f"word{rng.randint(0, 300)}" for _ in range(25)], rng.random() < 0.45, rng.random() < 0.5
+        words += ["blorp"] * insult + ["quoted"] * quoted
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(insult and not quoted), "x", 1.0))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, bytes string, row double")
+    scored = toxicity.score_texts(docs, toxicity.train(spark, docs, docs.filter("doc_id < 2000").select("doc_id", "toxic")))
+    assert scored.columns == [*docs.columns, "toxicity"]
+    right = [(r.toxicity >= 0.5) == bool(r.toxic) for r in scored.filter("doc_id >= 2000").collect()]
+    assert sum(right) / len(right) > 0.95
+
+
 def test_toxicity_without_labels(spark):
     machine = toxicity.train(spark, documents(spark, ["a b"]), spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert 0 <= toxicity.score_texts(documents(spark, ["a b"]), machine).first().toxicity < 0.5
@@ -195,6 +210,22 @@ def test_mixture_places_every_row(spark):
     assert placed.columns[: len(docs.columns)] == docs.columns
 
 
+def test_sources_stay_within_a_block_of_their_tempered_weights(spark):
+    """Made-up texts of 100 bytes: one source has most of them. Columns are named like those that the operator works with."""
+    sizes = {"big": 1600, "middle": 400, "small": 100}
+    rows = [(i, source, "x" * 100, "a", 1, "b") for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, _source string, _size int, _row string")
+    weights = mixing.tempered_weights(docs)
+    assert {s: round(w / weights["small"], 6) for s, w in weights.items()} == {"big": 4, "middle": 2, "small": 1}
+    placed = mixing.mix_sources(spark, docs, weights, block_bytes=1000)
+    assert {tuple(r)[:6] for r in placed.collect()} == set(rows)
+    slots = sorted({(r.mix_slot, r.source) for r in placed.collect()})
+    done = collections.Counter()
+    for turn, (_, source) in enumerate(slots[: 7 * 10], 1):  # until the small source runs out
+        done[source] += 1
+        assert all(abs(done[s] - turn * w / sum(weights.values())) < 1.1 for s, w in weights.items())
+
+
 def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
     """The later files are the larger ones, which Spark reads first."""
     texts = ["a " * (i * i) for i in range(60)]
