@@ -1,9 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Toxic documents go, one document of each group of near copies stays, passages
-that an earlier document has are cut out, the rest is put in an order that mixes
-the sources evenly, and the texts are encoded, with their place in that order. Each stage's result is written as
-a table before the next one reads it.
+that an earlier document has are cut out, the rest is put in an order that mixes the
+sources by target weights, and the texts are encoded, with their place in that order.
+Each stage's result is written as a table before the next one reads it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.byte_pairs import encode_texts, read_ranks
-from tallyspark.llm.mixing import mix_sources
+from tallyspark.llm.mixing import mix_sources, tempered_weights
 from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.repeated_passages import repeated_spans, with_text_key
 from tallyspark.llm.toxicity import score_texts, train
@@ -44,8 +44,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, ordered so that every stretch has equal shares of text of the sources that are left."""
-    return mix_sources(spark, docs).orderBy("mix_slot", "mix_key").select(docs.columns)
+    """All documents, ordered so that every stretch mixes the sources by the square root of their amounts of text."""
+    return mix_sources(spark, docs, tempered_weights(docs)).orderBy("mix_slot", "mix_key").select(docs.columns)
 
 
 def with_positions(docs: DataFrame) -> DataFrame:
