@@ -186,11 +186,12 @@ def score_texts(documents: DataFrame, machine: FactorizationMachine, text_col: s
     def run(batches):
         for batch in batches:
             out = np.empty(batch.num_rows)
-            for first, last, data, offsets in slices(batch.column("bytes")):
+            texts = batch.column("row").field(text_col)  # a null text has no bytes
+            for first, last, data, offsets in slices(texts):
                 out[first:last] = machine.scores(*machine.known(*document_terms(data, offsets)), last - first)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out)], ["row", "toxicity"])
 
-    return kept.select(F.struct("*").alias("row"), text_bytes(text_col).alias("bytes")).mapInArrow(run, schema).select("row.*", "toxicity")
+    return kept.select(F.struct("*").alias("row")).mapInArrow(run, schema).select("row.*", "toxicity")
 
 
 def held_out(id_col: str = "doc_id"):
