@@ -116,8 +116,9 @@ def mix_sources(
     """
     names = [f for f in documents.columns if f not in ("mix_block", "mix_slot", "mix_key")]
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
+    own = [f"_column{i}" for i in range(len(names))]  # so that no name clashes
     rows = documents.select(
-        F.struct(*names).alias("_row"), F.col(id_col).alias("_id"), source.alias("_source"), text_size(text_col).alias("_size"), F.xxhash64(id_col).alias("mix_key")
+        *[F.col(name).alias(c) for name, c in zip(names, own)], F.col(id_col).alias("_id"), source.alias("_source"), text_size(text_col).alias("_size"), F.xxhash64(id_col).alias("mix_key")
     )
     totals = rows.groupBy("_source").agg(F.count("_size").alias("n"), F.sum("_size").alias("size")).collect()
     widest = max((r["n"] for r in totals), default=0)
@@ -146,7 +147,7 @@ def mix_sources(
     since = F.col("mix_block") - F.col("_phase._first")
     turn = F.expr("(mix_block - _phase._first) div _phase._quota")
     slot = F.get(F.col("_phase._slots"), (since % F.col("_phase._quota")).cast("int")) + turn * F.col("_phase._period")
-    return found.select("_row.*", "mix_block", slot.alias("mix_slot"), "mix_key")
+    return found.select(*[F.col(c).alias(name) for name, c in zip(names, own)], "mix_block", slot.alias("mix_slot"), "mix_key")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
