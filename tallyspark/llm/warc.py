@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 
 import pyarrow as pa
@@ -134,7 +135,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Payloads of responses are put together from their segments and digested
     again; a missing segment, a wrong total length or a wrong digest is an error.
     Revisits state the length and digest of the payload they refer to and have
-    a null payload.
+    a null payload. Archives of other writers will do too: their pages have no ``page_id``,
+    chunks are taken apart where the response says that it has them, and records that are no
+    pages, such as requests, are skipped. Without archives there are no rows.
     """
     names = [field.split()[0] for field in SEGMENT.split(", ")]
 
@@ -143,6 +146,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for content in batch.column("content"):
                 data, rows, held = gzip.decompress(content.as_buffer()), [], 0
                 for head, block in parse_archive(data):
+                    if head["warc-type"] not in ("response", "revisit", "continuation"):
+                        continue
                     revisit = head["warc-type"] == "revisit"
                     total = head.get("x-payload-length") if revisit else head.get("warc-segment-total-length")
                     origin, number = head.get("warc-segment-origin-id", head["warc-record-id"]), head.get("warc-segment-number")
@@ -190,15 +195,18 @@ def _pages(batches):
             for row in batch.slice(i, 64).to_pylist():
                 page, kind, refers = (None if row[c] is None else row[c] for c in ("page_id", "record_type", "refers_to"))
                 if kind == "revisit":
-                    rows.append([int(page), row["total"], row["digest"], kind, int(refers), None])
+                    rows.append([None if page is None else int(page), row["total"], row["digest"], kind, None if refers is None else int(refers), None])
                     continue
                 block = b"".join(row["blocks"])
                 if row["numbers"] != [0] and (row["numbers"] != list(range(1, len(row["numbers"]) + 1)) or len(block) != row["total"]):
                     raise ValueError(f"page {page}: segments {row['numbers']} have {len(block)} bytes, not {row['total']}")
-                payload = unchunked(block[block.index(b"\r\n\r\n") + 4 :])
-                if payload_digest(payload) != row["digest"]:
+                head, _, payload = block.partition(b"\r\n\r\n")
+                if re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", head):
+                    payload = unchunked(payload)
+                digest = payload_digest(payload)
+                if row["digest"] not in ("", digest):
                     raise ValueError(f"page {page}: the payload does not have its digest")
-                rows.append([None if page is None else int(page), len(payload), row["digest"], kind, None, payload])
+                rows.append([None if page is None else int(page), len(payload), digest, kind, None, payload])
             yield _batch(rows, names, PAGE)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -83,6 +84,20 @@ def test_archives_give_every_page_back(spark, tmp_path):
         assert (found[i].record_type, found[i].refers_to, found[i].payload) == state
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records: a description of the archive, a request, and one response without and one with chunks."""
+    http = b"HTTP/1.1 200 OK\r\n"
+    blocks = {"warcinfo": b"software: x\r\n", "request": b"GET / HTTP/1.1\r\n\r\n"}
+    blocks["response"] = http + b"Content-Length: 5\r\n\r\n5\r\nab"
+    records = [*blocks.items(), ("response", http + b"Transfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n0\r\n\r\n")]
+    text = b""
+    for i, (kind, block) in enumerate(records):
+        text += f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(text))
+    found = warc.read_archives(spark, f"file://{tmp_path}").collect()
+    assert sorted(bytes(r.payload) for r in found) == [b"5\r\nab", b"abc"] and {r.page_id for r in found} == {None}
+
+
 def test_missing_segment_is_an_error():
     rows = {"page_id": "1", "record_type": "response", "refers_to": None, "digest": "", "blocks": [b"x"], "numbers": [1, 3], "total": 1}
     batch = warc.pa.RecordBatch.from_pylist([rows])
