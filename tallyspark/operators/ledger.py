@@ -7,9 +7,9 @@ one row per map task) and ids already stored are dropped with an anti join.
 New rows get ``ledger_id`` = stored maximum + rank by ``seq``.
 
 Building a chain is serial by definition: each hash needs the previous one.
-The single chain folds in seq-range rounds. Each round is one job that appends
-its rows to the output table, so a crash leaves a valid chain prefix, and a
-rerun resumes after it. Keyed chains (one per customer or bucket of trades) fold
+The single chain folds in seq-range rounds of bounded size. Each round is one job
+that appends its rows to the output table, so a crash leaves a valid chain prefix,
+and a rerun resumes after it. Keyed chains (one per customer or bucket of trades) fold
 in parallel in one pass over sorted rows.
 
 Auditing needs no recursion: each row's hash is recomputed from its stored
@@ -39,6 +39,7 @@ from tallyspark.operators.common import (
     dense_rank_by,
     with_previous,
 )
+from tallyspark.session import read_written
 
 LEDGER_KEY = "ledger"
 
@@ -205,7 +206,8 @@ def build_chains(
     """Fold ``rows`` into chains round by round, appending each round through ``write_round``.
 
     ``seq_plan`` chunks ``seq``. With one chunk there is a single fold. Otherwise rows are staged once, partitioned by
-    chunk, and each round reads one chunk by partition pruning. After a round,
+    chunk, and each round reads one chunk by partition pruning. The staged files
+    are rebalanced, so a chunk has few of them and no task writes many rows. After a round,
     ``after_round(tips)`` returns the tips for the next one,
     read back from what the round wrote.
     """
@@ -214,14 +216,11 @@ def build_chains(
         return
     if stage_dir is None or after_round is None:
         raise ValueError("multi-round chains need a staging folder and a tip reader")
-    rows.withColumn("_chunk", chunk_of(F.col("seq"), seq_plan)).write.mode("overwrite").partitionBy(
-        "_chunk"
-    ).parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
-    for chunk in range(-1, seq_plan.chunks + 1):
-        part = staged.filter(F.col("_chunk") == chunk).drop("_chunk")
-        if part.isEmpty():
-            continue
+    chunked = rows.withColumn("_chunk", chunk_of(F.col("seq"), seq_plan))
+    chunked.hint("rebalance", "_chunk").write.mode("overwrite").partitionBy("_chunk").parquet(stage_dir)
+    staged = read_written(spark, stage_dir, chunked.schema)
+    for row in staged.select("_chunk").distinct().orderBy("_chunk").collect():
+        part = staged.filter(F.col("_chunk") == row["_chunk"]).drop("_chunk")
         write_round(fold_round(part, key_col, tips))
         tips = after_round(tips)
 

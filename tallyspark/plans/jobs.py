@@ -16,7 +16,7 @@ from tallyspark.operators import ledger as LG
 from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
-from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, plan_chunks
+from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ORDERED_CHUNK_ROWS, plan_chunks
 from tallyspark.session import has_data_files, read_written
 from tallyspark.sources.ledger_store import LedgerStore
 
@@ -86,7 +86,7 @@ def append_approved_orders(
     messages: DataFrame,
     store: LedgerStore,
     work_dir: str,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int = ORDERED_CHUNK_ROWS,
     allowed=S.ALLOWED_ASSETS,
 ) -> int:
     """Validate messages and append every new approved order to the ledger store.
@@ -111,12 +111,12 @@ def append_candidates(
     candidates: DataFrame,
     store: LedgerStore,
     work_dir: str,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int = ORDERED_CHUNK_ROWS,
 ) -> int:
     """Append the new first arrivals among staged ledger candidates; returns the prior tip id."""
     tip = store.tip()
     base = 0 if tip is None else tip[0]
-    new = LG.new_ledger_events(candidates, store.read()).withColumn("_chain", F.lit(LG.LEDGER_KEY))
+    new = LG.new_ledger_events(candidates, store.read()).drop("trade_id", "customer_id").withColumn("_chain", F.lit(LG.LEDGER_KEY))
     tips = None
     if tip is not None:
         tips = spark.createDataFrame([(LG.LEDGER_KEY, tip[1], tip[0])], "_chain STRING, tip_hash STRING, tip_position BIGINT")

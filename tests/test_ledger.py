@@ -252,3 +252,25 @@ def test_dense_positions_across_many_chunks(spark, odd_dir):
     expected = {ledger_id: i + 1 for i, ledger_id in enumerate(ids)}
     got = {r["ledger_id"]: r["position"] for r in LG.ordered_ledger(ledger, chunk_rows=37).collect()}
     assert got == expected
+
+
+class _CountingStore(LedgerStore):
+    """Keeps the number of rows of each append, and so of each task that hashes a chain."""
+
+    def append(self, rows):
+        super().append(rows)
+        self.appended = [*getattr(self, "appended", []), self.read().count() - sum(getattr(self, "appended", []))]
+
+
+def test_no_task_hashes_a_large_batch_alone(spark):
+    work = new_work_dir(spark, "large_batch")
+    # made-up orders with short payloads
+    texts = {n: F.lit("x") for n in ("event_type", "source_network", "trade_id", "customer_id", "rejection_reason")}
+    orders = spark.range(1_100_000).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("event_id"), F.col("id").cast("string").alias("payload"))
+    orders.withColumns(texts).withColumn("eligible", F.lit(True)).write.parquet(f"{work}/candidates")
+    store = _CountingStore(spark, f"{work}/ledger")
+    assert JB.append_candidates(spark, spark.read.parquet(f"{work}/candidates"), store, work) == 0
+    assert sum(store.appended) == 1_100_000 and max(store.appended) <= 500_000
+    assert store.tip()[0] == 1_100_000
+    assert JB.append_candidates(spark, spark.read.parquet(f"{work}/candidates"), store, f"{work}/again") == 1_100_000
+    assert sum(store.appended) == 1_100_000
