@@ -33,7 +33,7 @@ from tallyspark.functions.hashchain import make_folder
 from tallyspark.functions.jsoncodec import changed_keys, with_decoded_json
 from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
-    DEFAULT_CHUNK_ROWS,
+    ORDERED_CHUNK_ROWS,
     ChunkPlan,
     chunk_of,
     dense_rank_by,
@@ -52,7 +52,7 @@ def read_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.select("ledger_id", "event_id", "payload", "previous_hash", "event_hash")
 
 
-def ordered_ledger(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def ordered_ledger(ledger: DataFrame, chunk_rows: int = ORDERED_CHUNK_ROWS) -> DataFrame:
     """The ledger in chain order with each row's dense 1-based position."""
     rows = ledger.select("ledger_id", "event_id", "previous_hash", "event_hash")
     ranked = dense_rank_by(rows, "ledger_id", "position", chunk_rows)
@@ -155,7 +155,7 @@ def discarded_versions(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 def ledger_sequence(
     new_events: DataFrame,
     base_id: int,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int = ORDERED_CHUNK_ROWS,
     seq_plan: ChunkPlan | None = None,
 ) -> DataFrame:
     """New events numbered densely in seq order after ``base_id`` (the stored maximum)."""
@@ -278,14 +278,14 @@ def expected_hash(previous_hash: Column, canonical: Column) -> Column:
     )
 
 
-def with_expected_links(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def with_expected_links(rows: DataFrame, chunk_rows: int = ORDERED_CHUNK_ROWS) -> DataFrame:
     """Ledger rows with ``expected_previous_hash``, the hash stored in the row before, and ``link_ok``."""
     linked = with_previous(rows, "ledger_id", ["event_hash"], chunk_rows)
     linked = linked.withColumnRenamed("prev_event_hash", "expected_previous_hash")
     return linked.withColumn("link_ok", F.col("previous_hash").eqNullSafe(F.col("expected_previous_hash")))
 
 
-def audit_rows(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def audit_rows(ledger: DataFrame, chunk_rows: int = ORDERED_CHUNK_ROWS) -> DataFrame:
     """Every ledger row with its expected previous hash and expected hash.
 
     A row's hash depends on that row alone, so it is worked out where the payload
@@ -303,7 +303,7 @@ def audit_rows(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataF
     )
 
 
-def ledger_gaps(ledger: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def ledger_gaps(ledger: DataFrame, chunk_rows: int = ORDERED_CHUNK_ROWS) -> DataFrame:
     """Ranges of ledger_id missing between stored rows, and whether the chain still links across.
 
     A gap whose next row still holds the previous row's hash is a skipped id

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas as S
 from tallyspark.functions.jsoncodec import _make_batch_decoder
+from tallyspark.operators import common
 from tallyspark.operators import ledger as LG
 from tallyspark.operators import orders as O
 from tallyspark.operators.common import chunk_of, dense_rank_by, plan_chunks
@@ -274,3 +275,11 @@ def test_no_task_hashes_a_large_batch_alone(spark):
     assert store.tip()[0] == 1_100_000
     assert JB.append_candidates(spark, spark.read.parquet(f"{work}/candidates"), store, f"{work}/again") == 1_100_000
     assert sum(store.appended) == 1_100_000
+
+
+def test_no_task_links_a_large_ledger_alone(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(common, "plan_chunks", lambda *args: plans.append(plan_chunks(*args)) or plans[-1])
+    rows = spark.range(1_100_000).select(F.col("id").alias("ledger_id"), F.lit("h").alias("previous_hash"), F.lit("h").alias("event_hash"))
+    LG.with_expected_links(rows)
+    assert [plan.width <= 500_000 for plan in plans] == [True]
