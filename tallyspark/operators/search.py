@@ -3,9 +3,9 @@
 Every event becomes a document (its source, a key, its trade id and its
 text). Text is split into lowercase tokens that keep hyphenated ids such as
 ``trd-100000123`` or a UUID whole. The posting list (term, source, key, hits)
-is built with one explode and one aggregate; a search joins the query's few
-terms (broadcast, bounded by the query length) against it and ranks
-documents by TF-IDF. Only the requested top-k rows are returned.
+is built with one explode and one aggregate; a search takes the query's few
+terms from it and ranks documents by TF-IDF. On an index that isn't stored, the
+terms are picked before the aggregate, so other postings are never shuffled. Only the requested top-k rows are returned.
 """
 
 from __future__ import annotations
@@ -64,12 +64,10 @@ def posting_index(documents: DataFrame) -> DataFrame:
 
 def search(index: DataFrame, documents: DataFrame, query: str, top_k: int = 20) -> DataFrame:
     """The ``top_k`` documents best matching ``query`` by TF-IDF, with their text."""
-    spark = index.sparkSession
     terms = sorted(set(re.findall(TOKEN_PATTERN, query.lower())))
     if not terms:
         return documents.limit(0).withColumn("score", F.lit(0.0))
-    wanted = spark.createDataFrame([(t,) for t in terms], "term STRING")
-    hits = index.join(F.broadcast(wanted), "term")
+    hits = index.filter(F.col("term").isin(terms))
     total_docs = documents.count()
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weighted = hits.join(F.broadcast(df), "term").withColumn(
