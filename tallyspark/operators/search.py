@@ -90,19 +90,60 @@ def searchable(rows: DataFrame, source: str, key: str, values: list) -> DataFram
     return rows.select(F.lit(source).alias("source"), F.col(key).alias("doc_id"), asked_words(F.concat_ws(" ", *values)).alias("words"))
 
 
-def answer_questions(questions: DataFrame, documents: DataFrame, top_k: int = 10) -> DataFrame:
+def _words_by_frequency(rows: DataFrame, words: DataFrame, *keys: str) -> DataFrame:
+    """One row for each of ``keys`` with its ``common`` words, in order, and its ``rare`` ones."""
+    common = F.broadcast(words.filter("often").select("word", F.lit(True).alias("_often")))
+    marked = rows.join(common, "word", "left")
+    return marked.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_often"), F.col("word")))).alias("common"),
+        F.collect_list(F.when(F.col("_often").isNull(), F.col("word"))).alias("rare"),
+    )
+
+
+def answer_questions(
+    questions: DataFrame, documents: DataFrame, stage_dir: str, top_k: int = 10, common_from: int = 1000
+) -> DataFrame:
     """The ``top_k`` documents for each question: ``question_id, rank, source, doc_id, score``.
 
     A word in ``d`` of ``N`` documents weighs ``ln(N / d)``; a document scores the
     weights of the words it shares with the question. Only words that are asked for
-    leave the scan. ``documents`` is read twice, so pass a written table.
+    leave the scan.
+
+    Words in more than ``common_from`` documents, such as a status, would pair most
+    questions with most documents. Documents with the same common words score alike
+    by them, so the first ``top_k`` of each such set stand for it; only documents that
+    share a rarer word with a question are scored one by one. The result is exact.
+    ``documents`` is read more than once, so pass a written table; the words asked for
+    and found are written to ``stage_dir``.
     """
+    spark = documents.sparkSession
     asked = questions.select("question_id", F.explode(asked_words(F.col("question"))).alias("word"))
     hits = documents.select("source", "doc_id", F.explode("words").alias("word")).join(asked.select("word").distinct(), "word")
-    total = documents.count()
-    weights = hits.groupBy("word").agg(F.log(F.lit(float(total)) / F.count(F.lit(1))).alias("_weight"))
-    shared = asked.join(weights, "word").join(hits, "word")
-    scored = shared.groupBy("question_id", "source", "doc_id").agg(F.round(F.sum("_weight"), 6).alias("score"))
+    total, found = F.lit(float(documents.count())), F.count(F.lit(1))
+    hits.groupBy("word").agg(F.log(total / found).alias("weight"), (found > common_from).alias("often")).write.parquet(f"{stage_dir}/words")
+    words = spark.read.parquet(f"{stage_dir}/words")
+    _words_by_frequency(hits, words, "source", "doc_id").write.parquet(f"{stage_dir}/found")
+    docs = spark.read.parquet(f"{stage_dir}/found").withColumnsRenamed({"common": "has", "rare": "_rare"})
+    asks = _words_by_frequency(asked, words, "question_id").withColumnsRenamed({"common": "asks", "rare": "_rare"})
+
+    topics = asks.select("asks").distinct().select("asks", F.explode("asks").alias("word")).join(words, "word")
+    kinds = docs.select("has").distinct().select("has", F.explode("has").alias("word"))
+    alike = topics.join(kinds, "word").groupBy("asks", "has").agg(F.sum("weight").alias("_alike"))
+
+    place = F.row_number().over(Window.partitionBy("has").orderBy("source", "doc_id"))
+    firsts = docs.select("has", "source", "doc_id").withColumn("_place", place).filter(F.col("_place") <= top_k)
+    order = [F.desc(F.round("_alike", 6)), "source", "doc_id"]
+    by_topic = alike.join(firsts, "has").withColumn("_place", F.row_number().over(Window.partitionBy("asks").orderBy(*order)))
+    by_common = asks.join(by_topic.filter(F.col("_place") <= top_k), "asks").select("question_id", "source", "doc_id", F.col("_alike").alias("score"))
+
+    rare = asks.select("question_id", "asks", F.explode("_rare").alias("word")).join(words.filter("not often"), "word")
+    shared = rare.join(docs.select("source", "doc_id", "has", F.explode("_rare").alias("word")), "word")
+    own = shared.groupBy("question_id", "asks", "source", "doc_id", "has").agg(F.sum("weight").alias("_own"))
+    by_rare = own.join(alike, ["asks", "has"], "left").select(
+        "question_id", "source", "doc_id", (F.col("_own") + F.coalesce("_alike", F.lit(0.0))).alias("score")
+    )
+
+    scored = by_common.unionByName(by_rare).groupBy("question_id", "source", "doc_id").agg(F.round(F.max("score"), 6).alias("score"))
     best = Window.partitionBy("question_id").orderBy(F.desc("score"), "source", "doc_id")
     ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top_k)
     return ranked.select("question_id", "rank", "source", "doc_id", "score")

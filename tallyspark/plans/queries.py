@@ -642,7 +642,8 @@ def investigation_search(spark: SparkSession, data_dir: str, query: str = "faile
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the folder's ``questions``, the ten events that match its words and ids best."""
     t = Tables(spark, data_dir)
-    staged = new_work_dir(spark, "answer_questions") + "/documents"
+    work = new_work_dir(spark, "answer_questions")
+    staged = f"{work}/documents"
     names = ("event_id", "trade_id", "customer_id", "asset", "side")
     ledger = with_decoded_json(t.ledger_events.select("ledger_id", "payload"), "payload", "_d", names)
     parts = [
@@ -655,7 +656,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts:
         part.write.mode("append").parquet(staged)
     questions = spark.read.parquet(table_path(data_dir, "questions"))
-    return SR.answer_questions(questions, spark.read.parquet(staged))
+    return SR.answer_questions(questions, spark.read.parquet(staged), work)
 
 
 def search_events(spark: SparkSession, data_dir: str, query: str, top_k: int = 20) -> DataFrame:
