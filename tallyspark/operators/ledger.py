@@ -206,8 +206,8 @@ def build_chains(
     """Fold ``rows`` into chains round by round, appending each round through ``write_round``.
 
     ``seq_plan`` chunks ``seq``. With one chunk there is a single fold. Otherwise rows are staged once, partitioned by
-    chunk, and each round reads one chunk by partition pruning. The staged files
-    are rebalanced, so a chunk has few of them and no task writes many rows. After a round,
+    chunk, and each round reads one chunk by partition pruning. A chunk is
+    staged in up to four files, which different tasks can write. After a round,
     ``after_round(tips)`` returns the tips for the next one,
     read back from what the round wrote.
     """
@@ -217,7 +217,8 @@ def build_chains(
     if stage_dir is None or after_round is None:
         raise ValueError("multi-round chains need a staging folder and a tip reader")
     chunked = rows.withColumn("_chunk", chunk_of(F.col("seq"), seq_plan))
-    chunked.hint("rebalance", "_chunk").write.mode("overwrite").partitionBy("_chunk").parquet(stage_dir)
+    quarter = F.pmod(F.hash("seq"), F.lit(4))
+    chunked.repartition("_chunk", quarter).write.mode("overwrite").partitionBy("_chunk").parquet(stage_dir)
     staged = read_written(spark, stage_dir, chunked.schema)
     for row in staged.select("_chunk").distinct().orderBy("_chunk").collect():
         part = staged.filter(F.col("_chunk") == row["_chunk"]).drop("_chunk")

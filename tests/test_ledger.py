@@ -283,3 +283,21 @@ def test_no_task_links_a_large_ledger_alone(spark, monkeypatch):
     rows = spark.range(1_100_000).select(F.col("id").alias("ledger_id"), F.lit("h").alias("previous_hash"), F.lit("h").alias("event_hash"))
     LG.with_expected_links(rows)
     assert [plan.width <= 500_000 for plan in plans] == [True]
+
+
+def test_streams_stage_large_batches_in_several_tasks(spark):
+    work = new_work_dir(spark, "staged_rounds")
+    # made-up orders
+    texts = {n: F.lit("x") for n in ("event_type", "source_network", "trade_id", "customer_id", "rejection_reason", "payload")}
+    orders = spark.range(2_000).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("event_id"))
+    orders.withColumns(texts).withColumn("eligible", F.lit(True)).write.parquet(f"{work}/candidates")
+    store = LedgerStore(spark, f"{work}/ledger")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's batches
+    try:
+        JB.append_candidates(spark, spark.read.parquet(f"{work}/candidates"), store, work, chunk_rows=1_000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert store.tip()[0] == 2_000
+    staged = spark.read.parquet(f"{work}/chain_rounds").filter("_chunk between 0 and 1")
+    files = [r[0] for r in staged.select("_chunk", "_metadata.file_path").distinct().collect()]
+    assert 1 < files.count(0) <= 4 and 1 < files.count(1) <= 4
