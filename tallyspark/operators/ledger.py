@@ -2,8 +2,8 @@
 
 Writing. Approved orders that hold the three envelope strings and only finite
 numbers are candidates; the rest are quarantined. The first arrival per
-``event_id`` is kept (a partial aggregate, so a heavily redelivered id costs
-one row per map task) and ids already stored are dropped with an anti join.
+``event_id`` is kept and ids already stored are dropped with an anti join. Both
+work on ids alone; only then are the payloads joined.
 New rows get ``ledger_id`` = stored maximum + rank by ``seq``.
 
 Building a chain is serial by definition: each hash needs the previous one.
@@ -98,12 +98,8 @@ def ledger_candidates(approved_full: DataFrame) -> DataFrame:
 
 
 def first_arrivals(candidates: DataFrame) -> DataFrame:
-    """The lowest-seq eligible candidate per event_id."""
-    cols = [c for c in candidates.columns if c not in ("event_id", "eligible")]
-    first = candidates.filter(F.col("eligible")).groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), F.col("seq")).alias("_first")
-    )
-    return first.select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
+    """``event_id`` and lowest ``seq`` of each eligible candidate."""
+    return candidates.filter(F.col("eligible")).groupBy("event_id").agg(F.min("seq").alias("seq"))
 
 
 def new_ledger_events(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -113,11 +109,15 @@ def new_ledger_events(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     semi join whose small side is the batch's ids. Adaptive execution turns
     that into a broadcast when the batch is small, so the ledger is scanned
     but never shuffled. The batch is then anti-joined against those few hits.
-    ``candidates`` is read twice, so pass a staged (written) table.
+    All this takes ids only. Payloads join last, by id and ``seq``, so no task
+    sorts those of a whole input split and a redelivered id is spread over tasks.
+    ``candidates`` is read more than once, so pass a staged (written) table.
     """
     firsts = first_arrivals(candidates)
     stored = ledger.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
-    return firsts.join(stored, "event_id", "left_anti")
+    new = firsts.join(stored, "event_id", "left_anti")
+    rows = candidates.filter(F.col("eligible")).drop("eligible").join(new, ["event_id", "seq"])
+    return rows.dropDuplicates(["event_id", "seq"])
 
 
 def discarded_versions(candidates: DataFrame, ledger: DataFrame) -> DataFrame:

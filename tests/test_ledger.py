@@ -301,3 +301,14 @@ def test_streams_stage_large_batches_in_several_tasks(spark):
     staged = spark.read.parquet(f"{work}/chain_rounds").filter("_chunk between 0 and 1")
     files = [r[0] for r in staged.select("_chunk", "_metadata.file_path").distinct().collect()]
     assert 1 < files.count(0) <= 4 and 1 < files.count(1) <= 4
+
+
+def test_payloads_are_not_sorted_before_they_are_shuffled(spark):
+    work = new_work_dir(spark, "first_arrivals")
+    # made-up orders: "a" comes three times, once as an exact copy, "b" is stored, "c" is not eligible at first
+    rows = [(7, "a", "late", True), (3, "a", "first", True), (3, "a", "first", True), (1, "b", "x", True), (2, "c", "x", False), (5, "c", "y", True)]
+    spark.createDataFrame(rows, "seq BIGINT, event_id STRING, payload STRING, eligible BOOLEAN").write.parquet(f"{work}/candidates")
+    new = LG.new_ledger_events(spark.read.parquet(f"{work}/candidates"), spark.createDataFrame([("b",)], "event_id STRING"))
+    assert sorted((r["seq"], r["event_id"], r["payload"]) for r in new.collect()) == [(3, "a", "first"), (5, "c", "y")]
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    assert "min_by" not in plan and "payload" in plan
