@@ -35,7 +35,6 @@ from tallyspark.operators.orders import field_string
 from tallyspark.operators.common import (
     ORDERED_CHUNK_ROWS,
     ChunkPlan,
-    chunk_of,
     dense_rank_by,
     with_previous,
 )
@@ -198,27 +197,28 @@ def build_chains(
     rows: DataFrame,
     key_col: str,
     write_round: Callable[[DataFrame], None],
-    seq_plan: ChunkPlan,
+    rounds: int,
     tips: DataFrame | None = None,
     after_round: Callable[[DataFrame | None], DataFrame | None] | None = None,
     stage_dir: str | None = None,
 ) -> None:
     """Fold ``rows`` into chains round by round, appending each round through ``write_round``.
 
-    ``seq_plan`` chunks ``seq``. With one chunk there is a single fold. Otherwise rows are staged once, partitioned by
-    chunk, and each round reads one chunk by partition pruning. A chunk is
-    staged in up to four files, which different tasks can write. After a round,
+    With one round there is a single fold. Otherwise rows are staged once, partitioned
+    into ``rounds`` ranges of ``seq`` that hold about as many rows each, however
+    unevenly the values lie, and each round reads one range by partition pruning.
+    A range is staged in up to four files, which different tasks can write. After a round,
     ``after_round(tips)`` returns the tips for the next one,
     read back from what the round wrote.
     """
-    if seq_plan.chunks <= 1:
+    if rounds <= 1:
         write_round(fold_round(rows, key_col, tips))
         return
     if stage_dir is None or after_round is None:
         raise ValueError("multi-round chains need a staging folder and a tip reader")
-    chunked = rows.withColumn("_chunk", chunk_of(F.col("seq"), seq_plan))
-    quarter = F.pmod(F.hash("seq"), F.lit(4))
-    chunked.repartition("_chunk", quarter).write.mode("overwrite").partitionBy("_chunk").parquet(stage_dir)
+    quarters = rows.repartitionByRange(4 * rounds, "seq")
+    chunked = quarters.withColumn("_chunk", F.floor(F.spark_partition_id() / 4))
+    chunked.write.mode("overwrite").partitionBy("_chunk").parquet(stage_dir)
     staged = read_written(spark, stage_dir, chunked.schema)
     for row in staged.select("_chunk").distinct().orderBy("_chunk").collect():
         part = staged.filter(F.col("_chunk") == row["_chunk"]).drop("_chunk")

@@ -7,6 +7,8 @@ pass partitioned by route, so messages are decoded once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallyspark.operators import ledger as LG
 from tallyspark.operators import lifecycle as LC
 from tallyspark.operators import orders as OR
 from tallyspark.operators import reconciliation as RC
-from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ORDERED_CHUNK_ROWS, plan_chunks
+from tallyspark.operators.common import DEFAULT_CHUNK_ROWS, ORDERED_CHUNK_BYTES, ORDERED_CHUNK_ROWS
 from tallyspark.session import has_data_files, read_written
 from tallyspark.sources.ledger_store import LedgerStore
 
@@ -112,15 +114,20 @@ def append_candidates(
     store: LedgerStore,
     work_dir: str,
     chunk_rows: int = ORDERED_CHUNK_ROWS,
+    chunk_bytes: int = ORDERED_CHUNK_BYTES,
 ) -> int:
-    """Append the new first arrivals among staged ledger candidates; returns the prior tip id."""
+    """Append the new first arrivals among staged ledger candidates; returns the prior tip id.
+
+    One task sorts and hashes a round, so rounds are bounded by rows and by the bytes of their payloads.
+    """
     tip = store.tip()
     base = 0 if tip is None else tip[0]
     new = LG.new_ledger_events(candidates, store.read()).drop("trade_id", "customer_id").withColumn("_chain", F.lit(LG.LEDGER_KEY))
     tips = None
     if tip is not None:
         tips = spark.createDataFrame([(LG.LEDGER_KEY, tip[1], tip[0])], "_chain STRING, tip_hash STRING, tip_position BIGINT")
-    plan = plan_chunks(candidates.filter(F.col("eligible")), "seq", chunk_rows)
+    size = candidates.filter("eligible").agg(F.count("seq").alias("n"), F.sum(F.octet_length("payload")).alias("bytes")).first()
+    rounds = max(math.ceil(size["n"] / chunk_rows), math.ceil((size["bytes"] or 0) / chunk_bytes))
     state = {"tip_id": base}
 
     def after_round(previous):
@@ -137,7 +144,7 @@ def append_candidates(
         new,
         "_chain",
         lambda folded: store.append(LG.ledger_rows(folded)),
-        plan,
+        rounds,
         tips=tips,
         after_round=after_round,
         stage_dir=f"{work_dir}/chain_rounds",

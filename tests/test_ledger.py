@@ -312,3 +312,19 @@ def test_payloads_are_not_sorted_before_they_are_shuffled(spark):
     assert sorted((r["seq"], r["event_id"], r["payload"]) for r in new.collect()) == [(3, "a", "first"), (5, "c", "y")]
     plan = new._jdf.queryExecution().sparkPlan().toString()
     assert "min_by" not in plan and "payload" in plan
+
+
+def test_rounds_stay_small_with_a_pause_between_orders_or_long_payloads(spark):
+    work = new_work_dir(spark, "uneven_rounds")
+    # made-up orders: 1,900 close together, 100 after a long pause
+    seq = F.when(F.col("id") < 1_900, F.col("id")).otherwise(F.col("id") + 10**12)
+    texts = {n: F.lit("x") for n in ("event_type", "source_network", "trade_id", "customer_id", "rejection_reason")}
+    orders = spark.range(2_000).select(seq.alias("seq"), F.col("id").cast("string").alias("event_id"), F.lpad(F.col("id").cast("string"), 100, "0").alias("payload"))
+    orders.withColumns(texts).withColumn("eligible", F.lit(True)).write.parquet(f"{work}/candidates")
+    candidates = spark.read.parquet(f"{work}/candidates")
+    expected = [h for _, h in P.chain([f"{i:0100}" for i in range(2_000)])]
+    for name, limits in (("rows", {"chunk_rows": 500}), ("bytes", {"chunk_bytes": 50_000})):
+        store = _CountingStore(spark, f"{work}/{name}")
+        JB.append_candidates(spark, candidates, store, f"{work}/{name}_rounds", **limits)
+        assert len(store.appended) == 4 and max(store.appended) <= 750
+        assert [r["event_hash"] for r in store.read().orderBy("ledger_id").collect()] == expected
